@@ -173,7 +173,10 @@ FROM c JOIN zk p ON p.zone_key = c.PULocationID JOIN zk d ON d.zone_key = c.DOLo
 
 def over_prepared(body_sql: str) -> str:
     """Wrap a statement reading a relation named ``prepared`` so it runs over raw tables."""
-    return f"WITH prepared AS ({PREPARED_TRIPS_SQL}) {body_sql}"
+    body = body_sql.strip()
+    if body[:5].upper() == "WITH ":
+        return f"WITH prepared AS ({PREPARED_TRIPS_SQL}), {body[5:]}"
+    return f"WITH prepared AS ({PREPARED_TRIPS_SQL}) {body}"
 
 
 STAGE_ROW_COUNTS_SQL = f"""
@@ -195,3 +198,28 @@ WITH zk AS ({ZONE_KEYS_SQL}), c AS ({CLEAN_TRIPS_SQL})
 SELECT c.*, p.Borough AS pickup_borough, p.Zone AS pickup_zone, p.service_zone AS pickup_service_zone
 FROM c JOIN zk p ON p.zone_key = c.PULocationID
 """
+
+
+@dataclass(frozen=True)
+class QuarantinePaths:
+    prepared: str
+    rejected: str
+
+
+def cleanup_with_quarantine(spark: SparkSession, tables: TripTables, prepared_path: str,
+                            rejected_path: str, start: str = DEFAULT_START,
+                            end: str = DEFAULT_END) -> QuarantinePaths:
+    """Write the prepared table and, beside it, every dropped raw trip with the first rule it fails.
+
+    Every raw row ends up in exactly one of the two outputs (a row matching a
+    lookup key listed twice appears twice in the prepared table, as in the
+    plain cleanup).  The prepared table is the same as ``trip_cleanup_job``'s.
+    """
+    from tripweave.operators.audit import label_rejections, rejected_trips
+
+    window = parse_day_window(start, end)
+    yellow, green, zones = read_sources(spark, tables)
+    labelled = label_rejections(yellow, green, zones, window)
+    rejected_trips(labelled).write.mode("overwrite").parquet(rejected_path)
+    prepare_trips(yellow, green, zones, window).write.mode("overwrite").parquet(prepared_path)
+    return QuarantinePaths(prepared=prepared_path, rejected=rejected_path)

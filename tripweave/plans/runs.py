@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripweave.operators import reports
+from tripweave.operators import approx, audit, demand, reports, routes, summaries
 from tripweave.operators.conform import GREEN, YELLOW, conform, union_fleets as _union
 from tripweave.operators.enrich import attach_zones
 from tripweave.operators.quality import filter_non_negative as _non_negative
@@ -137,3 +137,180 @@ def route_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_routes(_prepared(spark, data_dir))
+
+
+# --- summaries -----------------------------------------------------------------
+
+def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.borough_flow_matrix(_prepared(spark, data_dir))
+
+
+def monthly_fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.monthly_fleet_summary(_prepared(spark, data_dir))
+
+
+def fare_per_mile_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.fare_per_mile_by_borough(_prepared(spark, data_dir))
+
+
+def airport_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.airport_trip_summary(_prepared(spark, data_dir))
+
+
+def fleet_share_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.fleet_share_by_pickup_zone(_prepared(spark, data_dir))
+
+
+def passenger_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.passenger_count_distribution(_prepared(spark, data_dir))
+
+
+def tip_rate_by_hour_and_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.tip_rate_by_hour_and_weekday(_prepared(spark, data_dir))
+
+
+def trip_duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.trip_duration_anomalies(_prepared(spark, data_dir))
+
+
+def implausible_speed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.implausible_speed_trips(_prepared(spark, data_dir))
+
+
+# --- demand --------------------------------------------------------------------
+
+def hourly_pickup_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.hourly_pickup_demand(_prepared(spark, data_dir))
+
+
+def busiest_hour_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.busiest_hour_per_zone(_prepared(spark, data_dir))
+
+
+def zone_daily_demand_rolling_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.zone_daily_demand_rolling_avg(_prepared(spark, data_dir), cleanup.default_window())
+
+
+def month_over_month_zone_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.month_over_month_zone_growth(_prepared(spark, data_dir), cleanup.default_window())
+
+
+def daily_revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.daily_revenue_running_total(_prepared(spark, data_dir))
+
+
+def zone_net_flow_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.zone_net_flow_by_hour(_prepared(spark, data_dir))
+
+
+def top_dropoffs_per_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.top_dropoffs_per_pickup_zone(_prepared(spark, data_dir))
+
+
+# --- routes --------------------------------------------------------------------
+
+def route_fare_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return routes.route_fare_spread(_prepared(spark, data_dir))
+
+
+def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return routes.route_fare_outliers(_prepared(spark, data_dir))
+
+
+def route_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return routes.route_duration_stats(_prepared(spark, data_dir))
+
+
+# --- approximate statistics and sampling ---------------------------------------
+
+def approx_fare_quantiles_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_fare_quantiles_by_zone(_prepared(spark, data_dir))
+
+
+def approx_distinct_routes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_routes_per_day(_prepared(spark, data_dir))
+
+
+def approx_trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_trip_duration_quantiles(_prepared(spark, data_dir))
+
+
+def approx_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_routes(_prepared(spark, data_dir))
+
+
+def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.stratified_trip_sample(_prepared(spark, data_dir))
+
+
+# --- audits --------------------------------------------------------------------
+
+def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return cleanup.read_sources(spark, _tables(data_dir))
+
+
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.label_rejections(*_raw(spark, data_dir), cleanup.default_window())
+
+
+def rejected_trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "quarantine")
+    paths = cleanup.cleanup_with_quarantine(spark, _tables(data_dir), f"{run}/prepared",
+                                            f"{run}/rejected")
+    return spark.read.parquet(paths.rejected)
+
+
+def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.rejection_summary(audit.rejected_trips(_labelled(spark, data_dir)))
+
+
+def vendor_quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.vendor_quality_by_month(_labelled(spark, data_dir))
+
+
+def unmatched_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.unmatched_location_ids(_cleaned_both(spark, data_dir),
+                                        read_zone_lookup(spark, _tables(data_dir).zones))
+
+
+def zone_lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.zone_lookup_audit(read_zone_lookup(spark, _tables(data_dir).zones))
+
+
+def late_arriving_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    y, g, _ = _raw(spark, data_dir)
+    return audit.late_arriving_trips(y, g)
+
+
+def duplicate_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    y, g, _ = _raw(spark, data_dir)
+    return audit.duplicate_trip_summary(y, g)
+
+
+def dedupe_prepared_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.dedupe_trips(_prepared(spark, data_dir))
+
+
+def charge_sum_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    y, g, _ = _raw(spark, data_dir)
+    return audit.charge_sum_mismatches(y, g)
+
+
+def refund_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    y, g, _ = _raw(spark, data_dir)
+    return audit.refund_pairs(y, g)
+
+
+def payment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    y, g, _ = _raw(spark, data_dir)
+    return audit.payment_type_mix(y, g)
+
+
+def prepared_trips_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "prepared")
+    cleanup.trip_cleanup_job(spark, _tables(data_dir), out)
+    checks = audit.prepared_trips_invariants(spark.read.parquet(out),
+                                             read_zone_lookup(spark, _tables(data_dir).zones),
+                                             cleanup.default_window())
+    audit.assert_invariants(checks)
+    return checks
