@@ -36,3 +36,21 @@ def month_start(label: Column) -> Column:
             F.lit(1), F.lit(0), F.lit(0), F.lit(0),
         ),
     )
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def wall_clock_as_utc(ts: Column) -> Column:
+    """A zone-less wall-clock time as the zone-aware instant with the same reading in UTC.
+
+    Event-time watermarks need zone-aware timestamps; this conversion uses
+    epoch arithmetic, so it does not depend on the session time zone.
+    """
+    return F.timestamp_micros(duration_micros(_epoch(), ts))
+
+
+def utc_as_wall_clock(ts: Column) -> Column:
+    """Inverse of ``wall_clock_as_utc``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())

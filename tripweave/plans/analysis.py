@@ -70,3 +70,31 @@ def read_reports(spark: SparkSession, out: ReportPaths) -> DataFrame:
     stacked = parts[0].unionByName(parts[1], allowMissingColumns=True) \
                       .unionByName(parts[2], allowMissingColumns=True)
     return stacked.select(*REPORT_COLUMNS)
+
+
+def _stacked_reports_sql() -> str:
+    from tripweave.operators.reports import (
+        DESTINATION_FARES_SQL,
+        ROUTE_POPULARITY_SQL,
+        ZONE_TIPPING_SQL,
+    )
+    from tripweave.plans.cleanup import over_prepared
+
+    return over_prepared(f"""
+SELECT 'tips' AS report, dropoff_service_zone, dropoff_borough, dropoff_zone, CAST(NULL AS VARCHAR) AS pickup_zone,
+       avg_tip, total_tippers, num_rows, proportion_tipped, CAST(NULL AS DOUBLE) AS avg_fare,
+       CAST(NULL AS BIGINT) AS num_trips, CAST(NULL AS DOUBLE) AS avg_distance
+FROM ({ZONE_TIPPING_SQL})
+UNION ALL
+SELECT 'fares', dropoff_service_zone, dropoff_borough, dropoff_zone, NULL, NULL, NULL, NULL, NULL,
+       avg_fare, num_trips, NULL
+FROM ({DESTINATION_FARES_SQL})
+UNION ALL
+SELECT 'routes', NULL, NULL, dropoff_zone, pickup_zone, avg_tip, NULL, NULL, NULL, avg_fare, num_trips,
+       avg_distance
+FROM ({ROUTE_POPULARITY_SQL})
+""")
+
+
+# DuckDB statement of the three reports stacked, over views of the raw tables.
+ANALYSIS_REPORTS_SQL = _stacked_reports_sql()

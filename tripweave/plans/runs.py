@@ -10,17 +10,21 @@ session's checkpoint folder and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripweave.operators import approx, audit, demand, reports, routes, summaries
+from tripweave.operators import approx, audit, demand, graph, models, reports, routes, summaries
 from tripweave.operators.conform import GREEN, YELLOW, conform, union_fleets as _union
 from tripweave.operators.enrich import attach_zones
 from tripweave.operators.quality import filter_non_negative as _non_negative
 from tripweave.operators.quality import filter_time_window as _time_window
-from tripweave.plans import analysis, cleanup
+from tripweave.plans import analysis, cleanup, incremental
 from tripweave.schemas import TRIP_COLUMNS
+from tripweave.sources import landing
 from tripweave.sources.layout import TripTables
 from tripweave.sources.trips import read_green_trips, read_yellow_trips
 from tripweave.sources.zones import read_zone_lookup
+from tripweave.streaming import jobs as streams
+from tripweave.streaming import sources as stream_sources
 from tripweave.workspace import new_run_dir
 
 
@@ -314,3 +318,109 @@ def prepared_trips_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
                                              cleanup.default_window())
     audit.assert_invariants(checks)
     return checks
+
+
+# --- landing and incremental runs ------------------------------------------------
+
+def _land_all(spark: SparkSession, data_dir: str) -> str:
+    table = f"{new_run_dir(spark, 'landed')}/trips"
+    y, g, _ = _raw(spark, data_dir)
+    landing.land_trips(landing.tag_for_landing(y, g), table)
+    return table
+
+
+def land_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.read_landed(spark, _land_all(spark, data_dir))
+
+
+def reload_trip_month(spark: SparkSession, data_dir: str, month: str = "2022-06") -> DataFrame:
+    table = _land_all(spark, data_dir)
+    landing.parse_month(month)
+    y, g, _ = _raw(spark, data_dir)
+    pick = F.col("file_month") == F.lit(month)
+    landing.land_trips(landing.tag_for_landing(y.where(pick), g.where(pick)), table)
+    return landing.read_landed(spark, table)
+
+
+def read_landed_month(spark: SparkSession, data_dir: str, month: str = "2022-03") -> DataFrame:
+    year, mon = landing.parse_month(month)
+    return landing.read_landed_month(spark, _land_all(spark, data_dir), year, mon)
+
+
+def incremental_cleanup_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = f"{new_run_dir(spark, 'incremental')}/prepared"
+    incremental.incremental_cleanup_by_month(spark, _tables(data_dir), table)
+    return incremental.read_prepared_partitioned(spark, table)
+
+
+def merge_late_trips_by_pickup_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = f"{new_run_dir(spark, 'by_pickup_month')}/prepared"
+    incremental.merge_late_trips_by_pickup_month(spark, _tables(data_dir), table)
+    return incremental.read_prepared_partitioned(spark, table, ("pickup_month",))
+
+
+# --- streaming ---------------------------------------------------------------------
+
+def _prepared_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(data_dir)
+    return streams.prepared_stream(spark, t.yellow, t.green, t.zones, cleanup.default_window())
+
+
+def stream_trip_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_cleanup")
+    streams.run_to_end(streams.append_to_table(_prepared_stream(spark, data_dir), f"{run}/prepared",
+                                               f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/prepared")
+
+
+def stream_zone_demand_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_demand")
+    agg = streams.zone_demand_windows(_prepared_stream(spark, data_dir))
+    streams.run_to_end(streams.emit_updates(agg, f"{run}/updates", f"{run}/checkpoint"))
+    return streams.latest_versions(spark, f"{run}/updates", ["window_start", "PULocationID"]) \
+        .select("window_start", "window_end", "PULocationID", "num_trips")
+
+
+def stream_dedupe_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_dedupe")
+    raw = stream_sources.yellow_stream(spark, _tables(data_dir).yellow)
+    streams.run_to_end(streams.append_to_table(streams.dedupe_stream(raw), f"{run}/first_copies",
+                                               f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/first_copies")
+
+
+def stream_zone_tipping(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_tipping")
+    state = streams.tipping_state(_prepared_stream(spark, data_dir))
+    streams.run_to_end(streams.emit_updates(state, f"{run}/updates", f"{run}/checkpoint"))
+    return streams.tipping_report_from_state(
+        streams.latest_versions(spark, f"{run}/updates", reports.DROPOFF_KEYS))
+
+
+def stream_late_trip_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_late_drop")
+    counts = streams.hourly_counts_with_watermark(_prepared_stream(spark, data_dir))
+    streams.run_to_end(streams.append_to_table(counts, f"{run}/hourly", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/hourly")
+
+
+# --- graph and models ----------------------------------------------------------------
+
+def zone_flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.zone_flow_pagerank(_prepared(spark, data_dir))
+
+
+def fare_distance_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.fare_distance_regression(_prepared(spark, data_dir))
+
+
+def tip_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.tip_likelihood_model(_prepared(spark, data_dir))
+
+
+def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.zone_demand_clusters(_prepared(spark, data_dir))
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.zone_demand_forecast(_prepared(spark, data_dir))
