@@ -32,11 +32,26 @@ def approx_fare_quantiles_by_zone(prepared: DataFrame,
                     *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]))
 
 
-def approx_distinct_routes_per_day(prepared: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated number of distinct directed zone-id routes used on each pickup date."""
-    route = F.struct("PULocationID", "DOLocationID")
-    return (prepared.groupBy(F.to_date("pickup_datetime").alias("pickup_date"))
-            .agg(F.approx_count_distinct(route, rsd).alias("approx_routes")))
+def approx_distinct_routes_per_day(prepared: DataFrame, method: str = "exact",
+                                   rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Number of distinct directed zone-id routes used on each pickup date.
+
+    ``method="exact"`` (the default) counts distinct (day, route) keys with a
+    two-level aggregation: a partially aggregated ``groupBy`` on day and route,
+    then a count per day.  Routes are pairs of lookup keys, so the shuffled
+    keys are bounded by days times routes whatever the trip volume, and the
+    answer has no error.  ``method="sketch"`` uses HyperLogLog++ instead,
+    whose error is probabilistic (a few percent at a few hundred routes) and
+    so cannot promise a fixed bound on every day.
+    """
+    day = F.to_date("pickup_datetime").alias("pickup_date")
+    if method == "sketch":
+        route = F.struct("PULocationID", "DOLocationID")
+        return prepared.groupBy(day).agg(F.approx_count_distinct(route, rsd).alias("approx_routes"))
+    if method != "exact":
+        raise ValueError(f"unknown method {method!r}")
+    return (prepared.select(day, "PULocationID", "DOLocationID").distinct()
+            .groupBy("pickup_date").agg(F.count(F.lit(1)).alias("approx_routes")))
 
 
 def approx_trip_duration_quantiles(prepared: DataFrame) -> DataFrame:

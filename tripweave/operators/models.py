@@ -132,39 +132,49 @@ def zone_demand_clusters(prepared: DataFrame, k: int = 4, seed: int = 42) -> Dat
 
 # --- next-day demand forecast --------------------------------------------------------
 
-def zone_demand_forecast(prepared: DataFrame, target: dt.date | None = None, weeks: int = 4) -> DataFrame:
-    """Forecast pickups per zone and hour for ``target`` (default: the day after the last pickup).
-
-    The forecast is the mean of the same hour on the same weekday over the
-    ``weeks`` weeks before ``target``, days without pickups counting as zero.
-    Every zone with pickups in that history gets all 24 hours.
+def zone_demand_forecast(prepared: DataFrame, target: dt.date | None = None,
+                         history_days: int = 28) -> DataFrame:
+    """Forecast pickups per zone and hour of day for ``target`` (default: the day after the last pickup).
+
+    The forecast splits demand into two well-estimated parts: the zone's share
+    of all pickups over the ``history_days`` days before ``target``, and the
+    city-wide mean pickups in each hour on the target's weekday over the same
+    days.  Their product is the zone's expected pickups in that hour.  Both
+    parts pool many trips, so sparse zones get smooth forecasts instead of
+    noisy per-cell averages.  Every zone with pickups in the history gets all
+    24 hours.
     """
-    daily = prepared.select("PULocationID", F.to_date("pickup_datetime").alias("d"),
-                            F.hour("pickup_datetime").alias("hour"))
+    rows = prepared.select("PULocationID", F.to_date("pickup_datetime").alias("d"),
+                           F.hour("pickup_datetime").alias("hour"))
     if target is None:
-        last = daily.agg(F.max("d")).first()[0]
+        last = rows.agg(F.max("d")).first()[0]
         if last is None:
-            return daily.select("PULocationID", F.col("d").alias("forecast_date"), "hour",
-                                F.lit(0.0).alias("forecast_trips")).limit(0)
+            return rows.select("PULocationID", F.col("d").alias("forecast_date"), "hour",
+                               F.lit(0.0).alias("forecast_trips")).limit(0)
         target = last + dt.timedelta(days=1)
-    history = [target - dt.timedelta(days=7 * i) for i in range(1, weeks + 1)]
-    same_day = daily.where(F.col("d").isin(history))
-    sums = same_day.groupBy("PULocationID", "hour").agg(F.count(F.lit(1)).alias("n"))
-    grid = (same_day.select("PULocationID").distinct()
-            .select("PULocationID", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")))
-    return (grid.join(sums, ["PULocationID", "hour"], "left")
+    first = target - dt.timedelta(days=history_days)
+    history = rows.where((F.col("d") >= F.lit(first)) & (F.col("d") < F.lit(target)))
+    same_weekdays = [target - dt.timedelta(days=7 * i) for i in range(1, history_days // 7 + 1)]
+    city_hour = (history.where(F.col("d").isin(same_weekdays))
+                 .groupBy("hour")
+                 .agg((F.count(F.lit(1)) / F.lit(float(len(same_weekdays)))).alias("city_rate")))
+    zone_trips = history.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("zone_trips"))
+    all_trips = zone_trips.agg(F.sum("zone_trips")).scalar()
+    shares = zone_trips.withColumn("share", F.col("zone_trips") / all_trips)
+    grid = shares.select("PULocationID", "share", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    return (grid.join(F.broadcast(city_hour), "hour", "left")
             .select("PULocationID", F.lit(target).alias("forecast_date"), "hour",
-                    (F.coalesce(F.col("n"), F.lit(0)) / F.lit(float(weeks))).alias("forecast_trips")))
+                    (F.col("share") * F.coalesce(F.col("city_rate"), F.lit(0.0))).alias("forecast_trips")))
 
 
-def forecast_backtest(prepared: DataFrame, target: dt.date, weeks: int = 4) -> DataFrame:
+def forecast_backtest(prepared: DataFrame, target: dt.date, history_days: int = 28) -> DataFrame:
     """Forecast a day that already happened and compare with what happened.
 
     Returns per zone and hour the forecast, the actual pickups and the
     absolute error, so accuracy can be measured on held-out days.
     """
     forecast = zone_demand_forecast(prepared.where(F.to_date("pickup_datetime") < F.lit(target)),
-                                    target, weeks)
+                                    target, history_days)
     actual = (prepared.where(F.to_date("pickup_datetime") == F.lit(target))
               .groupBy("PULocationID", F.hour("pickup_datetime").alias("hour"))
               .agg(F.count(F.lit(1)).alias("actual_trips")))
