@@ -154,3 +154,30 @@ def test_forecast_beats_zero_on_held_out_days(spark, data_root):
         err += bt["sse"]
         zero += bt["zero_sse"]
     assert err < zero
+
+
+def test_backtest_days_match_single_day_backtests(prepared):
+    last = dt.date(2022, 12, 31)
+    many = {r["forecast_date"]: r for r in models.demand_forecast_backtest(prepared, last, days=3).collect()}
+    assert sorted(many) == [dt.date(2022, 12, 29), dt.date(2022, 12, 30), last]
+    for day, row in many.items():
+        one = models.forecast_backtest(prepared, day).agg(
+            F.sum("actual_trips").alias("a"), F.sum("forecast_trips").alias("f"),
+            F.sum(F.col("abs_error") ** 2).alias("sse")).first()
+        assert row["actual_trips"] == one["a"]
+        assert row["forecast_trips"] == pytest.approx(one["f"], rel=1e-9, abs=1e-9)
+        assert row["squared_error"] == pytest.approx(one["sse"], rel=1e-9, abs=1e-9)
+
+
+def test_tip_model_evaluation_matches_mllib_auc(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    # Made-up scores: three distinct chances, labels partly agreeing with them.
+    rows = [("yellow", 0.2, 0), ("yellow", 0.2, 1), ("yellow", 0.7, 1), ("yellow", 0.7, 0),
+            ("yellow", 0.9, 1), ("yellow", 0.9, 1), ("yellow", 0.1, 0)]
+    scored = spark.createDataFrame(rows, "taxi_type string, tip_probability double, tipped int")
+    got = models.tip_model_evaluation(scored).first()
+    want = BinaryClassificationEvaluator(rawPredictionCol="tip_probability", labelCol="label").evaluate(
+        scored.withColumn("label", F.col("tipped").cast("double")))
+    assert got["auc"] == pytest.approx(want, abs=1e-9)
+    assert got["num_trips"] == 7 and got["tipping_rate"] == pytest.approx(4 / 7)

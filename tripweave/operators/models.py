@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.operators.reports import tipped
@@ -132,39 +132,54 @@ def zone_demand_clusters(prepared: DataFrame, k: int = 4, seed: int = 42) -> Dat
 
 # --- next-day demand forecast --------------------------------------------------------
 
+def _pickup_hours(prepared: DataFrame) -> DataFrame:
+    return prepared.select("PULocationID", F.to_date("pickup_datetime").alias("d"),
+                           F.hour("pickup_datetime").alias("hour"))
+
+
+def forecasts_for(rows: DataFrame, targets: list[dt.date], history_days: int = 28) -> DataFrame:
+    """Forecast pickups per zone and hour for several target days in one pass.
+
+    For each target the forecast is the zone's share of all pickups over the
+    ``history_days`` days before it, times the city-wide mean pickups in each
+    hour on the target's weekday over the same days.  Both parts pool many
+    trips, so sparse zones get smooth forecasts.  Each pickup row is expanded
+    into the targets whose history contains it (at most ``len(targets)``), so
+    all targets share one scan and one aggregation.
+    """
+    if not targets:
+        raise ValueError("no target days")
+    wanted = F.array(*[F.lit(t) for t in targets])
+    in_history = F.filter(wanted, lambda t: (F.col("d") >= F.date_sub(t, history_days)) & (F.col("d") < t))
+    history = rows.select("PULocationID", "d", "hour", F.explode(in_history).alias("target"))
+    weeks = float(history_days // 7)
+    city_hour = (history.where(F.dayofweek("d") == F.dayofweek("target"))
+                 .groupBy("target", "hour")
+                 .agg((F.count(F.lit(1)) / F.lit(weeks)).alias("city_rate")))
+    zone_trips = history.groupBy("target", "PULocationID").agg(F.count(F.lit(1)).alias("zone_trips"))
+    target_total = F.sum("zone_trips").over(Window.partitionBy("target"))
+    shares = zone_trips.select("target", "PULocationID", (F.col("zone_trips") / target_total).alias("share"))
+    grid = shares.select("target", "PULocationID", "share",
+                         F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    return (grid.join(city_hour, ["target", "hour"], "left")
+            .select("PULocationID", F.col("target").alias("forecast_date"), "hour",
+                    (F.col("share") * F.coalesce(F.col("city_rate"), F.lit(0.0))).alias("forecast_trips")))
+
+
 def zone_demand_forecast(prepared: DataFrame, target: dt.date | None = None,
                          history_days: int = 28) -> DataFrame:
     """Forecast pickups per zone and hour of day for ``target`` (default: the day after the last pickup).
 
-    The forecast splits demand into two well-estimated parts: the zone's share
-    of all pickups over the ``history_days`` days before ``target``, and the
-    city-wide mean pickups in each hour on the target's weekday over the same
-    days.  Their product is the zone's expected pickups in that hour.  Both
-    parts pool many trips, so sparse zones get smooth forecasts instead of
-    noisy per-cell averages.  Every zone with pickups in the history gets all
-    24 hours.
+    Every zone with pickups in the history gets all 24 hours; see ``forecasts_for``.
     """
-    rows = prepared.select("PULocationID", F.to_date("pickup_datetime").alias("d"),
-                           F.hour("pickup_datetime").alias("hour"))
+    rows = _pickup_hours(prepared)
     if target is None:
         last = rows.agg(F.max("d")).first()[0]
         if last is None:
             return rows.select("PULocationID", F.col("d").alias("forecast_date"), "hour",
                                F.lit(0.0).alias("forecast_trips")).limit(0)
         target = last + dt.timedelta(days=1)
-    first = target - dt.timedelta(days=history_days)
-    history = rows.where((F.col("d") >= F.lit(first)) & (F.col("d") < F.lit(target)))
-    same_weekdays = [target - dt.timedelta(days=7 * i) for i in range(1, history_days // 7 + 1)]
-    city_hour = (history.where(F.col("d").isin(same_weekdays))
-                 .groupBy("hour")
-                 .agg((F.count(F.lit(1)) / F.lit(float(len(same_weekdays)))).alias("city_rate")))
-    zone_trips = history.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("zone_trips"))
-    all_trips = zone_trips.agg(F.sum("zone_trips")).scalar()
-    shares = zone_trips.withColumn("share", F.col("zone_trips") / all_trips)
-    grid = shares.select("PULocationID", "share", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    return (grid.join(F.broadcast(city_hour), "hour", "left")
-            .select("PULocationID", F.lit(target).alias("forecast_date"), "hour",
-                    (F.col("share") * F.coalesce(F.col("city_rate"), F.lit(0.0))).alias("forecast_trips")))
+    return forecasts_for(rows, [target], history_days)
 
 
 def forecast_backtest(prepared: DataFrame, target: dt.date, history_days: int = 28) -> DataFrame:
@@ -185,6 +200,68 @@ def forecast_backtest(prepared: DataFrame, target: dt.date, history_days: int =
             .withColumn("abs_error", F.abs(F.col("forecast_trips") - F.col("actual_trips"))))
 
 
+def demand_forecast_backtest(prepared: DataFrame, last_day: dt.date, days: int = 7,
+                             history_days: int = 28) -> DataFrame:
+    """Forecast each of the ``days`` days up to ``last_day`` from the days before it and score it.
+
+    One row per forecast day: actual and forecast pickups, the sum of squared
+    and of absolute errors over zones and hours, and the same errors of a
+    forecast of zero, the baseline any forecaster must beat.
+    """
+    targets = [last_day - dt.timedelta(days=i) for i in range(days - 1, -1, -1)]
+    rows = _pickup_hours(prepared)
+    forecast = forecasts_for(rows, targets, history_days)
+    actual = (rows.where(F.col("d").isin(targets))
+              .groupBy(F.col("d").alias("forecast_date"), "PULocationID", "hour")
+              .agg(F.count(F.lit(1)).alias("actual_trips")))
+    both = (forecast.join(actual, ["forecast_date", "PULocationID", "hour"], "full")
+            .select("forecast_date",
+                    F.coalesce(F.col("forecast_trips"), F.lit(0.0)).alias("f"),
+                    F.coalesce(F.col("actual_trips"), F.lit(0)).cast("double").alias("a")))
+    err = F.col("f") - F.col("a")
+    return (both.groupBy("forecast_date")
+            .agg(F.sum("a").cast("bigint").alias("actual_trips"),
+                 F.sum("f").alias("forecast_trips"),
+                 F.sum(err * err).alias("squared_error"),
+                 F.sum(F.abs(err)).alias("absolute_error"),
+                 F.sum(F.col("a") * F.col("a")).alias("zero_squared_error"),
+                 F.sum("a").alias("zero_absolute_error")))
+
+
+# --- model evaluation ------------------------------------------------------------------
+
+SCORE_BINS = 1000
+
+
+def tip_model_evaluation(scored: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
+    """Held-out quality of the tip model per fleet: AUC, log loss, mean prediction and tipping rate.
+
+    The area under the ROC curve comes from a histogram of predicted chances
+    in ``bins`` equal-width bins (positives and negatives per bin, ties within
+    a bin counted as half), so the ranking is an aggregation plus a window over
+    at most ``bins`` rows per fleet instead of a sort of all trips.
+    """
+    p = F.least(F.greatest(F.col("tip_probability"), F.lit(1e-15)), F.lit(1 - 1e-15))
+    y = F.col("tipped").cast("double")
+    loss = -(y * F.log(p) + (1 - y) * F.log(1 - p))
+    summary = (scored.groupBy("taxi_type")
+               .agg(F.count(F.lit(1)).alias("num_trips"), F.avg(loss).alias("log_loss"),
+                    F.avg("tip_probability").alias("mean_prediction"),
+                    F.avg(y).alias("tipping_rate")))
+    bin_of = F.least(F.floor(F.col("tip_probability") * bins), F.lit(bins - 1)).cast("int")
+    hist = (scored.groupBy("taxi_type", bin_of.alias("bin"))
+            .agg(F.sum(y).alias("pos"), F.sum(1 - y).alias("neg")))
+    below = (Window.partitionBy("taxi_type").orderBy("bin")
+             .rowsBetween(Window.unboundedPreceding, -1))
+    pairs = hist.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0.0)))
+    auc = (pairs.groupBy("taxi_type")
+           .agg(F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_wins"),
+                F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"))
+           .select("taxi_type", F.when((F.col("_pos") > 0) & (F.col("_neg") > 0),
+                                       F.col("_wins") / (F.col("_pos") * F.col("_neg"))).alias("auc")))
+    return summary.join(auc, "taxi_type").select("taxi_type", "num_trips", "auc", "log_loss",
+                                                 "mean_prediction", "tipping_rate")
+
 
 FARE_DISTANCE_REGRESSION_SQL = """
 SELECT taxi_type, count(*) AS n, regr_intercept(fare_amount, trip_distance) AS intercept,

@@ -424,3 +424,11 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.zone_demand_forecast(_prepared(spark, data_dir))
+
+
+def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.demand_forecast_backtest(_prepared(spark, data_dir), cleanup.default_window().end)
+
+
+def tip_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.tip_model_evaluation(models.tip_likelihood_model(_prepared(spark, data_dir)))
