@@ -30,7 +30,8 @@ def test_rules_reach_the_scans_and_lookups_are_broadcast(spark, data_root):
     assert len([p for p in pushed if "GreaterThanOrEqual(fare_amount,0.0)" in p]) == 2
     assert all("LessThanOrEqual" in p for p in pushed if "fare_amount" in p)
     joins = [line for line in plan.splitlines() if re.match(r"^\(\d+\) \w*Join", line)]
-    assert len(joins) == 2 and all("BroadcastHashJoin" in line for line in joins)
+    # Adaptive execution may print an initial and a final plan; every join in either is broadcast.
+    assert len(joins) in (2, 4) and all("BroadcastHashJoin" in line for line in joins)
     assert "SortMergeJoin" not in plan
     read = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "tpep" in line][0]
     assert "store_and_fwd_flag" not in read and "passenger_count" not in read
