@@ -40,3 +40,28 @@ def test_rules_reach_the_scans_and_lookups_are_broadcast(spark, data_root):
 def test_reports_aggregate_partially_before_the_shuffle(spark, data_root):
     plan = _plan(runs.route_popularity(spark, f"{data_root}/sf0.001"))
     assert plan.count("HashAggregate") >= 2
+
+
+LAZY_QUERIES = [
+    "scan_yellow_trips", "scan_green_trips", "scan_zone_lookup", "conform_yellow", "conform_green",
+    "filter_non_negative", "filter_time_window", "clean_yellow", "clean_green", "union_fleets",
+    "attach_pickup_zone", "stage_row_counts", "zone_tipping", "destination_fares", "route_popularity",
+    "top_routes", "borough_flow_matrix", "monthly_fleet_summary", "fare_per_mile_by_borough",
+    "airport_trip_summary", "fleet_share_by_pickup_zone", "passenger_count_distribution",
+    "tip_rate_by_hour_and_weekday", "trip_duration_anomalies", "implausible_speed_trips",
+    "hourly_pickup_demand", "busiest_hour_per_zone", "zone_daily_demand_rolling_avg",
+    "month_over_month_zone_growth", "daily_revenue_running_total", "zone_net_flow_by_hour",
+    "top_dropoffs_per_pickup_zone", "route_fare_spread", "route_fare_outliers", "route_duration_stats",
+    "approx_fare_quantiles_by_zone", "approx_distinct_routes_per_day", "approx_trip_duration_quantiles",
+    "approx_top_routes", "stratified_trip_sample", "rejection_summary", "vendor_quality_by_month",
+    "unmatched_location_ids", "zone_lookup_audit", "late_arriving_trips", "duplicate_trip_summary",
+    "dedupe_prepared_trips", "charge_sum_mismatches", "refund_pairs", "payment_type_mix",
+    "fare_distance_regression", "zone_demand_forecast", "demand_forecast_backtest",
+]
+
+
+@pytest.mark.parametrize("name", LAZY_QUERIES)
+def test_no_pairwise_joins_and_no_python(spark, data_root, name):
+    plan = _plan(getattr(runs, name)(spark, f"{data_root}/sf0.001"))
+    for marker in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert marker not in plan, marker
