@@ -1,6 +1,8 @@
 """Hand-built rows that each change one thing in an otherwise valid trip."""
 
+import contextlib
 import datetime as dt
+import io
 import math
 
 import pytest
@@ -185,3 +187,23 @@ def test_lookup_audit_reports_each_problem(spark):
         ("7", "zone_missing"), ("7", "borough_missing"), ("7", "service_zone_missing"),
         ("8", "zone_shared"), ("9", "zone_shared"),
     }
+
+
+def test_salted_join_gives_the_same_rows_as_the_broadcast_join(spark, data_root):
+    from collections import Counter
+
+    from tripweave.plans.cleanup import clean_fleet
+    from tripweave.sources.trips import read_yellow_trips
+    from tripweave.sources.zones import read_zone_lookup
+
+    base = f"{data_root}/odd"
+    trips = clean_fleet(read_yellow_trips(spark, f"{base}/yellow_trips.parquet"), YELLOW, WINDOW)
+    zones = read_zone_lookup(spark, f"{base}/taxi_zones.parquet")
+    broadcast = attach_zones(trips, zones)
+    salted = attach_zones(trips, zones, max_broadcast_rows=1, salts=4)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        salted.explain()
+    # The join keys carry the salt; Spark may still choose its own strategy for a tiny side.
+    assert "_pickup_salt" in plan.getvalue() and "_dropoff_salt" in plan.getvalue()
+    assert Counter(tuple(r) for r in salted.collect()) == Counter(tuple(r) for r in broadcast.collect())

@@ -8,8 +8,11 @@ does.
 
 The lookup is broadcast only after its row count is checked against a bound,
 with a bounded ``limit(...).count()`` that reads at most ``bound + 1`` rows.
-A lookup above the bound is joined with an ordinary shuffle join instead, and
-adaptive execution splits the partition of a hot zone.
+A lookup above the bound is joined with a salted shuffle join instead: each
+trip gets a salt from a hash of its own values (so a retried task salts the
+same way), the lookup is replicated once per salt, and the join key includes
+the salt.  A zone holding a large share of all trips is then spread over
+``salts`` tasks instead of landing in one.
 """
 
 from __future__ import annotations
@@ -28,6 +31,9 @@ MAX_BROADCAST_ROWS = 200_000
 
 ROLES = (("PULocationID", "pickup"), ("DOLocationID", "dropoff"))
 
+# Ways a hot key is split when the lookup is too large to broadcast.
+JOIN_SALTS = 16
+
 
 def zone_dimension(zones: DataFrame) -> DataFrame:
     """The lookup with its key parsed to a bigint ``zone_key``; unparsable keys removed."""
@@ -53,24 +59,30 @@ def _role_columns(dim: DataFrame, prefix: str) -> DataFrame:
 
 
 def attach_zone(trips: DataFrame, dim: DataFrame, foreign_key: str, prefix: str,
-                broadcast: bool) -> DataFrame:
+                broadcast: bool, salts: int = JOIN_SALTS) -> DataFrame:
     """Inner-join one role of the parsed lookup; trips with a NULL or unknown id drop out."""
     side = _role_columns(dim, prefix)
+    key = f"_{prefix}_zone_key"
     if broadcast:
         side = F.broadcast(side)
-    key = f"_{prefix}_zone_key"
-    return trips.join(side, trips[foreign_key] == side[key], "inner").drop(key)
+        return trips.join(side, trips[foreign_key] == side[key], "inner").drop(key)
+    salt = f"_{prefix}_salt"
+    salted_trips = trips.withColumn(
+        salt, F.pmod(F.xxhash64(*[F.col(c) for c in trips.columns]), F.lit(salts)).cast("int"))
+    salted_side = side.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    on = (salted_trips[foreign_key] == salted_side[key]) & (salted_trips[salt] == salted_side[salt])
+    return salted_trips.join(salted_side, on, "inner").drop(key, salt)
 
 
 def attach_zones(trips: DataFrame, zones: DataFrame,
                  roles: Sequence[tuple[str, str]] = ROLES,
-                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                 max_broadcast_rows: int = MAX_BROADCAST_ROWS, salts: int = JOIN_SALTS) -> DataFrame:
     """Attach ``<prefix>_borough``, ``<prefix>_zone`` and ``<prefix>_service_zone`` per role."""
     dim = zone_dimension(zones)
     small = fits_broadcast(dim, max_broadcast_rows)
     out = trips
     for foreign_key, prefix in roles:
-        out = attach_zone(out, dim, foreign_key, prefix, small)
+        out = attach_zone(out, dim, foreign_key, prefix, small, salts)
     return out
 
 
