@@ -1,4 +1,7 @@
-"""Hand-built rows that each change one thing in an otherwise valid trip."""
+"""Hand-built rows that each change one thing in an otherwise valid trip.
+
+Every trip and lookup row here is made up for the tests.
+"""
 
 import contextlib
 import datetime as dt

@@ -1,4 +1,4 @@
-"""PageRank, regression and models against brute-force references and held-out accuracy."""
+"""PageRank, regression and models against brute-force computations and held-out accuracy."""
 
 import datetime as dt
 
