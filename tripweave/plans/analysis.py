@@ -36,17 +36,20 @@ class ReportPaths:
     tips: str
     fares: str
     routes: str
+    input_rows: str | None = None
 
     @classmethod
     def under(cls, folder: str) -> "ReportPaths":
         base = folder.rstrip("/")
-        return cls(tips=f"{base}/tips", fares=f"{base}/fares", routes=f"{base}/routes")
+        return cls(tips=f"{base}/tips", fares=f"{base}/fares", routes=f"{base}/routes",
+                   input_rows=f"{base}/input_rows")
 
 
 def trip_analysis_job(spark: SparkSession, prepared_path: str, out: ReportPaths) -> int:
     """Write the three reports from the prepared table; returns its row count.
 
-    The input count reads only Parquet metadata.  The shared dropoff aggregate
+    The input count reads only Parquet metadata and is also written to
+    ``out.input_rows`` when that path is set.  The shared dropoff aggregate
     is persisted for the two writes that use it and released afterwards.
     """
     prepared = spark.read.parquet(prepared_path)
@@ -60,6 +63,9 @@ def trip_analysis_job(spark: SparkSession, prepared_path: str, out: ReportPaths)
     finally:
         stats.unpersist()
     route_popularity(prepared).write.mode("overwrite").parquet(out.routes)
+    if out.input_rows:
+        (spark.createDataFrame([(prepared_path, input_rows)], "source string, num_rows bigint")
+         .coalesce(1).write.mode("overwrite").parquet(out.input_rows))
     return input_rows
 
 
