@@ -156,3 +156,33 @@ def test_undeclarable_column_fails_before_reading(spark, data_root, scratch):
         read_trip_groups(spark, [f"{scratch}/bad"], YELLOW_SCHEMA)
     with pytest.raises(Exception):
         read_yellow_trips(spark, f"{scratch}/bad").collect()
+
+
+def test_cleanup_rerun_after_a_stop_leaves_one_complete_output(spark, tables, scratch):
+    out = f"{scratch}/prepared"
+    # What a stopped run leaves behind: a stray part file and no commit marker.
+    os.makedirs(out)
+    cleanup.prepared_trips(spark, tables).limit(3).toPandas().to_parquet(f"{out}/part-stray.parquet")
+    counts = cleanup.trip_cleanup_job(spark, tables, out)
+    result = spark.read.parquet(out)
+    assert result.count() == counts.prepared
+    assert _multiset(result) == _multiset(cleanup.prepared_trips(spark, tables))
+    assert not os.path.exists(f"{out}/part-stray.parquet")
+
+
+def test_invariant_check_fails_on_a_broken_table(spark, tables):
+    from tripweave.operators.audit import InvariantViolation, assert_invariants, prepared_trips_invariants
+
+    good = cleanup.prepared_trips(spark, tables)
+    _, _, zones = cleanup.read_sources(spark, tables)
+    checks = prepared_trips_invariants(good, zones, cleanup.default_window())
+    assert {r["check_name"]: r["violations"] for r in checks.collect()} == dict.fromkeys(
+        [r["check_name"] for r in checks.collect()], 0)
+    assert_invariants(checks)
+    # One row damaged on purpose: a negative fare and an unknown dropoff zone.
+    broken = good.limit(1).withColumn("fare_amount", F.lit(-1.0)).withColumn("DOLocationID", F.lit(99999))
+    bad = prepared_trips_invariants(good.unionByName(broken), zones, cleanup.default_window())
+    counts = {r["check_name"]: r["violations"] for r in bad.collect()}
+    assert counts["charge_negative_or_null"] == 1 and counts["dropoff_unmatched"] == 1
+    with pytest.raises(InvariantViolation):
+        assert_invariants(bad)

@@ -392,7 +392,8 @@ def stream_dedupe_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_zone_tipping(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_tipping")
     state = streams.tipping_state(_prepared_stream(spark, data_dir))
-    streams.run_to_end(streams.emit_updates(state, f"{run}/updates", f"{run}/checkpoint"))
+    streams.run_to_end(streams.emit_updates(state, f"{run}/updates", f"{run}/checkpoint",
+                                            finish=streams.tipping_batch_report))
     return streams.tipping_report_from_state(
         streams.latest_versions(spark, f"{run}/updates", reports.DROPOFF_KEYS))
 

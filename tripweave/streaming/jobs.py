@@ -104,6 +104,18 @@ def tipping_state(prepared: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("num_rows")))
 
 
+def tipping_batch_report(updated: DataFrame, more_than: int = 10) -> DataFrame:
+    """A micro-batch's updated zones with their current report values, ready to publish.
+
+    ``reported`` tells whether the zone now has enough trips to appear in the
+    report; the running sums stay alongside so later batches can be merged.
+    """
+    return updated.select(
+        "*", (F.col("tip_sum") / F.col("tip_count")).alias("avg_tip"),
+        (F.col("total_tippers") / F.col("num_rows")).alias("proportion_tipped"),
+        (F.col("num_rows") > more_than).alias("reported"))
+
+
 def tipping_report_from_state(state: DataFrame, more_than: int = 10) -> DataFrame:
     """The dropoff-zone tipping report from running sums."""
     return (state.where(F.col("num_rows") > more_than)
