@@ -27,6 +27,9 @@ class SchemaDriftError(ValueError):
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
+# File names read from a trip folder.
+PARQUET_FILES = "*.parquet"
+
 
 def _widens(physical: T.DataType, declared: T.DataType) -> bool:
     if physical == declared:
@@ -50,11 +53,12 @@ def read_trips(spark: SparkSession, paths: str | Iterable[str], schema: T.Struct
                recursive: bool = False) -> DataFrame:
     """Read Parquet trip files of one physical layout with a declared schema.
 
-    ``paths`` are files or directories; directories are read as a whole, and
+    ``paths`` are files or directories; in a directory only ``*.parquet`` files
+    are read (other files, such as notes or checksums, are ignored), and
     ``recursive=True`` also descends into sub-folders such as ``<fleet>/<year>/``.
     A column whose stored type the reader cannot convert fails the read loudly.
     """
-    reader = spark.read.schema(schema)
+    reader = spark.read.schema(schema).option("pathGlobFilter", PARQUET_FILES)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(*_paths(paths))
@@ -73,7 +77,7 @@ def read_trip_groups(spark: SparkSession, groups: Sequence[str | Iterable[str]],
         raise ValueError("no file groups given")
     frames = []
     for group in groups:
-        reader = spark.read
+        reader = spark.read.option("pathGlobFilter", PARQUET_FILES)
         if recursive:
             reader = reader.option("recursiveFileLookup", "true")
         raw = reader.parquet(*_paths(group))
