@@ -16,11 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.operators.reports import (
+    DESTINATION_FARES_SQL,
+    ROUTE_POPULARITY_SQL,
+    ZONE_TIPPING_SQL,
     destination_fares_from_stats,
     dropoff_zone_stats,
     route_popularity,
     zone_tipping_from_stats,
 )
+from tripweave.plans.cleanup import over_prepared
 
 log = logging.getLogger(__name__)
 
@@ -79,13 +83,6 @@ def read_reports(spark: SparkSession, out: ReportPaths) -> DataFrame:
 
 
 def _stacked_reports_sql() -> str:
-    from tripweave.operators.reports import (
-        DESTINATION_FARES_SQL,
-        ROUTE_POPULARITY_SQL,
-        ZONE_TIPPING_SQL,
-    )
-    from tripweave.plans.cleanup import over_prepared
-
     return over_prepared(f"""
 SELECT 'tips' AS report, dropoff_service_zone, dropoff_borough, dropoff_zone, CAST(NULL AS VARCHAR) AS pickup_zone,
        avg_tip, total_tippers, num_rows, proportion_tipped, CAST(NULL AS DOUBLE) AS avg_fare,
