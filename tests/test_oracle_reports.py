@@ -47,6 +47,7 @@ CASES = {
     "charge_sum_mismatches": (runs.charge_sum_mismatches, audit_sql.CHARGE_SUM_MISMATCHES_SQL),
     "refund_pairs": (runs.refund_pairs, audit_sql.REFUND_PAIRS_SQL),
     "payment_type_mix": (runs.payment_type_mix, audit_sql.PAYMENT_TYPE_MIX_SQL),
+    "tipping_by_payment_type": (runs.tipping_by_payment_type, audit_sql.TIPPING_BY_PAYMENT_TYPE_SQL),
     "prepared_trips_invariants": (runs.prepared_trips_invariants,
                                   audit_sql.PREPARED_TRIPS_INVARIANTS_SQL),
 }

@@ -55,7 +55,7 @@ LAZY_QUERIES = [
     "approx_fare_quantiles_by_zone", "approx_distinct_routes_per_day", "approx_trip_duration_quantiles",
     "approx_top_routes", "stratified_trip_sample", "rejection_summary", "vendor_quality_by_month",
     "unmatched_location_ids", "zone_lookup_audit", "late_arriving_trips", "duplicate_trip_summary",
-    "dedupe_prepared_trips", "charge_sum_mismatches", "refund_pairs", "payment_type_mix",
+    "dedupe_prepared_trips", "charge_sum_mismatches", "refund_pairs", "payment_type_mix", "tipping_by_payment_type",
     "fare_distance_regression", "zone_demand_forecast", "demand_forecast_backtest",
 ]
 

@@ -240,6 +240,27 @@ def payment_type_mix(yellow_raw: DataFrame, green_raw: DataFrame) -> DataFrame:
                          (F.col("num_rows").cast("double") / month_rows).alias("share"), "avg_total")
 
 
+def tipping_by_payment_type(yellow_raw: DataFrame, green_raw: DataFrame) -> DataFrame:
+    """Tipping rate and mean tip per fleet and payment method, over raw records.
+
+    The cleanup drops ``payment_type``, yet it is what decides tipping (cash
+    tips are not recorded), so this reads the raw feeds.  Rows without a tip
+    amount count as not tipped; ``avg_tip`` averages recorded tips.
+    """
+
+    def select(frame: DataFrame, tag: str) -> DataFrame:
+        return frame.select(F.lit(tag).alias("taxi_type"), "payment_type", "tip_amount")
+
+    return (_tagged(yellow_raw, green_raw, select)
+            .groupBy("taxi_type", "payment_type")
+            .agg(_count().alias("num_rows"),
+                 F.count_if(F.coalesce(F.col("tip_amount") > 0, F.lit(False))).alias("_tipped"),
+                 F.avg("tip_amount").alias("avg_tip"))
+            .select("taxi_type", "payment_type", "num_rows",
+                    (F.col("_tipped").cast("double") / F.col("num_rows")).alias("proportion_tipped"),
+                    "avg_tip"))
+
+
 # --- prepared table checks ---------------------------------------------------
 
 INVARIANT_CHECKS = [

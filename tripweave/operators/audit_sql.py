@@ -140,3 +140,12 @@ SELECT * FROM (VALUES ('charge_negative_or_null', 0), ('time_outside_window', 0)
   ('yellow_ehail_fee_nonzero', 0), ('pickup_unmatched', 0), ('dropoff_unmatched', 0))
   AS v(check_name, violations)
 """
+
+TIPPING_BY_PAYMENT_TYPE_SQL = """
+WITH t AS (SELECT 'yellow' AS taxi_type, payment_type, tip_amount FROM yellow_trips
+           UNION ALL SELECT 'green', payment_type, tip_amount FROM green_trips)
+SELECT taxi_type, payment_type, count(*) AS num_rows,
+       (count(*) FILTER (WHERE tip_amount > 0)) / count(*) AS proportion_tipped,
+       avg(tip_amount) AS avg_tip
+FROM t GROUP BY taxi_type, payment_type
+"""

@@ -310,6 +310,11 @@ def payment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.payment_type_mix(y, g)
 
 
+def tipping_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    y, g, _ = _raw(spark, data_dir)
+    return audit.tipping_by_payment_type(y, g)
+
+
 def prepared_trips_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "prepared")
     cleanup.trip_cleanup_job(spark, _tables(data_dir), out)
