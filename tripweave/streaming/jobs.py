@@ -111,7 +111,7 @@ def tipping_batch_report(updated: DataFrame, more_than: int = 10) -> DataFrame:
     report; the running sums stay alongside so later batches can be merged.
     """
     return updated.select(
-        "*", (F.col("tip_sum") / F.col("tip_count")).alias("avg_tip"),
+        "*", F.when(F.col("tip_count") > 0, F.col("tip_sum") / F.col("tip_count")).alias("avg_tip"),
         (F.col("total_tippers") / F.col("num_rows")).alias("proportion_tipped"),
         (F.col("num_rows") > more_than).alias("reported"))
 
@@ -119,7 +119,8 @@ def tipping_batch_report(updated: DataFrame, more_than: int = 10) -> DataFrame:
 def tipping_report_from_state(state: DataFrame, more_than: int = 10) -> DataFrame:
     """The dropoff-zone tipping report from running sums."""
     return (state.where(F.col("num_rows") > more_than)
-            .select(*DROPOFF_KEYS, (F.col("tip_sum") / F.col("tip_count")).alias("avg_tip"),
+            .select(*DROPOFF_KEYS,
+                    F.when(F.col("tip_count") > 0, F.col("tip_sum") / F.col("tip_count")).alias("avg_tip"),
                     "total_tippers", "num_rows",
                     (F.col("total_tippers") / F.col("num_rows")).alias("proportion_tipped")))
 
