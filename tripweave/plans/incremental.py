@@ -56,23 +56,26 @@ def delivered_months(yellow_raw: DataFrame, green_raw: DataFrame) -> list[str]:
     return sorted(r["file_month"] for r in months.collect())
 
 
+LEDGER_SCHEMA = "file_month string"
+
+
 def _ledger_path(table_path: str) -> str:
     return f"{table_path.rstrip('/')}_finished_months"
 
 
 def finished_months(spark: SparkSession, table_path: str) -> set[str]:
-    """Months the ledger records as fully written; empty when nothing has run yet."""
-    try:
-        ledger = spark.read.schema("file_month string").parquet(_ledger_path(table_path))
-        return {r["file_month"] for r in ledger.collect()}
-    except Exception as exc:  # the ledger folder does not exist before the first month
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
+    """Months the ledger records as fully written; empty when nothing has run yet.
+
+    Appending an empty frame creates the ledger on first use, so reading it
+    never depends on whether an earlier run got as far as its first month.
+    """
+    ledger = _ledger_path(table_path)
+    spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(ledger)
+    return {r["file_month"] for r in spark.read.schema(LEDGER_SCHEMA).parquet(ledger).collect()}
 
 
 def _record_finished(spark: SparkSession, table_path: str, month: str) -> None:
-    (spark.createDataFrame([(month,)], "file_month string").coalesce(1)
+    (spark.createDataFrame([(month,)], LEDGER_SCHEMA).coalesce(1)
      .write.mode("append").parquet(_ledger_path(table_path)))
 
 
