@@ -47,3 +47,17 @@ def test_other_files_in_a_trip_folder_are_ignored(spark, data_root, scratch):
     with open(f"{folder}/notes.txt", "w") as fh:
         fh.write("delivered by the fleet operator\n")
     assert read_yellow_trips(spark, folder).count() == table.num_rows
+
+
+def test_command_line_runs_both_jobs(spark, data_root, scratch, capsys):
+    import json
+
+    from tripweave.__main__ import main
+
+    base = f"{data_root}/sf0.001"
+    assert main(["cleanup", "--yellow", f"{base}/yellow_trips.parquet", "--green", f"{base}/green_trips.parquet",
+                 "--zones", f"{base}/taxi_zones.parquet", "--output", f"{scratch}/prepared"]) == 0
+    counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert main(["analysis", "--prepared", f"{scratch}/prepared", "--reports", f"{scratch}/reports"]) == 0
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {"input_rows": counts["prepared"]}
+    assert sorted(os.listdir(f"{scratch}/reports")) == ["fares", "input_rows", "routes", "tips"]
