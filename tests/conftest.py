@@ -35,3 +35,10 @@ def spark():
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="tripweave-test-")
+
+
+@pytest.fixture(scope="module", autouse=True)
+def release_cached_frames(spark):
+    """Frames a test module caches are released before the next module runs."""
+    yield
+    spark.catalog.clearCache()

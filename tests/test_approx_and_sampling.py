@@ -14,7 +14,9 @@ from tripweave.sources.layout import TripTables
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def prepared(request, spark, data_root):
-    return cleanup.prepared_trips(spark, TripTables.in_folder(f"{data_root}/{request.param}")).cache()
+    frame = cleanup.prepared_trips(spark, TripTables.in_folder(f"{data_root}/{request.param}")).cache()
+    yield frame
+    frame.unpersist()
 
 
 def _rank_ok(values: list[float], answer: float, q: float, slack: float) -> bool:

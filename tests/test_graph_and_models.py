@@ -13,7 +13,9 @@ from tripweave.sources.layout import TripTables
 
 @pytest.fixture(scope="module")
 def prepared(spark, data_root):
-    return cleanup.prepared_trips(spark, TripTables.in_folder(f"{data_root}/sf0.001")).cache()
+    frame = cleanup.prepared_trips(spark, TripTables.in_folder(f"{data_root}/sf0.001")).cache()
+    yield frame
+    frame.unpersist()
 
 
 def _numpy_pagerank(edges, damping=0.85, tol=1e-12):

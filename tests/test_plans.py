@@ -10,6 +10,8 @@ from tripweave.plans import runs
 
 
 def _plan(df) -> str:
+    # Plans are checked as written, not as rewritten to read frames other tests cached.
+    df.sparkSession.catalog.clearCache()
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         df.explain("formatted")
