@@ -46,7 +46,8 @@ def zone_daily_demand_rolling_avg(prepared: DataFrame, window: DayWindow) -> Dat
     daily = (prepared.groupBy("PULocationID", F.to_date("pickup_datetime").alias("pickup_date"))
              .agg(F.count(F.lit(1)).alias("num_trips")))
     dates = F.sequence(F.lit(window.start), F.lit(window.end), F.expr("INTERVAL 1 DAY"))
-    grid = (prepared.select("PULocationID").distinct()
+    # Zones come from the daily counts, so the trips are scanned and aggregated once.
+    grid = (daily.select("PULocationID").distinct()
             .select("PULocationID", F.explode(dates).alias("pickup_date")))
     filled = (grid.join(daily, ["PULocationID", "pickup_date"], "left")
               .withColumn("num_trips", F.coalesce(F.col("num_trips"), F.lit(0).cast("bigint"))))
