@@ -67,3 +67,12 @@ def test_no_pairwise_joins_and_no_python(spark, data_root, name):
     plan = _plan(getattr(runs, name)(spark, f"{data_root}/sf0.001"))
     for marker in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert marker not in plan, marker
+
+
+def test_the_cleanup_is_a_map_only_job(spark, data_root):
+    from tripweave.plans import cleanup
+    from tripweave.sources.layout import TripTables
+
+    plan = _plan(cleanup.prepared_trips(spark, TripTables.in_folder(f"{data_root}/sf0.001")))
+    exchanges = [line for line in plan.splitlines() if re.match(r"^\(\d+\) \w*Exchange", line)]
+    assert exchanges and all("BroadcastExchange" in line for line in exchanges)
