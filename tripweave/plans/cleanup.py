@@ -75,6 +75,13 @@ class CleanupCounts:
     prepared: int
 
 
+def count_rows(**frames: DataFrame) -> dict[str, int]:
+    """Row counts of several frames in one Spark job (a count of a Parquet scan reads only metadata)."""
+    parts = [frame.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+             for name, frame in frames.items()]
+    return {r["name"]: r["n"] for r in reduce(DataFrame.unionAll, parts).collect()}
+
+
 def trip_cleanup_job(spark: SparkSession, tables: TripTables, output_path: str,
                      start: str = DEFAULT_START, end: str = DEFAULT_END) -> CleanupCounts:
     """Write the prepared trip table to ``output_path``, replacing earlier output.
@@ -90,7 +97,8 @@ def trip_cleanup_job(spark: SparkSession, tables: TripTables, output_path: str,
     observed = Observation("prepared_rows")
     (prepared.observe(observed, F.count(F.lit(1)).alias("rows"))
      .write.mode("overwrite").parquet(output_path))
-    counts = CleanupCounts(raw_yellow=yellow.count(), raw_green=green.count(),
+    raw = count_rows(yellow=yellow, green=green)
+    counts = CleanupCounts(raw_yellow=raw["yellow"], raw_green=raw["green"],
                            prepared=int(observed.get["rows"]))
     log.info("cleanup row counts: %s", counts)
     spark.createDataFrame(
