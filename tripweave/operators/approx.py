@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tripweave.functions.time import duration_minutes
 from tripweave.operators.conform import FLEETS
 
-# Rank accuracy of the quantile sketch: the answer's rank lies within n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
+# Rank accuracy of the quantile sketch: the answer's rank lies within n / QUANTILE_ACCURACY,
+# ten times tighter than the 1% the quantile reports promise.  Sketch size grows
+# with this number, so it is kept no larger than that margin needs.
+QUANTILE_ACCURACY = 1_000
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
