@@ -210,3 +210,21 @@ def test_salted_join_gives_the_same_rows_as_the_broadcast_join(spark, data_root)
     # The join keys carry the salt; Spark may still choose its own strategy for a tiny side.
     assert "_pickup_salt" in plan.getvalue() and "_dropoff_salt" in plan.getvalue()
     assert Counter(tuple(r) for r in salted.collect()) == Counter(tuple(r) for r in broadcast.collect())
+
+
+def test_refunds_match_originals_in_any_month(spark):
+    from tripweave.operators.audit import refund_pairs
+
+    later = dt.datetime(2022, 5, 2, 9, 0, 0)
+    rows = [
+        yellow(file_month="2022-01", total_amount=15.8),                      # original
+        yellow(file_month="2022-02", total_amount=-15.8),                     # its refund, a month later
+        yellow(file_month="2022-02", total_amount=-15.8),                     # a second refund of it
+        yellow(file_month="2022-02", total_amount=-9.0),                      # no trip billed 9.0
+        yellow(file_month="2022-02", VendorID=None, total_amount=-15.8),      # NULL identity never matches
+        yellow(file_month="2022-03", tpep_pickup_datetime=later, total_amount=-15.8),  # other times
+    ]
+    df = spark.createDataFrame(rows, YELLOW_SCHEMA)
+    out = {(r["taxi_type"], r["file_month"]): (r["refunds"], r["matched"], r["unmatched"])
+           for r in refund_pairs(df, spark.createDataFrame([], GREEN_SCHEMA)).collect()}
+    assert out == {("yellow", "2022-02"): (4, 2, 2), ("yellow", "2022-03"): (1, 0, 1)}

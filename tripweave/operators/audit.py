@@ -219,8 +219,11 @@ def refund_pairs(yellow_raw: DataFrame, green_raw: DataFrame) -> DataFrame:
     same_trip = Window.partitionBy("taxi_type", *identity, "amount")
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in identity])
     has_original = complete & (F.sum("originals").over(same_trip) > 0)
-    return (grouped.where(F.col("refunds") > 0)
-            .withColumn("matched", F.when(has_original, F.col("refunds")).otherwise(F.lit(0)))
+    # The window must see every month's originals before groups without
+    # refunds are dropped, or an original delivered in another month is missed.
+    return (grouped.withColumn("_has_original", has_original)
+            .where(F.col("refunds") > 0)
+            .withColumn("matched", F.when(F.col("_has_original"), F.col("refunds")).otherwise(F.lit(0)))
             .groupBy("taxi_type", "file_month")
             .agg(F.sum("refunds").alias("refunds"), F.sum("matched").cast("bigint").alias("matched"))
             .withColumn("unmatched", F.col("refunds") - F.col("matched")))
