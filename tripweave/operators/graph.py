@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.operators.enrich import MAX_BROADCAST_ROWS
+from tripweave.workspace import checkpoint_root
 
 CHECKPOINT_EVERY = 5
 
@@ -71,6 +72,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     started from ``1 / N`` and iterated until the summed absolute change is
     below ``tolerance``.  Returns ``zone_id`` and ``rank``; ranks sum to 1.
     """
+    checkpoint_root(edges.sparkSession)
     adjacency = _adjacency(edges).checkpoint(eager=True)
     n = adjacency.count()
     # The rank vector has one row per node; it is shipped to the tasks holding

@@ -18,11 +18,16 @@ _OWN_DIRS: dict[int, str] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh private folder only when unset."""
+    """The session's checkpoint folder, set to a fresh private folder only when unset.
+
+    Also makes sure ``DataFrame.checkpoint`` has a folder to write to.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
