@@ -67,3 +67,12 @@ def test_key_parsing_matches_a_plain_reading(spark):
     df = spark.createDataFrame([(t,) for t in texts], "k string")
     got = [r[0] for r in df.select(zone_key(F.col("k"))).collect()]
     assert got == [_python_key(t) for t in texts]
+
+
+def test_dedupe_before_the_joins_equals_dedupe_after(spark, tables):
+    from collections import Counter
+
+    yellow, green, zones = cleanup.read_sources(spark, tables)
+    early = cleanup.distinct_prepared_trips(yellow, green, zones, cleanup.default_window())
+    late = audit.dedupe_trips(cleanup.prepare_trips(yellow, green, zones, cleanup.default_window()))
+    assert Counter(tuple(r) for r in early.collect()) == Counter(tuple(r) for r in late.collect())

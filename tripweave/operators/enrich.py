@@ -76,9 +76,17 @@ def attach_zone(trips: DataFrame, dim: DataFrame, foreign_key: str, prefix: str,
 
 def attach_zones(trips: DataFrame, zones: DataFrame,
                  roles: Sequence[tuple[str, str]] = ROLES,
-                 max_broadcast_rows: int = MAX_BROADCAST_ROWS, salts: int = JOIN_SALTS) -> DataFrame:
-    """Attach ``<prefix>_borough``, ``<prefix>_zone`` and ``<prefix>_service_zone`` per role."""
+                 max_broadcast_rows: int = MAX_BROADCAST_ROWS, salts: int = JOIN_SALTS,
+                 distinct_lookup: bool = False) -> DataFrame:
+    """Attach ``<prefix>_borough``, ``<prefix>_zone`` and ``<prefix>_service_zone`` per role.
+
+    ``distinct_lookup`` collapses lookup rows that are equal once the key is
+    parsed (such as ``'045'`` and ``'45'`` with the same names), for callers
+    that want each distinct enriched row once.
+    """
     dim = zone_dimension(zones)
+    if distinct_lookup:
+        dim = dim.distinct()
     small = fits_broadcast(dim, max_broadcast_rows)
     out = trips
     for foreign_key, prefix in roles:

@@ -53,6 +53,22 @@ def prepare_trips(yellow_raw: DataFrame, green_raw: DataFrame, zones: DataFrame,
     return enriched.select(*PREPARED_COLUMNS, *extra)
 
 
+def distinct_prepared_trips(yellow_raw: DataFrame, green_raw: DataFrame, zones: DataFrame,
+                            window: DayWindow) -> DataFrame:
+    """Prepared trips with exact repeats collapsed to one row, deduplicated before the joins.
+
+    Joining distinct cleaned trips to a distinct parsed lookup yields distinct
+    enriched rows (each output row is fixed by its trip and its lookup rows),
+    so the shuffle that removes repeats carries the narrower cleaned rows and
+    the zone joins stay map-side.
+    """
+    combined = union_fleets(clean_fleet(yellow_raw, YELLOW, window),
+                            clean_fleet(green_raw, GREEN, window)).distinct()
+    enriched = attach_zones(combined, zones, distinct_lookup=True)
+    extra = [c for c in enriched.columns if c not in PREPARED_COLUMNS]
+    return enriched.select(*PREPARED_COLUMNS, *extra)
+
+
 def read_sources(spark: SparkSession, tables: TripTables) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (read_yellow_trips(spark, tables.yellow),
             read_green_trips(spark, tables.green),

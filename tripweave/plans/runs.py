@@ -342,7 +342,7 @@ def duplicate_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_prepared_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared trips with exact repeats collapsed to one row."""
-    return audit.dedupe_trips(_prepared(spark, data_dir))
+    return cleanup.distinct_prepared_trips(*_raw(spark, data_dir), cleanup.default_window())
 
 
 def charge_sum_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
