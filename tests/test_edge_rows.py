@@ -228,3 +228,22 @@ def test_refunds_match_originals_in_any_month(spark):
     out = {(r["taxi_type"], r["file_month"]): (r["refunds"], r["matched"], r["unmatched"])
            for r in refund_pairs(df, spark.createDataFrame([], GREEN_SCHEMA)).collect()}
     assert out == {("yellow", "2022-02"): (4, 2, 2), ("yellow", "2022-03"): (1, 0, 1)}
+
+
+def test_salting_spreads_a_hot_zone_over_several_tasks(spark):
+    # Made-up trips that all start and end in one zone, the worst case for a shuffle join.
+    rows = [yellow(PULocationID=1, DOLocationID=1, VendorID=i % 7, trip_distance=float(i)) for i in range(4000)]
+    trips = conform(spark.createDataFrame(rows, YELLOW_SCHEMA), YELLOW)
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        salted = attach_zones(trips, zones_df(spark), roles=(("PULocationID", "pickup"),),
+                              max_broadcast_rows=1, salts=8)
+        per_task = [r["n"] for r in salted.groupBy(F.spark_partition_id().alias("p"))
+                    .agg(F.count(F.lit(1)).alias("n")).collect()]
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    assert sum(per_task) == 4000
+    assert len(per_task) >= 4 and max(per_task) < 4000 / 2
