@@ -103,7 +103,7 @@ def test_stream_reports_match_batch_after_restart(spark, data_root, scratch, fee
     assert windows.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 15 MINUTES")).count() == 0
 
 
-def test_watermark_drops_only_late_records(spark, data_root, scratch, feeds):
+def test_watermarked_counts_never_exceed_the_truth(spark, data_root, scratch, feeds):
     y, g, zones, deliver_rest = feeds
     deliver_rest()
     prepared = jobs.prepared_stream(spark, y, g, zones, cleanup.default_window(), max_files_per_trigger=1)
@@ -115,4 +115,33 @@ def test_watermark_drops_only_late_records(spark, data_root, scratch, feeds):
             .agg(F.count(F.lit(1)).alias("all_trips")))
     joined = got.join(full, ["window_start", "PULocationID"], "left")
     assert joined.where(F.col("all_trips").isNull() | (F.col("num_trips") > F.col("all_trips"))).count() == 0
+    # Windows inside the last hour of data stay open: the watermark never passes them.
     assert got.agg(F.sum("num_trips")).first()[0] < batch.count()
+
+
+def test_records_older_than_the_watermark_are_dropped(spark, scratch):
+    import datetime as dt
+
+    folder = f"{scratch}/feed"
+    os.makedirs(folder)
+    schema = pa.schema([("PULocationID", pa.int64()), ("pickup_datetime", pa.timestamp("us"))])
+
+    def deliver(name, times):
+        # Made-up pickups in zone 7.
+        pq.write_table(pa.table({"PULocationID": [7] * len(times), "pickup_datetime": times}, schema=schema),
+                       f"{folder}/{name}.parquet")
+
+    deliver("a", [dt.datetime(2022, 5, 1, 10, 5), dt.datetime(2022, 5, 1, 12, 30)])
+    deliver("b", [dt.datetime(2022, 5, 1, 15, 10), dt.datetime(2022, 5, 1, 15, 20)])
+    deliver("c", [dt.datetime(2022, 5, 1, 18, 0)])
+    deliver("d", [dt.datetime(2022, 5, 1, 10, 40), dt.datetime(2022, 5, 1, 18, 30)])
+    stream = (spark.readStream.schema("PULocationID long, pickup_datetime timestamp_ntz")
+              .option("maxFilesPerTrigger", 1).parquet(folder))
+    query = jobs.append_to_table(jobs.hourly_counts_with_watermark(stream), f"{scratch}/out", f"{scratch}/ck")
+    jobs.run_to_end(query)
+    dropped = sum(op.get("numRowsDroppedByWatermark", 0)
+                  for p in query.recentProgress for op in p.get("stateOperators", []))
+    got = {r["window_start"].hour: r["num_trips"] for r in spark.read.parquet(f"{scratch}/out").collect()}
+    # The 10:40 pickup arrives after the watermark reached 14:20: it is dropped, not added to 10:00.
+    assert dropped == 1
+    assert got[10] == 1 and got[12] == 1 and got[15] == 2

@@ -69,6 +69,13 @@ def distinct_prepared_trips(yellow_raw: DataFrame, green_raw: DataFrame, zones:
     return enriched.select(*PREPARED_COLUMNS, *extra)
 
 
+def delivered_months_of(yellow_raw: DataFrame, green_raw: DataFrame) -> list[str]:
+    """Delivering months present in either feed, oldest first; reads only ``file_month``."""
+    months = (yellow_raw.select("file_month").union(green_raw.select("file_month"))
+              .distinct().where(F.col("file_month").isNotNull()))
+    return sorted(r["file_month"] for r in months.collect())
+
+
 def read_sources(spark: SparkSession, tables: TripTables) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (read_yellow_trips(spark, tables.yellow),
             read_green_trips(spark, tables.green),

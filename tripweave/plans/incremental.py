@@ -24,6 +24,7 @@ from tripweave.functions.time import month_label
 from tripweave.plans.cleanup import (
     DEFAULT_END,
     DEFAULT_START,
+    delivered_months_of,
     parse_day_window,
     prepare_trips,
     read_sources,
@@ -47,13 +48,8 @@ def prepared_schema() -> T.StructType:
 
 
 def delivered_months(yellow_raw: DataFrame, green_raw: DataFrame) -> list[str]:
-    """Delivering months present in either feed, in order.
-
-    Reads only the ``file_month`` column and returns one short label per month.
-    """
-    months = (yellow_raw.select("file_month").union(green_raw.select("file_month"))
-              .distinct().where(F.col("file_month").isNotNull()))
-    return sorted(r["file_month"] for r in months.collect())
+    """Delivering months present in either feed, in order (one short label per month)."""
+    return delivered_months_of(yellow_raw, green_raw)
 
 
 LEDGER_SCHEMA = "file_month string"

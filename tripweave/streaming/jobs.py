@@ -126,10 +126,14 @@ def tipping_report_from_state(state: DataFrame, more_than: int = 10) -> DataFram
 
 
 def hourly_counts_with_watermark(prepared: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Pickups per zone in hourly windows; records older than the watermark are dropped.
-
-    Windows are emitted once the watermark passes their end (append mode), and
-    state for closed windows is discarded, so state stays bounded.
+    """Pickups per zone in hourly windows; records that arrive too late are dropped.
+
+    The watermark trails the latest pickup seen by ``delay``.  A record whose
+    window the watermark of the previous micro-batch has already closed is
+    dropped (Spark reports it as ``numRowsDroppedByWatermark``).  Windows are
+    emitted once the watermark passes their end (append mode) and their state
+    is discarded, so state stays bounded; windows within ``delay`` of the last
+    pickup stay open until more data arrives.
     """
     event = prepared.withColumn("_event", wall_clock_as_utc(F.col("pickup_datetime")))
     return (event.withWatermark("_event", delay)
