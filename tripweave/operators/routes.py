@@ -53,7 +53,12 @@ def route_fare_outliers(prepared: DataFrame, min_trips: int = 30, limit: float =
 def route_duration_stats(prepared: DataFrame) -> DataFrame:
     """Trip count, mean and exact median duration in minutes per route, over positive durations.
 
-    The median of an even count is the mean of the two middle durations.
+    The median of an even count is the mean of the two middle durations.  It
+    is read off a per-route histogram (distinct duration and its count, built
+    with partial aggregation) whose running counts come from a window.  Spark's
+    exact ``median`` would also aggregate value counts, but it keeps a group's
+    distinct values in one in-memory buffer; the window sorts them with Spark's
+    external sorter, which spills to disk when a hot route has many of them.
     """
     micros = duration_micros(F.col("pickup_datetime"), F.col("dropoff_datetime"))
     histogram = (prepared.select(*ROUTE_KEYS, micros.alias("d"))
