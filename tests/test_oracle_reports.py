@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows, duck_columns, duck_rows, spark_rows
-from tripweave.operators import audit_sql, demand, routes, summaries
+from tripweave.operators import approx, audit_sql, demand, routes, summaries
 from tripweave.plans import cleanup, runs
 
 P = cleanup.over_prepared
@@ -36,6 +36,9 @@ CASES = {
     "route_fare_spread": (runs.route_fare_spread, P(routes.ROUTE_FARE_SPREAD_SQL)),
     "route_fare_outliers": (runs.route_fare_outliers, P(routes.ROUTE_FARE_OUTLIERS_SQL)),
     "route_duration_stats": (runs.route_duration_stats, P(routes.ROUTE_DURATION_STATS_SQL)),
+    "approx_distinct_routes_per_day": (runs.approx_distinct_routes_per_day,
+                                       P(approx.DISTINCT_ROUTES_PER_DAY_SQL)),
+    "approx_top_routes": (runs.approx_top_routes, P(approx.TOP_ROUTE_COUNTS_SQL)),
     "rejected_trips_quarantine": (runs.rejected_trips_quarantine, audit_sql.REJECTED_TRIPS_SQL),
     "rejection_summary": (runs.rejection_summary, audit_sql.REJECTION_SUMMARY_SQL),
     "vendor_quality_by_month": (runs.vendor_quality_by_month, audit_sql.VENDOR_QUALITY_BY_MONTH_SQL),

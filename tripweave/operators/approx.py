@@ -87,3 +87,19 @@ def stratified_trip_sample(prepared: DataFrame, fraction: float = 0.01, seed: in
     sample is the same.
     """
     return prepared.sampleBy("taxi_type", {tag: fraction for tag in FLEETS}, seed)
+
+
+# DuckDB statements over a relation named ``prepared``, for the exact methods above.
+
+DISTINCT_ROUTES_PER_DAY_SQL = """
+SELECT pickup_date, count(*) AS approx_routes
+FROM (SELECT DISTINCT CAST(pickup_datetime AS DATE) AS pickup_date, PULocationID, DOLocationID FROM prepared)
+GROUP BY pickup_date
+"""
+
+TOP_ROUTE_COUNTS_SQL = """
+SELECT PULocationID, DOLocationID, count(*) AS est_trips
+FROM prepared GROUP BY PULocationID, DOLocationID
+ORDER BY est_trips DESC, PULocationID, DOLocationID
+LIMIT 20
+"""
