@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows, duck_columns, duck_rows, spark_rows
-from tripweave.operators import approx, audit_sql, demand, routes, summaries
+from tripweave.operators import approx, audit_sql, demand, models, routes, summaries
 from tripweave.plans import cleanup, runs
 
 P = cleanup.over_prepared
@@ -39,6 +39,7 @@ CASES = {
     "approx_distinct_routes_per_day": (runs.approx_distinct_routes_per_day,
                                        P(approx.DISTINCT_ROUTES_PER_DAY_SQL)),
     "approx_top_routes": (runs.approx_top_routes, P(approx.TOP_ROUTE_COUNTS_SQL)),
+    "zone_demand_forecast": (runs.zone_demand_forecast, P(models.ZONE_DEMAND_FORECAST_SQL)),
     "rejected_trips_quarantine": (runs.rejected_trips_quarantine, audit_sql.REJECTED_TRIPS_SQL),
     "rejection_summary": (runs.rejection_summary, audit_sql.REJECTION_SUMMARY_SQL),
     "vendor_quality_by_month": (runs.vendor_quality_by_month, audit_sql.VENDOR_QUALITY_BY_MONTH_SQL),

@@ -270,3 +270,18 @@ SELECT taxi_type, count(*) AS n, regr_intercept(fare_amount, trip_distance) AS i
 FROM prepared WHERE trip_distance > 0 AND trip_distance <= 100
 GROUP BY taxi_type HAVING min(trip_distance) < max(trip_distance)
 """
+
+# DuckDB statement of the default next-day forecast over a relation named ``prepared``.
+ZONE_DEMAND_FORECAST_SQL = """
+WITH r AS (SELECT PULocationID, CAST(pickup_datetime AS DATE) AS d,
+                  CAST(hour(pickup_datetime) AS INTEGER) AS hour FROM prepared),
+t AS (SELECT max(d) + 1 AS target FROM r),
+h AS (SELECT r.* FROM r, t WHERE r.d >= t.target - 28 AND r.d < t.target),
+city AS (SELECT hour, count(*) / 4.0 AS city_rate FROM h, t WHERE (t.target - h.d) % 7 = 0 GROUP BY hour),
+z AS (SELECT PULocationID, count(*) AS n FROM h GROUP BY PULocationID),
+s AS (SELECT PULocationID, n / sum(n) OVER () AS share FROM z),
+g AS (SELECT s.PULocationID, s.share, CAST(hr.range AS INTEGER) AS hour FROM s CROSS JOIN range(24) hr)
+SELECT g.PULocationID, t.target AS forecast_date, g.hour,
+       g.share * coalesce(city.city_rate, 0) AS forecast_trips
+FROM g CROSS JOIN t LEFT JOIN city ON city.hour = g.hour
+"""
