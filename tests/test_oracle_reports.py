@@ -40,6 +40,7 @@ CASES = {
                                        P(approx.DISTINCT_ROUTES_PER_DAY_SQL)),
     "approx_top_routes": (runs.approx_top_routes, P(approx.TOP_ROUTE_COUNTS_SQL)),
     "zone_demand_forecast": (runs.zone_demand_forecast, P(models.ZONE_DEMAND_FORECAST_SQL)),
+    "demand_forecast_backtest": (runs.demand_forecast_backtest, P(models.DEMAND_FORECAST_BACKTEST_SQL)),
     "rejected_trips_quarantine": (runs.rejected_trips_quarantine, audit_sql.REJECTED_TRIPS_SQL),
     "rejection_summary": (runs.rejection_summary, audit_sql.REJECTION_SUMMARY_SQL),
     "vendor_quality_by_month": (runs.vendor_quality_by_month, audit_sql.VENDOR_QUALITY_BY_MONTH_SQL),

@@ -285,3 +285,26 @@ SELECT g.PULocationID, t.target AS forecast_date, g.hour,
        g.share * coalesce(city.city_rate, 0) AS forecast_trips
 FROM g CROSS JOIN t LEFT JOIN city ON city.hour = g.hour
 """
+
+# DuckDB statement of the seven-day backtest ending on 2022-12-31, over a relation named ``prepared``.
+DEMAND_FORECAST_BACKTEST_SQL = """
+WITH r AS (SELECT PULocationID, CAST(pickup_datetime AS DATE) AS d,
+                  CAST(hour(pickup_datetime) AS INTEGER) AS hour FROM prepared),
+tg AS (SELECT CAST(range AS DATE) AS target FROM range(DATE '2022-12-25', DATE '2023-01-01', INTERVAL 1 DAY)),
+h AS (SELECT tg.target, r.* FROM r JOIN tg ON r.d >= tg.target - 28 AND r.d < tg.target),
+city AS (SELECT target, hour, count(*) / 4.0 AS city_rate FROM h WHERE (target - d) % 7 = 0 GROUP BY target, hour),
+z AS (SELECT target, PULocationID, count(*) AS n FROM h GROUP BY target, PULocationID),
+s AS (SELECT target, PULocationID, n / sum(n) OVER (PARTITION BY target) AS share FROM z),
+g AS (SELECT s.*, CAST(hr.range AS INTEGER) AS hour FROM s CROSS JOIN range(24) hr),
+f AS (SELECT g.target, g.PULocationID, g.hour, g.share * coalesce(city.city_rate, 0) AS f
+      FROM g LEFT JOIN city ON city.target = g.target AND city.hour = g.hour),
+a AS (SELECT d AS target, PULocationID, hour, count(*) AS a FROM r
+      WHERE d IN (SELECT target FROM tg) GROUP BY d, PULocationID, hour),
+b AS (SELECT coalesce(f.target, a.target) AS forecast_date, coalesce(f.f, 0) AS f,
+             CAST(coalesce(a.a, 0) AS DOUBLE) AS a
+      FROM f FULL JOIN a ON f.target = a.target AND f.PULocationID = a.PULocationID AND f.hour = a.hour)
+SELECT forecast_date, CAST(sum(a) AS BIGINT) AS actual_trips, sum(f) AS forecast_trips,
+       sum((f - a) * (f - a)) AS squared_error, sum(abs(f - a)) AS absolute_error,
+       sum(a * a) AS zero_squared_error, sum(a) AS zero_absolute_error
+FROM b GROUP BY forecast_date
+"""
