@@ -146,7 +146,7 @@ def test_file_groups_with_drifting_types_read_as_declared(spark, data_root, scra
 
 
 def test_undeclarable_column_fails_before_reading(spark, data_root, scratch):
-    # A file whose fare is stored as text.
+    # A made-up, deliberately broken file: its fare is stored as text.
     os.makedirs(f"{scratch}/bad")
     table = pq.read_table(f"{data_root}/sf0.001/yellow_trips.parquet")
     table = table.set_column(table.schema.get_field_index("fare_amount"), "fare_amount",
@@ -160,7 +160,7 @@ def test_undeclarable_column_fails_before_reading(spark, data_root, scratch):
 
 def test_cleanup_rerun_after_a_stop_leaves_one_complete_output(spark, tables, scratch):
     out = f"{scratch}/prepared"
-    # What a stopped run leaves behind: a stray part file and no commit marker.
+    # Made up for the test: what a stopped run leaves behind, a stray part file and no commit marker.
     os.makedirs(out)
     cleanup.prepared_trips(spark, tables).limit(3).toPandas().to_parquet(f"{out}/part-stray.parquet")
     counts = cleanup.trip_cleanup_job(spark, tables, out)
@@ -179,7 +179,7 @@ def test_invariant_check_fails_on_a_broken_table(spark, tables):
     assert {r["check_name"]: r["violations"] for r in checks.collect()} == dict.fromkeys(
         [r["check_name"] for r in checks.collect()], 0)
     assert_invariants(checks)
-    # One row damaged on purpose: a negative fare and an unknown dropoff zone.
+    # One row damaged on purpose for the test: a negative fare and an unknown dropoff zone.
     broken = good.limit(1).withColumn("fare_amount", F.lit(-1.0)).withColumn("DOLocationID", F.lit(99999))
     bad = prepared_trips_invariants(good.unionByName(broken), zones, cleanup.default_window())
     counts = {r["check_name"]: r["violations"] for r in bad.collect()}
