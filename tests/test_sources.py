@@ -44,6 +44,7 @@ def test_other_files_in_a_trip_folder_are_ignored(spark, data_root, scratch):
     os.makedirs(folder)
     table = pq.read_table(f"{data_root}/sf0.001/yellow_trips.parquet")
     pq.write_table(table, f"{folder}/2022.parquet")
+    # A made-up note that sits beside the trip files.
     with open(f"{folder}/notes.txt", "w") as fh:
         fh.write("delivered by the fleet operator\n")
     assert read_yellow_trips(spark, folder).count() == table.num_rows
