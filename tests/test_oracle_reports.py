@@ -36,6 +36,8 @@ CASES = {
     "route_fare_spread": (runs.route_fare_spread, P(routes.ROUTE_FARE_SPREAD_SQL)),
     "route_fare_outliers": (runs.route_fare_outliers, P(routes.ROUTE_FARE_OUTLIERS_SQL)),
     "route_duration_stats": (runs.route_duration_stats, P(routes.ROUTE_DURATION_STATS_SQL)),
+    "zone_pair_share_of_revenue": (runs.zone_pair_share_of_revenue,
+                                   P(routes.ZONE_PAIR_SHARE_OF_REVENUE_SQL)),
     "approx_distinct_routes_per_day": (runs.approx_distinct_routes_per_day,
                                        P(approx.DISTINCT_ROUTES_PER_DAY_SQL)),
     "approx_top_routes": (runs.approx_top_routes, P(approx.TOP_ROUTE_COUNTS_SQL)),

@@ -53,7 +53,7 @@ LAZY_QUERIES = [
     "tip_rate_by_hour_and_weekday", "trip_duration_anomalies", "implausible_speed_trips",
     "hourly_pickup_demand", "busiest_hour_per_zone", "zone_daily_demand_rolling_avg",
     "month_over_month_zone_growth", "daily_revenue_running_total", "zone_net_flow_by_hour",
-    "top_dropoffs_per_pickup_zone", "route_fare_spread", "route_fare_outliers", "route_duration_stats",
+    "top_dropoffs_per_pickup_zone", "route_fare_spread", "zone_pair_share_of_revenue", "route_fare_outliers", "route_duration_stats",
     "approx_fare_quantiles_by_zone", "approx_distinct_routes_per_day", "approx_trip_duration_quantiles",
     "approx_top_routes", "stratified_trip_sample", "rejection_summary", "vendor_quality_by_month",
     "unmatched_location_ids", "zone_lookup_audit", "late_arriving_trips", "duplicate_trip_summary",

@@ -82,6 +82,29 @@ def route_duration_stats(prepared: DataFrame) -> DataFrame:
                     ((F.col("_lo") + F.col("_hi")) / 2 / minute).alias("median_minutes")))
 
 
+def zone_pair_share_of_revenue(prepared: DataFrame, top: int = 10) -> DataFrame:
+    """Each fleet's ``top`` zone-id routes by billed revenue, their share and the running share.
+
+    Shows how concentrated a fleet's revenue is.  Route revenue is one
+    partially aggregated sum; the ranking window runs over one fleet's routes,
+    at most the square of the lookup's size.  Ties in revenue are ordered by
+    the route ids.
+    """
+    per_route = (prepared.groupBy("taxi_type", *ROUTE_KEYS)
+                 .agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("num_trips")))
+    fleet = Window.partitionBy("taxi_type")
+    order = fleet.orderBy(F.desc("revenue"), *ROUTE_KEYS)
+    ranked = (per_route
+              .withColumn("route_rank", F.row_number().over(order))
+              .withColumn("revenue_share", F.col("revenue") / F.sum("revenue").over(fleet))
+              .withColumn("cumulative_share",
+                          F.sum("revenue").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+                          / F.sum("revenue").over(fleet)))
+    return (ranked.where(F.col("route_rank") <= top)
+            .select("taxi_type", "route_rank", *ROUTE_KEYS, "num_trips", "revenue", "revenue_share",
+                    "cumulative_share"))
+
+
 # DuckDB statements over a relation named ``prepared``.
 
 ROUTE_FARE_SPREAD_SQL = """
@@ -108,3 +131,17 @@ SELECT PULocationID, DOLocationID, count(*) AS num_trips, avg(us) / 60000000.0 A
        median(us) / 60000000.0 AS median_minutes
 FROM d GROUP BY ALL
 """
+
+ZONE_PAIR_SHARE_OF_REVENUE_SQL = """
+WITH r AS (SELECT taxi_type, PULocationID, DOLocationID, sum(total_amount) AS revenue, count(*) AS num_trips
+           FROM prepared GROUP BY taxi_type, PULocationID, DOLocationID),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY taxi_type ORDER BY revenue DESC, PULocationID, DOLocationID)
+                     AS INTEGER) AS route_rank,
+             revenue / sum(revenue) OVER (PARTITION BY taxi_type) AS revenue_share,
+             sum(revenue) OVER (PARTITION BY taxi_type ORDER BY revenue DESC, PULocationID, DOLocationID
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+               / sum(revenue) OVER (PARTITION BY taxi_type) AS cumulative_share
+      FROM r)
+SELECT taxi_type, route_rank, PULocationID, DOLocationID, num_trips, revenue, revenue_share, cumulative_share
+FROM k WHERE route_rank <= 10
+"""

@@ -257,6 +257,11 @@ def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.route_fare_outliers(_prepared(spark, data_dir))
 
 
+def zone_pair_share_of_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fleet's ten highest-revenue zone-id routes and their share of its revenue."""
+    return routes.zone_pair_share_of_revenue(_prepared(spark, data_dir))
+
+
 def route_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and exact median trip duration per zone-id route."""
     return routes.route_duration_stats(_prepared(spark, data_dir))
