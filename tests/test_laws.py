@@ -76,3 +76,14 @@ def test_dedupe_before_the_joins_equals_dedupe_after(spark, tables):
     early = cleanup.distinct_prepared_trips(yellow, green, zones, cleanup.default_window())
     late = audit.dedupe_trips(cleanup.prepare_trips(yellow, green, zones, cleanup.default_window()))
     assert Counter(tuple(r) for r in early.collect()) == Counter(tuple(r) for r in late.collect())
+
+
+def test_grouping_sets_match_the_separate_reports(spark, tables):
+    from tests.compare import assert_same_rows, spark_rows
+
+    prepared = cleanup.prepared_trips(spark, tables)
+    groups = reports.report_groups(prepared)
+    assert_same_rows(spark_rows(reports.route_popularity_from_groups(groups)),
+                     spark_rows(reports.route_popularity(prepared)))
+    assert_same_rows(spark_rows(reports.dropoff_stats_from_groups(groups)),
+                     spark_rows(reports.dropoff_zone_stats(prepared)))

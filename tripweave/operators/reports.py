@@ -34,6 +34,42 @@ def dropoff_zone_stats(prepared: DataFrame) -> DataFrame:
                  F.avg("total_amount").alias("avg_fare")))
 
 
+# grouping_id() of each grouping set over (dropoff_service_zone, dropoff_borough, dropoff_zone, pickup_zone):
+# a set bit marks a column the set leaves out.
+DROPOFF_SET_ID = 0b0001
+ROUTE_SET_ID = 0b1100
+
+
+def report_groups(prepared: DataFrame) -> DataFrame:
+    """Dropoff-zone and zone-name-route statistics from one scan, as two grouping sets.
+
+    ``set_id`` tells the rows apart: ``DROPOFF_SET_ID`` rows feed the tipping
+    and fare reports, ``ROUTE_SET_ID`` rows the route report.  Each trip is
+    expanded once per set before the partial aggregation, so the prepared
+    table is read once for all three reports.
+    """
+    cols = [*DROPOFF_KEYS, "pickup_zone"]
+    return (prepared.groupingSets([DROPOFF_KEYS, ROUTE_NAME_KEYS], *cols)
+            .agg(F.avg("tip_amount").alias("avg_tip"),
+                 F.count_if(tipped()).alias("total_tippers"),
+                 F.count(F.lit(1)).alias("num_rows"),
+                 F.avg("total_amount").alias("avg_fare"),
+                 F.avg("trip_distance").alias("avg_distance"),
+                 F.grouping_id().alias("set_id")))
+
+
+def dropoff_stats_from_groups(groups: DataFrame) -> DataFrame:
+    return (groups.where(F.col("set_id") == DROPOFF_SET_ID)
+            .select(*DROPOFF_KEYS, "avg_tip", "total_tippers", "num_rows", "avg_fare"))
+
+
+def route_popularity_from_groups(groups: DataFrame) -> DataFrame:
+    return (groups.where(F.col("set_id") == ROUTE_SET_ID)
+            .select(*ROUTE_NAME_KEYS, "avg_fare", "avg_tip", "avg_distance",
+                    F.col("num_rows").alias("num_trips"))
+            .orderBy(F.desc("num_trips"), *_keys_asc(ROUTE_NAME_KEYS)))
+
+
 def zone_tipping_from_stats(stats: DataFrame, more_than: int = 10) -> DataFrame:
     return (stats.where(F.col("num_rows") > more_than)
             .select(*DROPOFF_KEYS, "avg_tip", "total_tippers", "num_rows",

@@ -1,9 +1,10 @@
 """The analysis job: read the prepared table and write the three grouped reports.
 
-The tipping and fare reports share their group keys, so one aggregate feeds
-both: it is tiny (one row per dropoff zone), so it is kept in memory between
-the two writes instead of scanning the prepared table twice.  Each report
-replaces its earlier output.
+The tipping and fare reports share their group keys and the route report
+groups by zone names; both groupings come from one scan of the prepared table
+as grouping sets.  The result is small (one row per dropoff zone plus one per
+route), so it is kept between the three writes.  Each report replaces its
+earlier output.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from tripweave.operators.reports import (
     ROUTE_POPULARITY_SQL,
     ZONE_TIPPING_SQL,
     destination_fares_from_stats,
-    dropoff_zone_stats,
-    route_popularity,
+    dropoff_stats_from_groups,
+    report_groups,
+    route_popularity_from_groups,
     zone_tipping_from_stats,
 )
 from tripweave.plans.cleanup import over_prepared
@@ -53,20 +55,22 @@ def trip_analysis_job(spark: SparkSession, prepared_path: str, out: ReportPaths)
     """Write the three reports from the prepared table; returns its row count.
 
     The input count reads only Parquet metadata and is also written to
-    ``out.input_rows`` when that path is set.  The shared dropoff aggregate
-    is persisted for the two writes that use it and released afterwards.
+    ``out.input_rows`` when that path is set.  The dropoff-zone and route
+    statistics come from one scan as two grouping sets; that small result is
+    persisted for the three writes and released afterwards.
     """
     prepared = spark.read.parquet(prepared_path)
     input_rows = prepared.count()
     log.info("analysis input rows: %d", input_rows)
 
-    stats = dropoff_zone_stats(prepared).persist(StorageLevel.MEMORY_AND_DISK)
+    groups = report_groups(prepared).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        stats = dropoff_stats_from_groups(groups)
         zone_tipping_from_stats(stats).write.mode("overwrite").parquet(out.tips)
         destination_fares_from_stats(stats).write.mode("overwrite").parquet(out.fares)
+        route_popularity_from_groups(groups).write.mode("overwrite").parquet(out.routes)
     finally:
-        stats.unpersist()
-    route_popularity(prepared).write.mode("overwrite").parquet(out.routes)
+        groups.unpersist()
     if out.input_rows:
         (spark.createDataFrame([(prepared_path, input_rows)], "source string, num_rows bigint")
          .coalesce(1).write.mode("overwrite").parquet(out.input_rows))
