@@ -1,11 +1,13 @@
-"""Command line for the two batch jobs, for use with ``spark-submit``.
+"""Command line for the two batch jobs.
 
-    spark-submit -m tripweave cleanup --yellow Y --green G --zones Z \
-        --start 2022-01-01 --end 2022-12-31 --output OUT
-    spark-submit -m tripweave analysis --prepared OUT --reports REPORTS
+    spark-submit --py-files tripweave.zip tripweave/__main__.py cleanup \
+        --yellow Y --green G --zones Z --start 2022-01-01 --end 2022-12-31 --output OUT
+    spark-submit --py-files tripweave.zip tripweave/__main__.py analysis \
+        --prepared OUT --reports REPORTS
 
-The session comes from ``spark-submit`` (master, memory, checkpoint folder);
-the jobs never change its settings.
+Locally, ``python -m tripweave cleanup ...`` does the same.  The session
+comes from ``spark-submit`` (master, memory, checkpoint folder); the jobs
+never change its settings.
 """
 
 from __future__ import annotations
