@@ -247,3 +247,20 @@ def test_salting_spreads_a_hot_zone_over_several_tasks(spark):
             spark.conf.set(key, value)
     assert sum(per_task) == 4000
     assert len(per_task) >= 4 and max(per_task) < 4000 / 2
+
+
+def test_zone_aware_times_use_utc_bounds_whatever_the_session_zone(spark):
+    from tripweave.functions.predicates import times_in_window
+
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Made-up instants around the start of the window, written in UTC.
+        df = spark.createDataFrame([("2022-01-01T00:00:00Z",), ("2021-12-31T23:59:59Z",),
+                                    ("2022-12-31T23:59:59Z",), ("2023-01-01T00:00:00Z",)], "t string")
+        df = df.select(F.col("t"), F.to_timestamp("t").alias("pickup_datetime"),
+                       F.to_timestamp("t").alias("dropoff_datetime"))
+        kept = [r["t"] for r in df.where(times_in_window(df, WINDOW)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
+    assert sorted(kept) == ["2022-01-01T00:00:00Z", "2022-12-31T23:59:59Z"]
