@@ -62,3 +62,35 @@ def test_command_line_runs_both_jobs(spark, data_root, scratch, capsys):
     assert main(["analysis", "--prepared", f"{scratch}/prepared", "--reports", f"{scratch}/reports"]) == 0
     assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {"input_rows": counts["prepared"]}
     assert sorted(os.listdir(f"{scratch}/reports")) == ["fares", "input_rows", "routes", "tips"]
+
+
+def test_run_folders_are_new_and_under_the_checkpoint_folder(spark):
+    from tripweave.workspace import checkpoint_root, new_run_dir
+
+    root = checkpoint_root(spark)
+    first, second = new_run_dir(spark, "job"), new_run_dir(spark, "job")
+    assert first != second and first.startswith(root) and second.startswith(root)
+
+
+def test_a_group_missing_a_declared_column_fails_before_reading(spark, data_root, scratch):
+    import pytest
+
+    from tripweave.schemas import YELLOW_SCHEMA
+    from tripweave.sources.trips import SchemaDriftError, read_trip_groups
+
+    table = pq.read_table(f"{data_root}/sf0.001/yellow_trips.parquet").drop(["airport_fee"])
+    os.makedirs(f"{scratch}/group")
+    pq.write_table(table, f"{scratch}/group/part.parquet")
+    with pytest.raises(SchemaDriftError, match="airport_fee missing"):
+        read_trip_groups(spark, [f"{scratch}/group"], YELLOW_SCHEMA)
+
+
+def test_a_green_feed_without_its_fee_column_is_rejected(spark, data_root):
+    import pytest
+
+    from tripweave.operators.conform import GREEN, conform
+    from tripweave.sources.trips import read_green_trips
+
+    raw = read_green_trips(spark, f"{data_root}/sf0.001/green_trips.parquet").drop("ehail_fee")
+    with pytest.raises(ValueError, match="ehail_fee"):
+        conform(raw, GREEN)
