@@ -264,3 +264,15 @@ def test_zone_aware_times_use_utc_bounds_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", saved)
     assert sorted(kept) == ["2022-01-01T00:00:00Z", "2022-12-31T23:59:59Z"]
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from tripweave.operators.enrich import fits_broadcast
+
+    # Made-up lookup rows: three short ones and one with a very long name.
+    small = zones_df(spark)
+    assert fits_broadcast(small)
+    assert not fits_broadcast(small, max_rows=1)
+    long_name = zones_df(spark, [("1", "A", "x" * 5000, "Core")])
+    assert fits_broadcast(long_name)
+    assert not fits_broadcast(long_name, max_bytes=1000)

@@ -6,8 +6,8 @@ joined to the trips under each role (pickup, dropoff) with role-prefixed
 columns.  A key listed twice yields one row per match, as an inner equi-join
 does.
 
-The lookup is broadcast only after its row count is checked against a bound,
-with a bounded ``limit(...).count()`` that reads at most ``bound + 1`` rows.
+The lookup is broadcast only after its row count and size are checked
+against bounds, with one aggregation over at most ``bound + 1`` rows.
 A lookup above the bound is joined with a salted shuffle join instead: each
 trip gets a salt from a hash of its own values (so a retried task salts the
 same way), the lookup is replicated once per salt, and the join key includes
@@ -19,8 +19,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripweave.functions.keys import zone_key
 from tripweave.schemas import ZONE_ATTRIBUTES
@@ -29,6 +30,9 @@ from tripweave.schemas import ZONE_ATTRIBUTES
 # several hundred bytes a row this stays far below executor memory.
 MAX_BROADCAST_ROWS = 200_000
 
+# Largest lookup, in bytes of its values, that is shipped whole to every executor.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
 ROLES = (("PULocationID", "pickup"), ("DOLocationID", "dropoff"))
 
 # Ways a hot key is split when the lookup is too large to broadcast.
@@ -43,9 +47,24 @@ def zone_dimension(zones: DataFrame) -> DataFrame:
             .where(F.col("zone_key").isNotNull()))
 
 
-def fits_broadcast(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``frame`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return frame.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                   max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``frame`` has at most ``max_rows`` rows and about ``max_bytes`` of data.
+
+    One bounded aggregation over at most ``max_rows + 1`` rows counts them and
+    adds up their size (the bytes of text columns, 8 for any other column), so
+    a lookup with few but very long values is not shipped to every executor.
+    """
+    def size(field: T.StructField) -> Column:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            return F.coalesce(F.octet_length(F.col(field.name)), F.lit(0))
+        return F.lit(8)
+
+    fields = frame.schema.fields
+    row_bytes = sum((size(f) for f in fields[1:]), size(fields[0])) if fields else F.lit(0)
+    head = frame.limit(max_rows + 1)
+    stats = head.agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first()
+    return stats["n"] <= max_rows and (stats["b"] or 0) <= max_bytes
 
 
 def sized_broadcast(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
