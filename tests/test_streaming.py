@@ -167,3 +167,20 @@ def test_compacted_update_log_reads_the_same(spark, data_root, scratch, feeds):
     want = {tuple(r[:3]): r["num_rows"] for r in reports.dropoff_zone_stats(batch).collect()}
     got = {tuple(r[:3]): r["num_rows"] for r in compacted.collect()}
     assert got == want
+
+
+def test_stream_dedupe_remembers_records_across_a_restart(spark, data_root, scratch):
+    folder = f"{scratch}/yellow"
+    source = f"{data_root}/sf0.001/yellow_trips.parquet"
+    _split_by_month(source, folder, MONTHS[:6])
+
+    def run():
+        raw = yellow_stream(spark, folder, max_files_per_trigger=2)
+        jobs.run_to_end(jobs.append_to_table(jobs.dedupe_stream(raw), f"{scratch}/out", f"{scratch}/ckpt"))
+
+    run()
+    # After the restart January arrives a second time, next to the remaining months.
+    _split_by_month(source, folder, MONTHS[6:], extra_copy="2022-01")
+    run()
+    got = spark.read.parquet(f"{scratch}/out")
+    assert _multiset(got) == _multiset(spark.read.parquet(source).distinct())
