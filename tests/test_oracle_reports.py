@@ -21,6 +21,8 @@ CASES = {
     "tip_rate_by_hour_and_weekday": (runs.tip_rate_by_hour_and_weekday,
                                      P(summaries.TIP_RATE_BY_HOUR_AND_WEEKDAY_SQL)),
     "trip_duration_anomalies": (runs.trip_duration_anomalies, P(summaries.TRIP_DURATION_ANOMALIES_SQL)),
+    "speed_by_borough_and_hour": (runs.speed_by_borough_and_hour,
+                                  P(summaries.SPEED_BY_BOROUGH_AND_HOUR_SQL)),
     "implausible_speed_trips": (runs.implausible_speed_trips, P(summaries.IMPLAUSIBLE_SPEED_TRIPS_SQL)),
     "hourly_pickup_demand": (runs.hourly_pickup_demand, P(demand.HOURLY_PICKUP_DEMAND_SQL)),
     "busiest_hour_per_zone": (runs.busiest_hour_per_zone, P(demand.BUSIEST_HOUR_PER_ZONE_SQL)),

@@ -50,7 +50,7 @@ LAZY_QUERIES = [
     "attach_pickup_zone", "stage_row_counts", "zone_tipping", "destination_fares", "route_popularity",
     "top_routes", "borough_flow_matrix", "monthly_fleet_summary", "fare_per_mile_by_borough",
     "airport_trip_summary", "fleet_share_by_pickup_zone", "passenger_count_distribution",
-    "tip_rate_by_hour_and_weekday", "trip_duration_anomalies", "implausible_speed_trips",
+    "tip_rate_by_hour_and_weekday", "trip_duration_anomalies", "speed_by_borough_and_hour", "implausible_speed_trips",
     "hourly_pickup_demand", "busiest_hour_per_zone", "zone_daily_demand_rolling_avg",
     "month_over_month_zone_growth", "daily_revenue_running_total", "zone_net_flow_by_hour",
     "top_dropoffs_per_pickup_zone", "route_fare_spread", "zone_pair_share_of_revenue", "route_fare_outliers", "route_duration_stats",

@@ -132,6 +132,29 @@ def implausible_speed_trips(prepared: DataFrame, max_mph: float = 80.0) -> DataF
             .where(F.col("speed_mph") > F.lit(float(max_mph))))
 
 
+def speed_by_borough_and_hour(prepared: DataFrame, max_distance: float = 100.0,
+                              max_mph: float = 80.0) -> DataFrame:
+    """Mean speed in miles per hour per pickup borough and pickup hour, a view of congestion.
+
+    Uses trips with a positive duration, a distance above 0 and at most
+    ``max_distance``, and a speed of at most ``max_mph``.  ``avg_mph`` is total
+    miles over total hours, so long trips weigh in by their length.
+    """
+    micros = duration_micros(F.col("pickup_datetime"), F.col("dropoff_datetime"))
+    hours = micros / F.lit(float(MICROS_PER_HOUR))
+    plausible = ((micros > 0) & (F.col("trip_distance") > 0)
+                 & (F.col("trip_distance") <= F.lit(float(max_distance))))
+    return (prepared.where(plausible)
+            .select("pickup_borough", F.hour("pickup_datetime").alias("hour"), "trip_distance",
+                    hours.alias("_hours"))
+            .where(F.col("trip_distance") / F.col("_hours") <= F.lit(float(max_mph)))
+            .groupBy("pickup_borough", "hour")
+            .agg(F.count(F.lit(1)).alias("num_trips"), F.sum("trip_distance").alias("_miles"),
+                 F.sum("_hours").alias("_total_hours"))
+            .select("pickup_borough", "hour", "num_trips",
+                    (F.col("_miles") / F.col("_total_hours")).alias("avg_mph")))
+
+
 # DuckDB statements over a relation named ``prepared``.
 
 BOROUGH_FLOW_MATRIX_SQL = """
@@ -204,3 +227,12 @@ SELECT * FROM (
   FROM prepared WHERE dropoff_datetime > pickup_datetime AND trip_distance IS NOT NULL)
 WHERE speed_mph > 80
 """
+
+SPEED_BY_BOROUGH_AND_HOUR_SQL = """
+WITH t AS (SELECT pickup_borough, CAST(hour(pickup_datetime) AS INTEGER) AS hour, trip_distance,
+                  date_diff('microsecond', pickup_datetime, dropoff_datetime) / 3600000000.0 AS h
+           FROM prepared
+           WHERE dropoff_datetime > pickup_datetime AND trip_distance > 0 AND trip_distance <= 100)
+SELECT pickup_borough, hour, count(*) AS num_trips, sum(trip_distance) / sum(h) AS avg_mph
+FROM t WHERE trip_distance / h <= 80 GROUP BY pickup_borough, hour
+"""

@@ -198,6 +198,11 @@ def tip_rate_by_hour_and_weekday(spark: SparkSession, data_dir: str) -> DataFram
     return summaries.tip_rate_by_hour_and_weekday(_prepared(spark, data_dir))
 
 
+def speed_by_borough_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean trip speed per pickup borough and hour of day, over plausible trips."""
+    return summaries.speed_by_borough_and_hour(_prepared(spark, data_dir))
+
+
 def trip_duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per fleet with a negative, zero or over-a-day duration."""
     return summaries.trip_duration_anomalies(_prepared(spark, data_dir))
