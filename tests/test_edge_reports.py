@@ -169,3 +169,18 @@ def test_passenger_shares_sum_to_one_per_fleet(spark):
            for r in summaries.passenger_count_distribution(df).collect()}
     assert out == {("yellow", None): (1, pytest.approx(1 / 3)), ("yellow", 0.0): (2, pytest.approx(2 / 3)),
                    ("green", 5.0): (1, 1.0)}
+
+
+def test_speed_weighs_trips_by_length_and_skips_implausible_ones(spark):
+    start = D(2022, 5, 1, 8)
+    df = trips(spark, [
+        {"pickup_datetime": start, "dropoff_datetime": start + dt.timedelta(hours=1), "trip_distance": 10.0},
+        {"pickup_datetime": start, "dropoff_datetime": start + dt.timedelta(minutes=30), "trip_distance": 20.0},
+        {"pickup_datetime": start, "dropoff_datetime": start, "trip_distance": 5.0},
+        {"pickup_datetime": start, "dropoff_datetime": start + dt.timedelta(hours=1), "trip_distance": 0.0},
+        {"pickup_datetime": start, "dropoff_datetime": start + dt.timedelta(hours=2), "trip_distance": 150.0},
+        {"pickup_datetime": start, "dropoff_datetime": start + dt.timedelta(minutes=6), "trip_distance": 10.0},
+    ])
+    row = summaries.speed_by_borough_and_hour(df).first()
+    assert (row["hour"], row["num_trips"]) == (8, 2)
+    assert row["avg_mph"] == pytest.approx(30.0 / 1.5)
