@@ -184,3 +184,14 @@ def test_speed_weighs_trips_by_length_and_skips_implausible_ones(spark):
     row = summaries.speed_by_borough_and_hour(df).first()
     assert (row["hour"], row["num_trips"]) == (8, 2)
     assert row["avg_mph"] == pytest.approx(30.0 / 1.5)
+
+
+def test_revenue_concentration_orders_ties_by_route_and_reaches_one(spark):
+    from tripweave.operators.routes import zone_pair_share_of_revenue
+
+    df = trips(spark, [{"PULocationID": 3, "DOLocationID": 4, "total_amount": 50.0},
+                       {"PULocationID": 1, "DOLocationID": 2, "total_amount": 25.0},
+                       {"PULocationID": 1, "DOLocationID": 5, "total_amount": 25.0}])
+    out = [(r["route_rank"], r["PULocationID"], r["DOLocationID"], r["revenue_share"], r["cumulative_share"])
+           for r in zone_pair_share_of_revenue(df).orderBy("route_rank").collect()]
+    assert out == [(1, 3, 4, 0.5, 0.5), (2, 1, 2, 0.25, 0.75), (3, 1, 5, 0.25, 1.0)]
