@@ -195,3 +195,12 @@ def test_revenue_concentration_orders_ties_by_route_and_reaches_one(spark):
     out = [(r["route_rank"], r["PULocationID"], r["DOLocationID"], r["revenue_share"], r["cumulative_share"])
            for r in zone_pair_share_of_revenue(df).orderBy("route_rank").collect()]
     assert out == [(1, 3, 4, 0.5, 0.5), (2, 1, 2, 0.25, 0.75), (3, 1, 5, 0.25, 1.0)]
+
+
+def test_tipping_by_payment_counts_missing_tips_as_untipped(spark):
+    y = _raw_yellow(spark, [{"payment_type": 1, "tip_amount": 2.0}, {"payment_type": 1, "tip_amount": None},
+                            {"payment_type": 1, "tip_amount": 0.0}, {"payment_type": 2, "tip_amount": 0.0},
+                            {"payment_type": None, "tip_amount": 1.0}])
+    out = {r["payment_type"]: (r["num_rows"], r["proportion_tipped"], r["avg_tip"])
+           for r in audit.tipping_by_payment_type(y, spark.createDataFrame([], GREEN_SCHEMA)).collect()}
+    assert out == {1: (3, pytest.approx(1 / 3), 1.0), 2: (1, 0.0, 0.0), None: (1, 1.0, 1.0)}
