@@ -204,3 +204,11 @@ def test_tipping_by_payment_counts_missing_tips_as_untipped(spark):
     out = {r["payment_type"]: (r["num_rows"], r["proportion_tipped"], r["avg_tip"])
            for r in audit.tipping_by_payment_type(y, spark.createDataFrame([], GREEN_SCHEMA)).collect()}
     assert out == {1: (3, pytest.approx(1 / 3), 1.0), 2: (1, 0.0, 0.0), None: (1, 1.0, 1.0)}
+
+
+def test_a_malformed_delivery_month_counts_rows_but_measures_nothing(spark):
+    # A made-up delivery label that is not a YYYY-MM month.
+    y = _raw_yellow(spark, [{"file_month": "2022-13"}, {"file_month": "2022-13", "tpep_pickup_datetime": None}])
+    row = audit.late_arriving_trips(y, spark.createDataFrame([], GREEN_SCHEMA)).first()
+    assert (row["num_rows"], row["before_month"], row["after_month"], row["null_pickup"]) == (2, 0, 0, 1)
+    assert row["max_days_early"] is None
