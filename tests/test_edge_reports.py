@@ -212,3 +212,16 @@ def test_a_malformed_delivery_month_counts_rows_but_measures_nothing(spark):
     row = audit.late_arriving_trips(y, spark.createDataFrame([], GREEN_SCHEMA)).first()
     assert (row["num_rows"], row["before_month"], row["after_month"], row["null_pickup"]) == (2, 0, 0, 1)
     assert row["max_days_early"] is None
+
+
+def test_green_charge_sum_includes_the_booking_fee(spark):
+    # Made-up outer-area trips: charges add up to 12.3 plus the booking fee.
+    base = dict(VendorID=2, lpep_pickup_datetime=D(2022, 3, 10), lpep_dropoff_datetime=D(2022, 3, 10, 0, 15),
+                store_and_fwd_flag="N", RatecodeID=1.0, PULocationID=1, DOLocationID=2, passenger_count=1.0,
+                trip_distance=1.0, fare_amount=10.0, extra=0.5, mta_tax=0.5, tip_amount=1.0, tolls_amount=0.0,
+                ehail_fee=1.0, improvement_surcharge=0.3, total_amount=13.3, payment_type=1, trip_type=1.0,
+                congestion_surcharge=0.0, file_month="2022-03")
+    rows = [base, {**base, "total_amount": 12.3}, {**base, "ehail_fee": None, "total_amount": 12.3}]
+    g = spark.createDataFrame([tuple(r[n] for n in GREEN_SCHEMA.names) for r in rows], GREEN_SCHEMA)
+    row = audit.charge_sum_mismatches(spark.createDataFrame([], YELLOW_SCHEMA), g).first()
+    assert (row["taxi_type"], row["num_rows"], row["num_mismatched"]) == ("green", 3, 1)
