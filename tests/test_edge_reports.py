@@ -225,3 +225,12 @@ def test_green_charge_sum_includes_the_booking_fee(spark):
     g = spark.createDataFrame([tuple(r[n] for n in GREEN_SCHEMA.names) for r in rows], GREEN_SCHEMA)
     row = audit.charge_sum_mismatches(spark.createDataFrame([], YELLOW_SCHEMA), g).first()
     assert (row["taxi_type"], row["num_rows"], row["num_mismatched"]) == ("green", 3, 1)
+
+
+def test_borough_flows_keep_null_boroughs_as_their_own_group(spark):
+    df = trips(spark, [{"pickup_borough": None, "total_amount": 5.0}, {"pickup_borough": None, "total_amount": 7.0,
+                                                                      "trip_distance": None},
+                       {"pickup_borough": "A", "dropoff_borough": None, "trip_distance": None}])
+    out = {(r["pickup_borough"], r["dropoff_borough"]): (r["num_trips"], r["total_revenue"], r["avg_distance"])
+           for r in summaries.borough_flow_matrix(df).collect()}
+    assert out == {(None, "B"): (2, 12.0, 2.0), ("A", None): (1, 12.0, None)}
