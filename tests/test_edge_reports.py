@@ -234,3 +234,11 @@ def test_borough_flows_keep_null_boroughs_as_their_own_group(spark):
     out = {(r["pickup_borough"], r["dropoff_borough"]): (r["num_trips"], r["total_revenue"], r["avg_distance"])
            for r in summaries.borough_flow_matrix(df).collect()}
     assert out == {(None, "B"): (2, 12.0, 2.0), ("A", None): (1, 12.0, None)}
+
+
+def test_fare_per_mile_keeps_distances_above_zero_up_to_the_limit(spark):
+    df = trips(spark, [{"trip_distance": 0.0, "fare_amount": 9.0}, {"trip_distance": 50.0, "fare_amount": 100.0},
+                       {"trip_distance": 100.0, "fare_amount": 200.0}, {"trip_distance": 101.0, "fare_amount": 9.0},
+                       {"trip_distance": None, "fare_amount": 9.0}])
+    row = summaries.fare_per_mile_by_borough(df).first()
+    assert (row["num_trips"], row["total_miles"], row["fare_per_mile"]) == (2, 150.0, 2.0)
