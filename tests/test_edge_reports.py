@@ -242,3 +242,12 @@ def test_fare_per_mile_keeps_distances_above_zero_up_to_the_limit(spark):
                        {"trip_distance": None, "fare_amount": 9.0}])
     row = summaries.fare_per_mile_by_borough(df).first()
     assert (row["num_trips"], row["total_miles"], row["fare_per_mile"]) == (2, 150.0, 2.0)
+
+
+def test_weekdays_run_from_monday_one_to_sunday_seven(spark):
+    # 2022-05-01 was a Sunday and 2022-05-02 a Monday.
+    df = trips(spark, [{"pickup_datetime": D(2022, 5, 1, 9), "tip_amount": 2.0, "fare_amount": 10.0},
+                       {"pickup_datetime": D(2022, 5, 2, 9), "tip_amount": 0.0, "fare_amount": 0.0}])
+    out = {r["weekday"]: (r["hour"], r["proportion_tipped"], r["avg_tip_pct"])
+           for r in summaries.tip_rate_by_hour_and_weekday(df).collect()}
+    assert out == {7: (9, 1.0, 0.2), 1: (9, 0.0, None)}
