@@ -251,3 +251,12 @@ def test_weekdays_run_from_monday_one_to_sunday_seven(spark):
     out = {r["weekday"]: (r["hour"], r["proportion_tipped"], r["avg_tip_pct"])
            for r in summaries.tip_rate_by_hour_and_weekday(df).collect()}
     assert out == {7: (9, 1.0, 0.2), 1: (9, 0.0, None)}
+
+
+def test_monthly_summary_uses_the_pickup_month(spark):
+    df = trips(spark, [{"pickup_datetime": D(2022, 1, 31, 23, 50), "dropoff_datetime": D(2022, 2, 1, 0, 10),
+                        "tip_amount": 1.0},
+                       {"pickup_datetime": D(2022, 2, 1, 0, 5), "trip_distance": None}])
+    out = {r["month"]: (r["num_trips"], r["avg_distance"], r["proportion_tipped"])
+           for r in summaries.monthly_fleet_summary(df).collect()}
+    assert out == {"2022-01": (1, 2.0, 1.0), "2022-02": (1, None, 0.0)}
