@@ -260,3 +260,14 @@ def test_monthly_summary_uses_the_pickup_month(spark):
     out = {r["month"]: (r["num_trips"], r["avg_distance"], r["proportion_tipped"])
            for r in summaries.monthly_fleet_summary(df).collect()}
     assert out == {"2022-01": (1, 2.0, 1.0), "2022-02": (1, None, 0.0)}
+
+
+def test_top_routes_break_ties_by_route_ids(spark):
+    from tripweave.operators.approx import approx_top_routes
+
+    rows = [{"PULocationID": 1, "DOLocationID": 1}] * 2 + [
+        {"PULocationID": p, "DOLocationID": d} for p in (5, 3, 4) for d in (9, 8, 7, 6, 2, 1, 3)]
+    out = [(r["PULocationID"], r["DOLocationID"], r["est_trips"]) for r in approx_top_routes(trips(spark, rows)).collect()]
+    assert len(out) == 20
+    assert out[0] == (1, 1, 2)
+    assert out[1:] == [(p, d, 1) for p in (3, 4, 5) for d in (1, 2, 3, 6, 7, 8, 9)][:19]
