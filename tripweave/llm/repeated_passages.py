@@ -14,6 +14,7 @@ execution can split.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,21 +24,34 @@ WINDOW = 3
 
 
 def _windows(lines: Column) -> Column:
-    """(window hash, positions of its lines) for each run of three non-blank lines.
+    """(window hashes, positions of its lines) for each run of three non-blank lines.
 
     Two hashes with different seeds stand for a window: 128 bits, as a large
     corpus has enough windows for 64-bit hashes to collide.
     """
     filled = F.filter(F.transform(lines, lambda line, at: F.struct(F.trim(line).alias("line"), at.alias("at"))),
                       lambda x: x["line"] != "")
+    shifted = [F.slice(filled, 1 + k, F.greatest(F.size(filled) - (WINDOW - 1), F.lit(0))).alias(f"l{k}")
+               for k in range(WINDOW)]
 
-    def window(first: Column) -> Column:
-        run = [F.get(filled, first + k) for k in range(WINDOW)]
-        words = [x["line"] for x in run]
+    def window(run: Column) -> Column:
+        words = [run[f"l{k}"]["line"] for k in range(WINDOW)]
+        places = [run[f"l{k}"]["at"] for k in range(WINDOW)]
         return F.struct(F.xxhash64(*words).alias("h1"), F.xxhash64(F.lit(1), *words).alias("h2"),
-                        run[0]["at"].alias("at"), F.array(*(x["at"] for x in run)).alias("covers"))
+                        places[0].alias("at"), F.array(*places).alias("covers"))
 
-    return F.when(F.size(filled) >= WINDOW, F.transform(F.sequence(F.lit(0), F.size(filled) - WINDOW), window))
+    return F.transform(F.arrays_zip(*shifted), window)
+
+
+@F.arrow_udf("string")
+def _without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    """Texts without the lines at the given positions; NULL where either is NULL."""
+    rest = []
+    for text, places in zip(texts.to_pylist(), removed.to_pylist(), strict=True):
+        gone = None if text is None or places is None else set(places)
+        rest.append(None if gone is None else
+                    "\n".join(line for at, line in enumerate(text.split("\n")) if at not in gone))
+    return pa.array(rest, pa.string())
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -59,29 +73,25 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("covers")))).alias("removed")))
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    removed_col: str | None = None) -> DataFrame:
     """``docs`` without the lines of later copies; rows and columns stay the same.
 
     A document made of repeats alone keeps an empty text, for a later filter to
-    judge.
+    judge. ``removed_col`` names an extra column for the removed positions.
     """
-    removed, key = free_name(docs, "removed"), free_name(docs, "repeats_of")
+    removed, key = removed_col or free_name(docs, "removed"), free_name(docs, "repeats_of")
     marks = repeated_lines(docs, id_col, text_col).select(F.col("doc_id").alias(key), F.col("removed").alias(removed))
-    text = F.col(f"`{text_col}`")
-    rest = F.array_join(F.filter(F.split(text, "\n", -1),
-                                 lambda line, at: ~F.array_contains(F.col(removed), at)), "\n")
+    text = F.col(f"`{text_col}`").cast("string")
+    rest = _without_lines(F.when(F.col(removed).isNotNull(), text), F.col(removed))
     return (docs.join(marks, F.col(f"`{id_col}`") == F.col(key), "left")
-            .withColumn(text_col, F.when(F.col(removed).isNull(), text).otherwise(rest))
-            .select(*(F.col(f"`{c}`") for c in docs.columns)))
+            .withColumn(text_col, F.coalesce(rest, text))
+            .select(*(F.col(f"`{c}`") for c in docs.columns), *([removed_col] if removed_col else [])))
 
 
 def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of a folder with its number of lines, the removed ones and the text left."""
+    """Every document of a folder with the positions of its repeated lines and the text left."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    marks = repeated_lines(docs)
-    lines = F.split("text", "\n", -1)
-    kept = F.filter(lines, lambda line, at: ~F.array_contains(F.col("removed"), at))
-    return docs.join(marks, "doc_id", "left").select(
-        "doc_id", F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"), "removed",
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("clean_text"))
+    return without_repeats(docs, removed_col="removed").select(
+        "doc_id", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"), "removed",
+        F.col("text").alias("clean_text"))
