@@ -14,18 +14,23 @@ of tokens.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Tokens of a packing window.
 WINDOW_TOKENS = 1 << 20
+#: Bytes of text that are tokenised at once.
+SLICE_CHARS = 16 << 20
 #: Tokens whose attention costs as much as their linear layers.
 BALANCE_TOKENS = 8192
 
@@ -39,51 +44,63 @@ PIECES = T.StructType([
 class WordTokenizer:
     """Token ids of whole texts, encoding each distinct word once.
 
-    The vocabulary must split at white space and drop it, so a text's ids are
-    those of its words in order. The cache starts anew when it is full.
+    For byte-level vocabularies that lower the case, split at white space and
+    drop it, and split letters from punctuation: a text's ids are then those of
+    its words in order, with closing marks as words of their own. Words of
+    letters or of marks go straight to the merge table; all others take the
+    tokenizer's full path. The cache of words starts anew when it is full.
     """
 
-    def __init__(self, path: str, cached_words: int = 400_000):
-        from tokenizers import Tokenizer
+    _CLOSING = r"(\p{L})([!-&(-/:;=?@\[-`{-~]+)(\s)"
+    _MARKS = frozenset("!#$%&()*+,-./:;=?@[]^_{}~")
+
+    def __init__(self, path: str, cached_words: int = 800_000):
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._merges = self._tokenizer.model
         self._most = cached_words
         self._clear()
 
     def _clear(self) -> None:
-        self._place: dict[bytes, int] = {}
-        self._ids = np.empty(1 << 20, np.uint16 if self._tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self._ends = np.zeros(1 << 18, np.int64)
-        self._n = self._used = 0
-
-    def _learn(self, words: list[bytes]) -> None:
-        coded = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words],
-                                                  add_special_tokens=False)
-        for word, code in zip(words, coded, strict=True):
-            ids = code.ids
-            while self._used + len(ids) > len(self._ids):
-                self._ids = np.concatenate([self._ids, np.empty_like(self._ids)])
-            if self._n + 1 >= len(self._ends):
-                self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
-            self._ids[self._used:self._used + len(ids)] = ids
-            self._used += len(ids)
-            self._ends[self._n + 1] = self._used
-            self._place[word] = self._n
-            self._n += 1
-
-    def __call__(self, text: str) -> np.ndarray:
-        words = text.encode("utf-8", "replace").split()
-        if self._n > self._most:
+        self._place: dict[str, int] = {}
+        self._ids = array("I")
+        self._ends = array("q", [0])
+
+    def _word_ids(self, word: str) -> list[int]:
+        if word.isascii():
+            if word.isalpha() or self._MARKS.issuperset(word):
+                return [t.id for t in self._merges.tokenize(word)]
+        elif word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word):
+            return [t.id for t in self._merges.tokenize(self._bytes.pre_tokenize_str(word)[0][0])]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        if len(self._place) > self._most:
             self._clear()
-        new = [w for w in dict.fromkeys(words) if w not in self._place]
-        if new:
-            self._learn(new)
-        place = np.fromiter(map(self._place.__getitem__, words), np.int64, len(words))
-        starts = self._ends[place]
-        lengths = self._ends[place + 1] - starts
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        return self._ids[np.arange(total) + np.repeat(starts - (ends - lengths), lengths)].astype("<u4")
+        found = list(map(self._place.get, words))
+        for at, place in enumerate(found):
+            if place is None:
+                found[at] = self._place[words[at]] = len(self._ends) - 1
+                self._ids.extend(self._word_ids(words[at]))
+                self._ends.append(len(self._ids))
+        return np.array(found, np.int64)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and the number of ids of each text."""
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(
+            pc.ascii_lower(texts.fill_null("")), pattern=self._CLOSING, replacement=r"\1 \2\3"))
+        distinct = words.flatten().dictionary_encode()
+        places = self._places(distinct.dictionary.to_pylist())
+        ids, ends = np.array(self._ids, np.uint32), np.array(self._ends)
+        starts = ends[places]
+        sizes = ends[places + 1] - starts
+        which = distinct.indices.to_numpy()
+        lengths = sizes[which]
+        to = np.concatenate([[0], np.cumsum(lengths)])
+        flat = ids[np.arange(to[-1]) + np.repeat(starts[which] - to[:-1], lengths)]
+        return flat, np.diff(to[words.offsets.to_numpy() - words.offsets[0].as_py()])
 
 
 @lru_cache(maxsize=1)
@@ -91,6 +108,16 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with about ``SLICE_CHARS`` bytes of text each."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes) // SLICE_CHARS
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
+    for first, last in zip(cuts, cuts[1:]):
+        if last > first:
+            yield batch.slice(first, last - first)
+
+
 def place_pieces(lengths: np.ndarray, capacity: int, balance: int = BALANCE_TOKENS) -> list[tuple[int, int, int, int, int]]:
     """(document, start, length, sequence, offset) of every piece of the documents.
 
@@ -157,11 +184,13 @@ def packed(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 40
                                               names=PIECES.names)
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                held.append((doc, np.append(encode(text.as_py() or ""), np.uint32(end_id)).astype("<u4")))
-                tokens += len(held[-1][1])
-                if tokens >= WINDOW_TOKENS:
-                    yield flush()
+            for part in _slices(batch):
+                ids, lengths = encode(part.column(1))
+                for doc, own in zip(part.column(0).to_pylist(), np.split(ids, np.cumsum(lengths)[:-1]), strict=True):
+                    held.append((doc, np.append(own, end_id).astype("<u4")))
+                    tokens += len(held[-1][1])
+                    if tokens >= WINDOW_TOKENS:
+                        yield flush()
         if held:
             yield flush()
 
