@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.llm.components import connected_components
-from tripweave.llm.tables import saved
+from tripweave.llm.tables import free_name, saved
 from tripweave.llm.words import mix, shingles
 
 PERMUTATIONS = 64
@@ -171,6 +171,19 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                     (F.col("component_id").isNull() | F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("kept")))
 
 
+def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        percent: int = 75) -> DataFrame:
+    """One document of each group of near-copies: the one with the smallest id; same columns as ``docs``.
+
+    Of rows that repeat an id one stays. Rows with a NULL id all stay.
+    """
+    kept = (near_copy_groups(docs, id_col, text_col, percent).filter("kept and doc_id is not null")
+            .select(F.col("doc_id").alias(free_name(docs, "kept_id"))).distinct())
+    key = F.col(f"`{id_col}`")
+    chosen = docs.join(kept, key == F.col(kept.columns[0]), "left_semi").dropDuplicates([id_col])
+    return chosen.unionByName(docs.filter(key.isNull()))
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-copies among all documents of a folder."""
     return near_copy_groups(spark.read.parquet(f"{folder}/documents.parquet"))
