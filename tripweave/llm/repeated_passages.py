@@ -17,6 +17,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tripweave.llm.tables import free_name
 
@@ -43,7 +44,7 @@ def _windows(lines: Column) -> Column:
     return F.transform(F.arrays_zip(*shifted), window)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:
     """Texts without the lines at the given positions; NULL where either is NULL."""
     rest = []
