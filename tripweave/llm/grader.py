@@ -5,8 +5,8 @@ grades, and ordered thresholds between grades. From a document's score it gives
 the chance of each grade, so documents can be chosen by expected grade or by the
 chance of reaching a grade.
 
-Features are words, word shapes (letters, digits and marks, runs shortened) and
-immediate repeats, hashed into a fixed number of slots. The model is fitted on at
+Features are the presence of words, of word shapes (letters, digits and marks,
+runs shortened) and of many immediate repeats, hashed into a fixed number of slots. The model is fitted on at
 most ``max_rows`` rated documents, picked by a hash of their ids; every document
 is then scored in full.
 """
@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from tripweave.llm.tables import saved
 
 SLOT_BITS = 18
+#: Share of words that repeat the one before, from which a text has the feature of repeats.
+STUTTER = 0.2
 #: Rated documents that the model is fitted on at most.
 MAX_ROWS = 10_000
 
@@ -39,17 +41,13 @@ def _slots(tokens: list[bytes], seed: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
 
 
-def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The slots of a text's features and their weights, of unit length; none without words."""
+def features(text: str | None) -> np.ndarray:
+    """The distinct slots of a text's features; none without words."""
     data = (text or "").encode("utf-8", "surrogatepass")
     words = _slots(data.lower().split(), 0)
-    if not len(words):
-        return words, np.empty(0, np.float32)
     shapes = _slots(_RUNS.sub(rb"\1", data.translate(_SHAPES)).split(), 1)
-    repeats = np.full(int((words[1:] == words[:-1]).sum()), 0, np.int32)
-    slots, counts = np.unique(np.concatenate([words, shapes, repeats]), return_counts=True)
-    values = np.sqrt(counts)
-    return slots, (values / np.linalg.norm(values)).astype(np.float32)
+    stutters = np.zeros(int((words[1:] == words[:-1]).mean() >= STUTTER if len(words) > 1 else 0), np.int32)
+    return np.unique(np.concatenate([words, shapes, stutters]))
 
 
 @dataclass(frozen=True)
@@ -59,36 +57,46 @@ class GradeModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def tails(self, slots: np.ndarray, values: np.ndarray) -> np.ndarray:
+    def tails(self, slots: np.ndarray) -> np.ndarray:
         """The chance of reaching grade 1, 2 and so on."""
-        return _sigmoid(self.weights[slots] @ values - self.thresholds)
+        return _sigmoid(self.weights[slots].sum() - self.thresholds)
+
+
+def telling_slots(owner: np.ndarray, slots: np.ndarray, grades: np.ndarray, least: float = 8.0) -> np.ndarray:
+    """Which slots go with better or worse grades than chance explains, by ``least`` standard errors."""
+    size = 1 << SLOT_BITS
+    n = np.bincount(slots, minlength=size)
+    off = np.bincount(slots, (grades - grades.mean())[owner], size)
+    return np.abs(off) >= least * np.sqrt(np.maximum(n, 1)) * max(grades.std(), 1e-9)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1.0 + np.tanh(0.5 * x))
 
 
-def fit(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, n_grades: int,
-        steps: int = 400, rate: float = 0.3, decay: float = 1e-6) -> GradeModel:
+def fit(rows: list[np.ndarray], grades: np.ndarray, n_grades: int,
+        steps: int = 300, rate: float = 1.0, decay: float = 1e-5) -> GradeModel:
     """The model that makes the grades most likely, by gradient steps scaled per weight (Adam).
 
+    Only telling slots get a weight, so that chance words of the sample have none.
     Thresholds are a first one and the logarithms of the gaps, so they stay in order.
     """
-    owner = np.repeat(np.arange(len(rows)), [len(s) for s, _ in rows])
-    slots, values = (np.concatenate([r[k] for r in rows]) for k in (0, 1))
     size = 1 << SLOT_BITS
+    owner, slots = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows)
+    telling = telling_slots(owner, slots, grades)[slots]
+    owner, slots = owner[telling], slots[telling]
     free = np.zeros(size + n_grades - 1)
     free[size] = -1.0
     mean, square = np.zeros_like(free), np.zeros_like(free)
     for step in range(1, steps + 1):
         gaps = np.exp(free[size + 1:])
         edges = np.concatenate([[-np.inf], free[size] + np.concatenate([[0.0], np.cumsum(gaps)]), [np.inf]])
-        score = np.bincount(owner, free[slots] * values, len(rows))
+        score = np.bincount(owner, free[slots], len(rows))
         low, high = _sigmoid(edges[grades] - score), _sigmoid(edges[grades + 1] - score)
         chance = np.maximum(high - low, 1e-12)
         up, down = high * (1 - high) / chance, low * (1 - low) / chance
         gradient = np.zeros_like(free)
-        gradient[:size] = np.bincount(slots, (up - down)[owner] * values, size) / len(rows) + decay * free[:size]
+        gradient[:size] = np.bincount(slots, (up - down)[owner], size) / len(rows) + decay * free[:size]
         by_edge = (np.bincount(grades, -up, n_grades)[:-1] + np.bincount(grades, down, n_grades)[1:]) / len(rows)
         later = np.cumsum(by_edge[::-1])[::-1]
         gradient[size] = later[0]
@@ -113,17 +121,16 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, max_rows: int
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [features(t.as_py()) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s for s, _ in found], pa.list_(pa.int32())),
-                 pa.array([v for _, v in found], pa.list_(pa.float32()))], names=["grade", "slots", "weights"])
+            slots = [features(t.as_py()) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(slots, pa.list_(pa.int32()))],
+                                             names=["grade", "slots"])
 
     sample = saved(docs.join(chosen, key == F.col("rated"))
                    .select("grade", F.col(f"`{text_col}`").cast("string").alias("text"))
-                   .mapInArrow(extract, "grade int, slots array<int>, weights array<float>"), "rated").toArrow()
+                   .mapInArrow(extract, "grade int, slots array<int>"), "rated").toArrow()
     if not sample.num_rows:
         return GradeModel(np.zeros(1 << SLOT_BITS, np.float32), np.zeros(n_grades - 1))
-    rows = [(np.asarray(s.values), np.asarray(w.values)) for s, w in zip(sample["slots"], sample["weights"], strict=True)]
+    rows = [s.values.to_numpy() for s in sample["slots"]]
     return fit(rows, sample["grade"].to_numpy(), n_grades)
 
 
@@ -137,7 +144,7 @@ def graded(docs: DataFrame, model: GradeModel, min_grade: int, min_chance: float
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [features(t.as_py()) for t in batch.column(1)]
-            tails = np.array([model.tails(s, v) if len(s) else np.zeros(len(model.thresholds)) for s, v in found])
+            tails = np.array([model.tails(s) if len(s) else np.zeros(len(model.thresholds)) for s in found])
             tails = tails.reshape(-1, len(model.thresholds)).astype(float)
             chance = tails[:, min_grade - 1]
             yield pa.RecordBatch.from_arrays(
