@@ -86,7 +86,8 @@ def test_top_routes_counts_and_membership(prepared):
 def test_stratified_sample_is_a_reproducible_bounded_subset(prepared):
     fraction = 0.01
     first = approx.stratified_trip_sample(prepared, fraction, 42)
-    second = approx.stratified_trip_sample(prepared, fraction, 42)
+    # Other partitions and another order of the same rows.
+    second = approx.stratified_trip_sample(prepared.repartition(7, "fare_amount"), fraction, 42)
     rows_a = Counter(tuple(r) for r in first.collect())
     rows_b = Counter(tuple(r) for r in second.collect())
     assert rows_a == rows_b

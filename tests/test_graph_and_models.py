@@ -84,36 +84,50 @@ def test_regression_skips_fleet_with_one_distance(spark):
     assert out["yellow"]["slope"] == pytest.approx(2.25)
 
 
-def test_tip_model_is_calibrated_on_held_out_trips(prepared):
-    # In these tables tipping follows the payment method, which the prepared
-    # table drops, so the held-out check is calibration: the mean predicted
-    # chance matches the held-out tipping rate.
-    scored = models.tip_likelihood_model(prepared).cache()
-    total = prepared.count()
-    held = scored.count()
-    assert 0.1 * total < held < 0.3 * total
-    assert scored.where((F.col("tip_probability") < 0) | (F.col("tip_probability") > 1)).count() == 0
-    stats = scored.agg(F.avg("tip_probability").alias("p"), F.avg("tipped").alias("rate")).first()
-    assert abs(stats["p"] - stats["rate"]) < 0.05
-
-
-def test_tip_model_learns_a_real_signal(spark):
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-
-    # Made-up trips where riders tip on long trips and never on short ones.
+def test_tip_model_beats_the_rate_of_each_payment_type(spark, data_root):
+    frame = cleanup.prepared_trips(spark, TripTables.in_folder(f"{data_root}/sf0.01"), keep=("payment_type",)).cache()
+    held = F.col("pickup_datetime") >= F.lit(models.TIP_HELD_OUT_FROM)
+    scored = models.tip_likelihood_model(frame).cache()
+    assert scored.count() == frame.where(held).count()
+    tipped = (F.coalesce(F.col("tip_amount"), F.lit(0.0)) > 0).cast("double")
+    rates = frame.where(~held).groupBy(F.col("payment_type").alias("kind")).agg(F.avg(tipped).alias("rate"))
+    errors = scored.join(rates, F.col("payment_type").eqNullSafe(F.col("kind"))).agg(
+        F.avg((F.col("chance") - F.col("tipped")) ** 2).alias("model"),
+        F.avg((F.col("rate") - F.col("tipped")) ** 2).alias("rate")).first()
+    assert errors["model"] <= 1.1 * errors["rate"]
+
+
+def test_tip_model_learns_from_early_trips_and_scores_unseen_values(spark):
+    # Made-up trips: riders tip on long trips and never on short ones; zone 999 is new in December.
     rows = []
-    for i in range(2000):
+    for i in range(2400):
         distance = 0.5 + (i % 40) * 0.5
-        tip = 3.0 if distance > 10 else 0.0
-        rows.append(("yellow", dt.datetime(2022, 1 + i % 12, 1 + i % 28, i % 24, i % 60),
-                     100 + i % 7, 200 + i % 5, distance, 5.0 + 2.0 * distance, tip))
-    df = spark.createDataFrame(rows, "taxi_type string, pickup_datetime timestamp_ntz, "
-                                     "PULocationID long, DOLocationID long, trip_distance double, "
-                                     "fare_amount double, tip_amount double")
+        zone = 999 if i % 12 == 11 and i % 5 == 0 else 100 + i % 7
+        rows.append(("yellow", dt.datetime(2022, 1 + i % 12, 1 + i % 28, i % 24, i % 60), zone, 200 + i % 5,
+                     distance, 5.0 + 2.0 * distance, None if i % 9 == 0 else 1, 3.0 if distance > 10 else 0.0))
+    df = spark.createDataFrame(rows, "taxi_type string, pickup_datetime timestamp_ntz, PULocationID long, "
+                                     "DOLocationID long, trip_distance double, fare_amount double, "
+                                     "payment_type long, tip_amount double")
     scored = models.tip_likelihood_model(df)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="tip_probability", labelCol="label").evaluate(
-        scored.withColumn("label", F.col("tipped").cast("double")))
-    assert auc > 0.95
+    assert scored.columns == ["taxi_type", "pickup_datetime", "PULocationID", "DOLocationID", "trip_distance",
+                              "fare_amount", "payment_type", "tipped", "chance"]
+    got = scored.collect()
+    assert len(got) == 200 and any(r["PULocationID"] == 999 for r in got)
+    assert models.tip_model_evaluation(scored).first()["auc"] > 0.95
+
+
+def test_forecast_uses_the_whole_year(spark):
+    # Made-up history: zone 1 only ever had pickups eleven months before the last one of zone 2.
+    rows = [(1, dt.datetime(2022, 1, 31, 8)), (2, dt.datetime(2022, 12, 30, 9))]
+    df = spark.createDataFrame(rows, "PULocationID long, pickup_datetime timestamp_ntz")
+    out = models.zone_demand_forecast(df).collect()
+    assert {r["PULocationID"] for r in out} == {1, 2} and len(out) == 48
+
+
+def test_ranks_that_do_not_settle_raise(spark):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 2.0), (3, 1, 1.0), (1, 3, 5.0)], "src long, dst long, w double")
+    with pytest.raises(RuntimeError):
+        graph.weighted_pagerank(edges, max_iterations=2)
 
 
 def test_clusters_cover_every_zone_once(prepared):
@@ -177,9 +191,9 @@ def test_tip_model_evaluation_matches_mllib_auc(spark):
     # Made-up scores: three distinct chances, labels partly agreeing with them.
     rows = [("yellow", 0.2, 0), ("yellow", 0.2, 1), ("yellow", 0.7, 1), ("yellow", 0.7, 0),
             ("yellow", 0.9, 1), ("yellow", 0.9, 1), ("yellow", 0.1, 0)]
-    scored = spark.createDataFrame(rows, "taxi_type string, tip_probability double, tipped int")
+    scored = spark.createDataFrame(rows, "taxi_type string, chance double, tipped int")
     got = models.tip_model_evaluation(scored).first()
-    want = BinaryClassificationEvaluator(rawPredictionCol="tip_probability", labelCol="label").evaluate(
+    want = BinaryClassificationEvaluator(rawPredictionCol="chance", labelCol="label").evaluate(
         scored.withColumn("label", F.col("tipped").cast("double")))
     assert got["auc"] == pytest.approx(want, abs=1e-9)
     assert got["num_trips"] == 7 and got["tipping_rate"] == pytest.approx(4 / 7)

@@ -83,10 +83,16 @@ def approx_top_routes(prepared: DataFrame, top: int = 20) -> DataFrame:
 def stratified_trip_sample(prepared: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Keep each trip independently with probability ``fraction`` within every fleet.
 
-    Repeated rows are drawn separately.  For the same input files and seed the
-    sample is the same.
+    Repeated rows are drawn separately: copies are counted, and each draw hashes
+    the row's values, the number of the copy and ``seed``.  The sample therefore
+    depends on the rows and the seed alone, not on files, splits or order.
     """
-    return prepared.sampleBy("taxi_type", {tag: fraction for tag in FLEETS}, seed)
+    columns = [F.col(f"`{c}`") for c in prepared.columns]
+    copies = prepared.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    draws = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_copy", *columns), F.lit(1_000_000_000))
+    return (draws.where(F.col("taxi_type").isin(*FLEETS) & (draw < F.lit(int(fraction * 1_000_000_000))))
+            .select(*columns))
 
 
 # DuckDB statements over a relation named ``prepared``, for the exact methods above.

@@ -51,8 +51,7 @@ def fits_broadcast(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
                    max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """True when ``frame`` has at most ``max_rows`` rows and about ``max_bytes`` of data.
 
-    One bounded aggregation over at most ``max_rows + 1`` rows counts them and
-    adds up their size (the bytes of text columns, 8 for any other column), so
+    One distributed aggregation counts the rows and adds up their size (the bytes of text columns, 8 for any other column), so
     a lookup with few but very long values is not shipped to every executor.
     """
     def size(field: T.StructField) -> Column:
@@ -62,8 +61,7 @@ def fits_broadcast(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
 
     fields = frame.schema.fields
     row_bytes = sum((size(f) for f in fields[1:]), size(fields[0])) if fields else F.lit(0)
-    head = frame.limit(max_rows + 1)
-    stats = head.agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first()
+    stats = frame.agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first()
     return stats["n"] <= max_rows and (stats["b"] or 0) <= max_bytes
 
 

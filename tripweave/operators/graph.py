@@ -97,6 +97,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
         dangling_mass = stats["dangling_mass"] or 0.0
         if stats["delta"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"the ranks did not settle within {tolerance} in {max_iterations} steps")
     return ranks.select(F.col("id").alias("zone_id"), "rank")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.operators.reports import tipped
+from tripweave.workspace import checkpoint_root
 
 MAX_REGRESSION_DISTANCE = 100.0
 
@@ -44,57 +45,58 @@ def fare_distance_regression(prepared: DataFrame, max_distance: float = MAX_REGR
 
 # --- tip likelihood ------------------------------------------------------------
 
-TIP_FEATURES = ["hour", "weekday", "PULocationID", "DOLocationID", "trip_distance", "fare_amount"]
+TIP_CATEGORIES = ["hour", "weekday", "PULocationID", "DOLocationID", "payment_type", "taxi_type"]
+TIP_AMOUNTS = ["trip_distance", "fare_amount"]
+# Trips picked up from this day on are held out by default.
+TIP_HELD_OUT_FROM = dt.date(2022, 12, 1)
 
 
-def tip_training_rows(prepared: DataFrame, holdout_share: float = 0.2, seed: int = 42) -> DataFrame:
-    """Feature rows with a label and a reproducible train / held-out split.
+def tip_likelihood_model(prepared: DataFrame, held_out_from: dt.date = TIP_HELD_OUT_FROM,
+                         max_iterations: int = 500) -> DataFrame:
+    """Train a logistic model of P(tipped) on earlier trips and score those from ``held_out_from`` on.
 
-    The split hashes each row's content with ``seed``, so it does not depend
-    on partitioning; exact repeats fall on the same side, which keeps copies
-    of one trip out of both training and evaluation.
-    """
-    pickup = F.col("pickup_datetime")
-    bucket = F.abs(F.xxhash64(*[F.col(c) for c in prepared.columns], F.lit(seed))) % 10_000
-    return prepared.select(
-        "taxi_type", "pickup_datetime", "PULocationID", "DOLocationID", "trip_distance",
-        "fare_amount", F.hour(pickup).alias("hour"), F.weekday(pickup).alias("weekday"),
-        tipped().cast("double").alias("label"),
-        (bucket < F.lit(int(holdout_share * 10_000))).alias("held_out"))
-
-
-def tip_likelihood_model(prepared: DataFrame, holdout_share: float = 0.2, seed: int = 42) -> DataFrame:
-    """Train a logistic model of P(tipped) and score the held-out trips.
-
-    Zones, hour and weekday are one-hot encoded; distance and fare enter as
-    capped, log-scaled numbers.  Returns held-out rows with the actual label
-    and the predicted probability.
+    Hour, weekday, zones, payment type and fleet each have one weight per value;
+    a value not seen in training, and a missing amount, weigh nothing.  Distance
+    and fare enter on a log scale.  ``prepared`` must still have its
+    ``payment_type``, which tipping depends on most.  Returns the held-out rows
+    with ``tipped`` (0 or 1) and its estimated ``chance``.  Scores are built-in
+    expressions over the fitted weights, so scoring is a plain projection.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
-    rows = (tip_training_rows(prepared, holdout_share, seed)
-            .withColumn("log_distance", F.log1p(F.greatest(F.least(F.col("trip_distance"), F.lit(100.0)),
-                                                          F.lit(0.0))))
-            .withColumn("log_fare", F.log1p(F.greatest(F.least(F.col("fare_amount"), F.lit(500.0)),
-                                                      F.lit(0.0))))
-            .na.fill({"log_distance": 0.0, "log_fare": 0.0}))
-    categorical = ["hour", "weekday", "PULocationID", "DOLocationID", "taxi_type"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for c in categorical]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical],
-                            outputCols=[f"{c}_vec" for c in categorical], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in categorical] + ["log_distance", "log_fare"],
-                                outputCol="features")
-    model = Pipeline(stages=[*indexers, encoder, assembler,
-                             LogisticRegression(maxIter=50, regParam=0.001, elasticNetParam=0.0)]
-                     ).fit(rows.where(~F.col("held_out")))
-    scored = model.transform(rows.where(F.col("held_out")))
-    from pyspark.ml.functions import vector_to_array
-    return scored.select("taxi_type", "pickup_datetime", "PULocationID", "DOLocationID",
-                         "trip_distance", "fare_amount", F.col("label").cast("int").alias("tipped"),
-                         vector_to_array("probability")[1].alias("tip_probability"))
+    pickup = F.col("pickup_datetime")
+    values = {"hour": F.hour(pickup), "weekday": F.weekday(pickup)}
+    texts = {f"{c}_text": F.coalesce(values.get(c, F.col(c)).cast("string"), F.lit("none")) for c in TIP_CATEGORIES}
+    logs = {f"{c}_log": F.coalesce(F.log1p(F.greatest(F.col(c), F.lit(0.0))), F.lit(0.0)) for c in TIP_AMOUNTS}
+    rows = prepared.select("taxi_type", "pickup_datetime", "PULocationID", "DOLocationID", *TIP_AMOUNTS,
+                           "payment_type", tipped().cast("int").alias("tipped")).withColumns(texts | logs)
+    checkpoint_root(prepared.sparkSession)
+    rows = rows.checkpoint(eager=True)
+
+    places, vectors = [f"{c}_place" for c in TIP_CATEGORIES], [f"{c}_vector" for c in TIP_CATEGORIES]
+    # The last place is that of unseen values; the encoder gives it no weight.
+    indexer = StringIndexer(inputCols=list(texts), outputCols=places, handleInvalid="keep",
+                            stringOrderType="alphabetAsc")
+    regression = LogisticRegression(labelCol="tipped", maxIter=max_iterations, regParam=0.001)
+    model = Pipeline(stages=[indexer, OneHotEncoder(inputCols=places, outputCols=vectors),
+                             VectorAssembler(inputCols=vectors + list(logs), outputCol="features"),
+                             regression]).fit(rows.where(pickup < F.lit(held_out_from)))
+    fitted = model.stages[-1]
+    if fitted.summary.totalIterations >= max_iterations:
+        raise RuntimeError(f"the tip model did not converge in {max_iterations} iterations")
+
+    weights = [float(w) for w in fitted.coefficients]
+    score = F.lit(float(fitted.intercept))
+    for text, labels in zip(texts, model.stages[0].labelsArray, strict=True):
+        own, weights = weights[:len(labels)], weights[len(labels):]
+        by_value = F.create_map(*[F.lit(x) for pair in zip(labels, own, strict=True) for x in pair])
+        score = score + F.coalesce(F.try_element_at(by_value, F.col(text)), F.lit(0.0))
+    for name, weight in zip(logs, weights, strict=True):
+        score = score + F.col(name) * F.lit(weight)
+    return (rows.where(pickup >= F.lit(held_out_from))
+            .withColumn("chance", 1.0 / (1.0 + F.exp(-score))).drop(*texts, *logs))
 
 
 # --- demand profiles ---------------------------------------------------------------
@@ -132,18 +134,23 @@ def zone_demand_clusters(prepared: DataFrame, k: int = 4, seed: int = 42) -> Dat
 
 # --- next-day demand forecast --------------------------------------------------------
 
+# 52 whole weeks, so each weekday counts equally often.
+YEAR_DAYS = 364
+
+
 def _pickup_hours(prepared: DataFrame) -> DataFrame:
     return prepared.select("PULocationID", F.to_date("pickup_datetime").alias("d"),
                            F.hour("pickup_datetime").alias("hour"))
 
 
-def forecasts_for(rows: DataFrame, targets: list[dt.date], history_days: int = 28) -> DataFrame:
+def forecasts_for(rows: DataFrame, targets: list[dt.date], history_days: int = YEAR_DAYS) -> DataFrame:
     """Forecast pickups per zone and hour for several target days in one pass.
 
     For each target the forecast is the zone's share of all pickups over the
     ``history_days`` days before it, times the city-wide mean pickups in each
     hour on the target's weekday over the same days.  Both parts pool many
-    trips, so sparse zones get smooth forecasts.  Each pickup row is expanded
+    trips, so sparse zones get smooth forecasts.  If the history starts later,
+    the mean is over the weeks since its first pickup.  Each pickup row is expanded
     into the targets whose history contains it (at most ``len(targets)``), so
     all targets share one scan and one aggregation.
     """
@@ -152,22 +159,24 @@ def forecasts_for(rows: DataFrame, targets: list[dt.date], history_days: int = 2
     wanted = F.array(*[F.lit(t) for t in targets])
     in_history = F.filter(wanted, lambda t: (F.col("d") >= F.date_sub(t, history_days)) & (F.col("d") < t))
     history = rows.select("PULocationID", "d", "hour", F.explode(in_history).alias("target"))
-    weeks = float(history_days // 7)
     city_hour = (history.where(F.dayofweek("d") == F.dayofweek("target"))
                  .groupBy("target", "hour")
-                 .agg((F.count(F.lit(1)) / F.lit(weeks)).alias("city_rate")))
-    zone_trips = history.groupBy("target", "PULocationID").agg(F.count(F.lit(1)).alias("zone_trips"))
-    target_total = F.sum("zone_trips").over(Window.partitionBy("target"))
-    shares = zone_trips.select("target", "PULocationID", (F.col("zone_trips") / target_total).alias("share"))
+                 .agg(F.count(F.lit(1)).alias("city_trips")))
+    zone_trips = (history.groupBy("target", "PULocationID")
+                  .agg(F.count(F.lit(1)).alias("zone_trips"), F.min("d").alias("first")))
+    every = Window.partitionBy("target")
+    weeks = F.ceil(F.date_diff("target", F.min("first").over(every)) / 7)
+    shares = zone_trips.select("target", "PULocationID",
+                               (F.col("zone_trips") / F.sum("zone_trips").over(every) / weeks).alias("share"))
     grid = shares.select("target", "PULocationID", "share",
                          F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
     return (grid.join(city_hour, ["target", "hour"], "left")
             .select("PULocationID", F.col("target").alias("forecast_date"), "hour",
-                    (F.col("share") * F.coalesce(F.col("city_rate"), F.lit(0.0))).alias("forecast_trips")))
+                    (F.col("share") * F.coalesce(F.col("city_trips"), F.lit(0))).alias("forecast_trips")))
 
 
 def zone_demand_forecast(prepared: DataFrame, target: dt.date | None = None,
-                         history_days: int = 28) -> DataFrame:
+                         history_days: int = YEAR_DAYS) -> DataFrame:
     """Forecast pickups per zone and hour of day for ``target`` (default: the day after the last pickup).
 
     Every zone with pickups in the history gets all 24 hours; see ``forecasts_for``.
@@ -182,7 +191,7 @@ def zone_demand_forecast(prepared: DataFrame, target: dt.date | None = None,
     return forecasts_for(rows, [target], history_days)
 
 
-def forecast_backtest(prepared: DataFrame, target: dt.date, history_days: int = 28) -> DataFrame:
+def forecast_backtest(prepared: DataFrame, target: dt.date, history_days: int = YEAR_DAYS) -> DataFrame:
     """Forecast a day that already happened and compare with what happened.
 
     Returns per zone and hour the forecast, the actual pickups and the
@@ -201,7 +210,7 @@ def forecast_backtest(prepared: DataFrame, target: dt.date, history_days: int =
 
 
 def demand_forecast_backtest(prepared: DataFrame, last_day: dt.date, days: int = 7,
-                             history_days: int = 28) -> DataFrame:
+                             history_days: int = YEAR_DAYS) -> DataFrame:
     """Forecast each of the ``days`` days up to ``last_day`` from the days before it and score it.
 
     One row per forecast day: actual and forecast pickups, the sum of squared
@@ -241,14 +250,14 @@ def tip_model_evaluation(scored: DataFrame, bins: int = SCORE_BINS) -> DataFrame
     a bin counted as half), so the ranking is an aggregation plus a window over
     at most ``bins`` rows per fleet instead of a sort of all trips.
     """
-    p = F.least(F.greatest(F.col("tip_probability"), F.lit(1e-15)), F.lit(1 - 1e-15))
+    p = F.least(F.greatest(F.col("chance"), F.lit(1e-15)), F.lit(1 - 1e-15))
     y = F.col("tipped").cast("double")
     loss = -(y * F.log(p) + (1 - y) * F.log(1 - p))
     summary = (scored.groupBy("taxi_type")
                .agg(F.count(F.lit(1)).alias("num_trips"), F.avg(loss).alias("log_loss"),
-                    F.avg("tip_probability").alias("mean_prediction"),
+                    F.avg("chance").alias("mean_prediction"),
                     F.avg(y).alias("tipping_rate")))
-    bin_of = F.least(F.floor(F.col("tip_probability") * bins), F.lit(bins - 1)).cast("int")
+    bin_of = F.least(F.floor(F.col("chance") * bins), F.lit(bins - 1)).cast("int")
     hist = (scored.groupBy("taxi_type", bin_of.alias("bin"))
             .agg(F.sum(y).alias("pos"), F.sum(1 - y).alias("neg")))
     below = (Window.partitionBy("taxi_type").orderBy("bin")
@@ -276,8 +285,8 @@ ZONE_DEMAND_FORECAST_SQL = """
 WITH r AS (SELECT PULocationID, CAST(pickup_datetime AS DATE) AS d,
                   CAST(hour(pickup_datetime) AS INTEGER) AS hour FROM prepared),
 t AS (SELECT max(d) + 1 AS target FROM r),
-h AS (SELECT r.* FROM r, t WHERE r.d >= t.target - 28 AND r.d < t.target),
-city AS (SELECT hour, count(*) / 4.0 AS city_rate FROM h, t WHERE (t.target - h.d) % 7 = 0 GROUP BY hour),
+h AS (SELECT r.* FROM r, t WHERE r.d >= t.target - 364 AND r.d < t.target),
+city AS (SELECT hour, count(*) / any_value((SELECT ceil((max(t.target) - min(h.d)) / 7.0) FROM h, t)) AS city_rate FROM h, t WHERE (t.target - h.d) % 7 = 0 GROUP BY hour),
 z AS (SELECT PULocationID, count(*) AS n FROM h GROUP BY PULocationID),
 s AS (SELECT PULocationID, n / sum(n) OVER () AS share FROM z),
 g AS (SELECT s.PULocationID, s.share, CAST(hr.range AS INTEGER) AS hour FROM s CROSS JOIN range(24) hr)
@@ -291,8 +300,10 @@ DEMAND_FORECAST_BACKTEST_SQL = """
 WITH r AS (SELECT PULocationID, CAST(pickup_datetime AS DATE) AS d,
                   CAST(hour(pickup_datetime) AS INTEGER) AS hour FROM prepared),
 tg AS (SELECT CAST(range AS DATE) AS target FROM range(DATE '2022-12-25', DATE '2023-01-01', INTERVAL 1 DAY)),
-h AS (SELECT tg.target, r.* FROM r JOIN tg ON r.d >= tg.target - 28 AND r.d < tg.target),
-city AS (SELECT target, hour, count(*) / 4.0 AS city_rate FROM h WHERE (target - d) % 7 = 0 GROUP BY target, hour),
+h AS (SELECT tg.target, r.* FROM r JOIN tg ON r.d >= tg.target - 364 AND r.d < tg.target),
+wk AS (SELECT target, ceil((target - min(d)) / 7.0) AS weeks FROM h GROUP BY target),
+city AS (SELECT target, hour, count(*) / any_value(weeks) AS city_rate FROM h JOIN wk USING (target)
+         WHERE (target - d) % 7 = 0 GROUP BY target, hour),
 z AS (SELECT target, PULocationID, count(*) AS n FROM h GROUP BY target, PULocationID),
 s AS (SELECT target, PULocationID, n / sum(n) OVER (PARTITION BY target) AS share FROM z),
 g AS (SELECT s.*, CAST(hr.range AS INTEGER) AS hour FROM s CROSS JOIN range(24) hr),

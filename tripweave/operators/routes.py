@@ -74,7 +74,7 @@ def route_duration_stats(prepared: DataFrame) -> DataFrame:
     minute = F.lit(float(MICROS_PER_MINUTE))
     return (ranked.groupBy(*ROUTE_KEYS)
             .agg(F.sum("c").alias("num_trips"),
-                 F.sum(F.col("d") * F.col("c")).alias("_total"),
+                 F.sum(F.col("d").cast("double") * F.col("c")).alias("_total"),
                  F.min(F.when(F.col("cum") >= lo_pos, F.col("d"))).alias("_lo"),
                  F.min(F.when(F.col("cum") >= hi_pos, F.col("d"))).alias("_hi"))
             .select(*ROUTE_KEYS, "num_trips",

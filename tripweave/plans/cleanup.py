@@ -11,7 +11,7 @@ frame being written instead of running the pipeline a second time.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -44,10 +44,15 @@ def clean_fleet(raw: DataFrame, spec: FleetSpec, window: DayWindow) -> DataFrame
 
 
 def prepare_trips(yellow_raw: DataFrame, green_raw: DataFrame, zones: DataFrame,
-                  window: DayWindow, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Prepared trips: both fleets cleaned, unioned by name, with pickup and dropoff zones."""
-    combined = union_fleets(clean_fleet(yellow_raw, YELLOW, window),
-                            clean_fleet(green_raw, GREEN, window))
+                  window: DayWindow, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Prepared trips: both fleets cleaned, unioned by name, with pickup and dropoff zones.
+
+    ``keep`` names raw columns that the cleanup usually drops, to have them last.
+    """
+    yellow, green = (replace(spec, drops=tuple(c for c in spec.drops if c not in keep)) for spec in (YELLOW, GREEN))
+    combined = union_fleets(clean_fleet(yellow_raw, yellow, window),
+                            clean_fleet(green_raw, green, window))
     enriched = attach_zones(combined, zones, max_broadcast_rows=max_broadcast_rows)
     extra = [c for c in enriched.columns if c not in PREPARED_COLUMNS]
     return enriched.select(*PREPARED_COLUMNS, *extra)
@@ -83,10 +88,10 @@ def read_sources(spark: SparkSession, tables: TripTables) -> tuple[DataFrame, Da
 
 
 def prepared_trips(spark: SparkSession, tables: TripTables,
-                   start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+                   start: str = DEFAULT_START, end: str = DEFAULT_END, keep: tuple[str, ...] = ()) -> DataFrame:
     """The prepared-trip plan over raw files, without writing it."""
     window = parse_day_window(start, end)
-    return prepare_trips(*read_sources(spark, tables), window)
+    return prepare_trips(*read_sources(spark, tables), window, keep=keep)
 
 
 @dataclass(frozen=True)

@@ -36,6 +36,10 @@ def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleanup.prepared_trips(spark, _tables(data_dir))
 
 
+def _prepared_with_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleanup.prepared_trips(spark, _tables(data_dir), keep=("payment_type",))
+
+
 def _conformed_both(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(data_dir)
     return _union(conform(read_yellow_trips(spark, t.yellow), YELLOW),
@@ -499,7 +503,7 @@ def fare_distance_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a tip-likelihood model and score the held-out trips."""
-    return models.tip_likelihood_model(_prepared(spark, data_dir))
+    return models.tip_likelihood_model(_prepared_with_payment(spark, data_dir))
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -519,4 +523,4 @@ def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out quality of the tip-likelihood model per fleet."""
-    return models.tip_model_evaluation(models.tip_likelihood_model(_prepared(spark, data_dir)))
+    return models.tip_model_evaluation(tip_likelihood_model(spark, data_dir))

@@ -3,7 +3,7 @@
 Written tables and streaming checkpoints live under the shared folder the
 cluster names in ``spark.checkpoint.dir``, so executors on any node can read
 them and a lost executor never takes data with it.  A session without that
-setting (a test or a laptop) gets a fresh private folder, registered as its
+setting gets an error on a cluster; in local mode (a test or a laptop) it gets a fresh private folder, registered as its
 checkpoint directory so later calls use the same place.
 """
 
@@ -31,6 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     key = id(sc)
     if key not in _OWN_DIRS:
         _OWN_DIRS[key] = tempfile.mkdtemp(prefix="tripweave-")
