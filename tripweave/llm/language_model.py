@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.llm.words import window_hashes, word_hashes
+from tripweave.llm.words import WORD_PATTERN, window_hashes, word_hashes
 
 DISCOUNT = 0.4
 #: Bytes of text per slice, and n-grams per part of the count tables, on average.
@@ -113,7 +113,7 @@ def scored(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"),
                         F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text"))
     size, n_words = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)),
-                              F.coalesce(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))), F.lit(0))).first()
+                              F.coalesce(F.sum(F.regexp_count("text", F.lit(WORD_PATTERN))), F.lit(0))).first()
     slices = size // SLICE_BYTES + 1
     parts = 2 * n_words // PART_GRAMS + 1
     texts = texts.withColumn("slice", F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices)))
