@@ -276,3 +276,12 @@ def test_broadcast_check_bounds_rows_and_bytes(spark):
     long_name = zones_df(spark, [("1", "A", "x" * 5000, "Core")])
     assert fits_broadcast(long_name)
     assert not fits_broadcast(long_name, max_bytes=1000)
+
+
+def test_a_lookup_too_large_to_broadcast_flags_the_same_rows(spark):
+    from tripweave.operators.enrich import flag_known
+
+    trips = spark.createDataFrame([(1, n) for n in range(20)] + [(None, 1), (2, 1), (2, 1)], "place int, n int")
+    keys = spark.createDataFrame([(1,), (3,)], "zone_key int")
+    small, large = (sorted(flag_known(trips, keys, "place", "known", b).collect(), key=str) for b in (True, False))
+    assert small == large and len(large) == 23 and sum(r["known"] for r in large) == 20

@@ -9,13 +9,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripweave.functions.time import month_label
 from tripweave.plans import cleanup, incremental
 from tripweave.schemas import YELLOW_SCHEMA
 from tripweave.sources import landing
 from tripweave.sources.layout import TripTables
-from tripweave.sources.trips import SchemaDriftError, read_trip_groups, read_yellow_trips
+from tripweave.sources.trips import SchemaDriftError, read_trips, read_yellow_trips
 
 
 def _multiset(df):
@@ -73,6 +74,35 @@ def test_reloading_a_month_touches_only_its_partitions(spark, tables, scratch):
     assert any("month=6/" in p for p in after)
 
 
+def test_reloading_a_month_removes_a_fleet_that_no_longer_delivers(spark, tables, scratch):
+    table = f"{scratch}/landed"
+    _land(spark, tables, table)
+    before = _files(table)
+    others = _multiset(landing.read_landed(spark, table).where("month <> 6 or taxi_type = 'yellow'"))
+    y, g, _ = cleanup.read_sources(spark, tables)
+    june = landing.tag_for_landing(y.where(F.col("file_month") == "2022-06"), g.limit(0))
+    for _ in range(2):
+        landing.land_trips(june, table, "2022-06")
+        assert _multiset(landing.read_landed(spark, table)) == others
+    after = _files(table)
+    assert all(after.get(path) == mtime for path, mtime in before.items() if "month=6/" not in path)
+
+
+def test_a_corrected_delivery_empties_pickup_months_it_no_longer_fills(spark, tables, scratch):
+    table = f"{scratch}/by_pickup"
+    incremental.merge_delivery(spark, tables, "2022-03", table)
+    assert incremental.read_by_pickup_month(spark, table).where("pickup_month = '2022-02'").count() > 0
+    # A made-up correction: the delivery without its late rows.
+    y, g, _ = cleanup.read_sources(spark, tables)
+    y.where("tpep_pickup_datetime >= '2022-03-01'").write.parquet(f"{scratch}/yellow")
+    g.where("lpep_pickup_datetime >= '2022-03-01'").write.parquet(f"{scratch}/green")
+    corrected = TripTables(f"{scratch}/yellow", f"{scratch}/green", tables.zones)
+    incremental.merge_delivery(spark, corrected, "2022-03", table)
+    merged = incremental.read_by_pickup_month(spark, table)
+    assert merged.where("pickup_month < '2022-03'").count() == 0
+    assert merged.count() == incremental.clean_month(spark, corrected, "2022-03").count() > 0
+
+
 def test_reading_one_month_prunes_partitions(spark, tables, scratch):
     table = f"{scratch}/landed"
     _land(spark, tables, table)
@@ -140,7 +170,7 @@ def test_file_groups_with_drifting_types_read_as_declared(spark, data_root, scra
     os.makedirs(f"{scratch}/late")
     pq.write_table(narrow, f"{scratch}/early/part.parquet")
     pq.write_table(late, f"{scratch}/late/part.parquet")
-    both = read_trip_groups(spark, [f"{scratch}/early", f"{scratch}/late"], YELLOW_SCHEMA)
+    both = read_trips(spark, [f"{scratch}/early", f"{scratch}/late"], YELLOW_SCHEMA)
     assert both.schema == YELLOW_SCHEMA
     assert _multiset(both) == _multiset(read_yellow_trips(spark, f"{data_root}/sf0.001/yellow_trips.parquet"))
 
@@ -153,9 +183,32 @@ def test_undeclarable_column_fails_before_reading(spark, data_root, scratch):
                              table.column("fare_amount").cast(pa.string()))
     pq.write_table(table, f"{scratch}/bad/part.parquet")
     with pytest.raises(SchemaDriftError, match="fare_amount"):
-        read_trip_groups(spark, [f"{scratch}/bad"], YELLOW_SCHEMA)
-    with pytest.raises(Exception):
-        read_yellow_trips(spark, f"{scratch}/bad").collect()
+        read_trips(spark, [f"{scratch}/bad"], YELLOW_SCHEMA)
+
+
+def test_the_cleanup_reads_drifting_files_and_refuses_a_missing_column(spark, data_root, tables, scratch):
+    source = pq.read_table(f"{data_root}/sf0.001/yellow_trips.parquet")
+    at = source.schema.get_field_index("passenger_count")
+    whole = source.set_column(at, "passenger_count", source.column(at).cast(pa.int64()))
+    half = source.num_rows // 2
+    os.makedirs(f"{scratch}/yellow")
+    pq.write_table(whole.slice(0, half), f"{scratch}/yellow/first.parquet")
+    pq.write_table(source.slice(half), f"{scratch}/yellow/second.parquet")
+    mixed = TripTables(f"{scratch}/yellow", tables.green, tables.zones)
+    cleanup.trip_cleanup_job(spark, mixed, f"{scratch}/prepared")
+    assert _multiset(spark.read.parquet(f"{scratch}/prepared")) == _multiset(cleanup.prepared_trips(spark, tables))
+    pq.write_table(source.slice(0, 5).drop(["airport_fee"]), f"{scratch}/yellow/third.parquet")
+    with pytest.raises(SchemaDriftError, match="airport_fee"):
+        cleanup.trip_cleanup_job(spark, mixed, f"{scratch}/prepared")
+
+
+def test_integers_beyond_a_double_are_refused(spark, scratch):
+    # A made-up count that no double holds exactly.
+    os.makedirs(f"{scratch}/large")
+    pq.write_table(pa.table({"passenger_count": pa.array([1, None, 2**53 + 1], pa.int64())}), f"{scratch}/large/a.parquet")
+    schema = T.StructType([YELLOW_SCHEMA["passenger_count"]])
+    with pytest.raises(Exception, match="too large for a double"):
+        read_trips(spark, f"{scratch}/large", schema).collect()
 
 
 def test_cleanup_rerun_after_a_stop_leaves_one_complete_output(spark, tables, scratch):

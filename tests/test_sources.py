@@ -76,13 +76,13 @@ def test_a_group_missing_a_declared_column_fails_before_reading(spark, data_root
     import pytest
 
     from tripweave.schemas import YELLOW_SCHEMA
-    from tripweave.sources.trips import SchemaDriftError, read_trip_groups
+    from tripweave.sources.trips import SchemaDriftError, read_trips
 
     table = pq.read_table(f"{data_root}/sf0.001/yellow_trips.parquet").drop(["airport_fee"])
     os.makedirs(f"{scratch}/group")
     pq.write_table(table, f"{scratch}/group/part.parquet")
     with pytest.raises(SchemaDriftError, match="airport_fee missing"):
-        read_trip_groups(spark, [f"{scratch}/group"], YELLOW_SCHEMA)
+        read_trips(spark, [f"{scratch}/group"], YELLOW_SCHEMA)
 
 
 def test_a_green_feed_without_its_fee_column_is_rejected(spark, data_root):

@@ -301,8 +301,10 @@ class InvariantViolation(AssertionError):
     """The prepared table breaks at least one of its rules."""
 
 
-def assert_invariants(checks: DataFrame) -> None:
-    """Fail when any check counts a violation; reads the eight-row result only."""
-    bad = {r["check_name"]: r["violations"] for r in checks.collect() if r["violations"]}
+def assert_invariants(checks: DataFrame) -> DataFrame:
+    """Fail when any check counts a violation; returns the eight rows, so that the checks run once."""
+    rows = checks.collect()
+    bad = {r["check_name"]: r["violations"] for r in rows if r["violations"]}
     if bad:
         raise InvariantViolation(f"prepared table violates its rules: {bad}")
+    return checks.sparkSession.createDataFrame(rows, checks.schema)

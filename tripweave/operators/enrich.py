@@ -65,9 +65,18 @@ def fits_broadcast(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
     return stats["n"] <= max_rows and (stats["b"] or 0) <= max_bytes
 
 
-def sized_broadcast(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(frame)`` when its size is proven small, otherwise ``frame`` unchanged."""
-    return F.broadcast(frame) if fits_broadcast(frame, max_rows) else frame
+def join_statistics(trips: DataFrame, side: DataFrame, on: Sequence[str], broadcast: bool,
+                    how: str = "inner", salts: int = JOIN_SALTS) -> DataFrame:
+    """Join trips to one row per key, on columns named alike in both.
+
+    A side that is not broadcast is copied once per salt, so that a key with a
+    large share of the trips (or the trips without one) is spread over tasks.
+    """
+    if broadcast:
+        return trips.join(F.broadcast(side), list(on), how)
+    salted = trips.withColumn("_salt", F.pmod(F.xxhash64(*trips.columns), F.lit(salts)).cast("int"))
+    copies = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def _role_columns(dim: DataFrame, prefix: str) -> DataFrame:
@@ -119,9 +128,11 @@ def known_zone_keys(zones: DataFrame) -> DataFrame:
 def flag_known(trips: DataFrame, keys: DataFrame, foreign_key: str, flag: str,
                broadcast: bool) -> DataFrame:
     """Add a non-NULL boolean ``flag``: does ``foreign_key`` resolve in the lookup?"""
-    marker = keys.select(F.col("zone_key").alias(f"_{flag}_key"), F.lit(True).alias(f"_{flag}_hit"))
-    if broadcast:
-        marker = F.broadcast(marker)
-    joined = trips.join(marker, trips[foreign_key] == marker[f"_{flag}_key"], "left")
-    return (joined.withColumn(flag, F.coalesce(F.col(f"_{flag}_hit"), F.lit(False)))
-            .drop(f"_{flag}_key", f"_{flag}_hit"))
+    marker = keys.select(F.col("zone_key").alias(foreign_key), F.lit(True).alias(f"_{flag}_hit"))
+    return (join_statistics(trips, marker, [foreign_key], broadcast, "left")
+            .select(*trips.columns, F.coalesce(F.col(f"_{flag}_hit"), F.lit(False)).alias(flag)))
+
+
+def zone_matches(zones: DataFrame) -> DataFrame:
+    """How many lookup rows each parsed key has, as ``zone_key`` and ``matches``."""
+    return zone_dimension(zones).groupBy("zone_key").agg(F.count(F.lit(1)).alias("matches"))

@@ -120,7 +120,8 @@ def zone_demand_clusters(prepared: DataFrame, k: int = 4, seed: int = 42) -> Dat
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    profiles = zone_hour_profiles(prepared)
+    checkpoint_root(prepared.sparkSession)
+    profiles = zone_hour_profiles(prepared).checkpoint()
     share_cols = [f"h{h:02d}" for h in range(24)]
     features = VectorAssembler(inputCols=share_cols, outputCol="features").transform(profiles)
     n_zones = features.count()

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.functions.time import MICROS_PER_MINUTE, duration_micros
-from tripweave.operators.enrich import sized_broadcast
+from tripweave.operators.enrich import fits_broadcast, join_statistics
+from tripweave.workspace import checkpoint_root
 
 ROUTE_KEYS = ["PULocationID", "DOLocationID"]
 
@@ -37,13 +38,19 @@ def route_fare_spread(prepared: DataFrame, min_trips: int = 30) -> DataFrame:
 
 
 def route_fare_outliers(prepared: DataFrame, min_trips: int = 30, limit: float = 3.0) -> DataFrame:
-    """Trips whose billed total lies more than ``limit`` standard deviations from their route's mean."""
+    """Trips whose billed total lies more than ``limit`` standard deviations from their route's mean.
+
+    The statistics are checkpointed, so the trips are read twice: once for them
+    and once to be compared with them.
+    """
+    checkpoint_root(prepared.sparkSession)
     stats = (route_fare_stats(prepared, min_trips)
              .where(F.col("stddev_total") > 0)
              .select(*ROUTE_KEYS, F.col("avg_total").alias("route_mean"),
-                     F.col("stddev_total").alias("route_stddev")))
+                     F.col("stddev_total").alias("route_stddev"))
+             .checkpoint())
     z = (F.col("total_amount") - F.col("route_mean")) / F.col("route_stddev")
-    return (prepared.join(sized_broadcast(stats), ROUTE_KEYS, "inner")
+    return (join_statistics(prepared, stats, ROUTE_KEYS, fits_broadcast(stats))
             .where(F.abs(F.col("total_amount") - F.col("route_mean"))
                    > F.lit(float(limit)) * F.col("route_stddev"))
             .select("taxi_type", "pickup_datetime", "dropoff_datetime", *ROUTE_KEYS,

@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from tripweave.functions.predicates import DayWindow, parse_day_window
 from tripweave.operators.audit import label_rejections, rejected_trips
 from tripweave.operators.conform import GREEN, YELLOW, FleetSpec, conform, union_fleets
-from tripweave.operators.enrich import MAX_BROADCAST_ROWS, attach_zones
+from tripweave.operators.enrich import (
+    MAX_BROADCAST_ROWS,
+    ROLES,
+    attach_zones,
+    fits_broadcast,
+    join_statistics,
+    zone_matches,
+)
 from tripweave.operators.quality import clean
 from tripweave.schemas import PREPARED_COLUMNS
 from tripweave.sources.layout import TripTables
@@ -139,16 +146,25 @@ def trip_cleanup_job(spark: SparkSession, tables: TripTables, output_path: str,
 
 def stage_row_counts(yellow_raw: DataFrame, green_raw: DataFrame, zones: DataFrame,
                      window: DayWindow) -> DataFrame:
-    """Rows at each stage of the cleanup, as one small table computed in one Spark job."""
-    clean_yellow = clean_fleet(yellow_raw, YELLOW, window)
-    clean_green = clean_fleet(green_raw, GREEN, window)
-    prepared = attach_zones(union_fleets(clean_yellow, clean_green), zones)
-    stages = [("raw_yellow", yellow_raw), ("raw_green", green_raw),
-              ("clean_yellow", clean_yellow), ("clean_green", clean_green),
-              ("prepared", prepared)]
-    parts = [frame.agg(F.count(F.lit(1)).alias("num_rows"))
-             .select(F.lit(name).alias("stage"), "num_rows") for name, frame in stages]
-    return reduce(DataFrame.unionAll, parts)
+    """Rows at each stage of the cleanup, as one small table.
+
+    Raw counts come from file metadata.  Both cleaned counts and the prepared
+    count come from one pass over the cleaned trips: a trip becomes as many
+    prepared rows as its pickup matches times its dropoff matches in the lookup.
+    """
+    trips = union_fleets(clean_fleet(yellow_raw, YELLOW, window), clean_fleet(green_raw, GREEN, window))
+    matches = zone_matches(zones)
+    small = fits_broadcast(matches)
+    counted = trips.select("taxi_type", *(foreign_key for foreign_key, _ in ROLES))
+    for foreign_key, prefix in ROLES:
+        side = matches.select(F.col("zone_key").alias(foreign_key), F.col("matches").alias(prefix))
+        counted = join_statistics(counted, side, [foreign_key], small, "left")
+    rows = F.coalesce(F.sum(F.col("pickup") * F.col("dropoff")), F.lit(0))
+    cleaned = counted.agg(F.count_if(F.col("taxi_type") == "yellow").alias("clean_yellow"),
+                          F.count_if(F.col("taxi_type") == "green").alias("clean_green"), rows.alias("prepared"))
+    raw = [frame.agg(F.count(F.lit(1)).alias("num_rows")).select(F.lit(name).alias("stage"), "num_rows")
+           for name, frame in (("raw_yellow", yellow_raw), ("raw_green", green_raw))]
+    return reduce(DataFrame.unionAll, [*raw, cleaned.unpivot([], cleaned.columns, "stage", "num_rows")])
 
 
 # ---------------------------------------------------------------------------

@@ -30,6 +30,7 @@ from tripweave.plans.cleanup import (
     read_sources,
 )
 from tripweave.schemas import GREEN_SCHEMA, PREPARED_COLUMNS, YELLOW_SCHEMA, ZONE_SCHEMA
+from tripweave.sources.landing import data_files, replace_partitions
 from tripweave.sources.layout import TripTables
 
 log = logging.getLogger(__name__)
@@ -62,11 +63,11 @@ def _ledger_path(table_path: str) -> str:
 def finished_months(spark: SparkSession, table_path: str) -> set[str]:
     """Months the ledger records as fully written; empty when nothing has run yet.
 
-    Appending an empty frame creates the ledger on first use, so reading it
-    never depends on whether an earlier run got as far as its first month.
+    Reading never creates the ledger.
     """
     ledger = _ledger_path(table_path)
-    spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(ledger)
+    if not data_files(spark, ledger):
+        return set()
     return {r["file_month"] for r in spark.read.schema(LEDGER_SCHEMA).parquet(ledger).collect()}
 
 
@@ -103,8 +104,7 @@ def incremental_cleanup_by_month(spark: SparkSession, tables: TripTables, table_
         if month in done:
             continue
         rows = clean_month(spark, tables, month, start, end)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("taxi_type", "file_month").parquet(table_path))
+        replace_partitions(rows, table_path, ["taxi_type", "file_month"], f"file_month={month}")
         _record_finished(spark, table_path, month)
         log.info("finished month %s", month)
         ran.append(month)
@@ -125,14 +125,13 @@ def merge_delivery(spark: SparkSession, tables: TripTables, month: str, table_pa
     """Clean one delivered month and merge its rows under their own pickup months.
 
     The table is partitioned by ``taxi_type``, ``pickup_month`` and then the
-    delivering ``file_month``; dynamic overwrite replaces only this delivery's
-    sub-partitions, so partitions written by other deliveries only gain rows
-    and rerunning a delivery never adds its rows twice.
+    delivering ``file_month``.  All sub-partitions of this delivery are
+    replaced, also those that a corrected delivery no longer fills; other
+    deliveries' files stay untouched.
     """
     rows = clean_month(spark, tables, month, start, end)
-    (rows.withColumn("pickup_month", month_label(F.col("pickup_datetime")))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("taxi_type", "pickup_month", "file_month").parquet(table_path))
+    replace_partitions(rows.withColumn("pickup_month", month_label(F.col("pickup_datetime"))), table_path,
+                       ["taxi_type", "pickup_month", "file_month"], f"file_month={month}")
 
 
 def merge_late_trips_by_pickup_month(spark: SparkSession, tables: TripTables, table_path: str,

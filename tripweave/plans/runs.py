@@ -390,8 +390,7 @@ def prepared_trips_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     checks = audit.prepared_trips_invariants(spark.read.parquet(out),
                                              read_zone_lookup(spark, _tables(data_dir).zones),
                                              cleanup.default_window())
-    audit.assert_invariants(checks)
-    return checks
+    return audit.assert_invariants(checks)
 
 
 # --- landing and incremental runs ------------------------------------------------
@@ -411,10 +410,9 @@ def land_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_trip_month(spark: SparkSession, data_dir: str, month: str = "2022-06") -> DataFrame:
     """Land everything, re-land one month over it and read the whole table back."""
     table = _land_all(spark, data_dir)
-    landing.parse_month(month)
     y, g, _ = _raw(spark, data_dir)
     pick = F.col("file_month") == F.lit(month)
-    landing.land_trips(landing.tag_for_landing(y.where(pick), g.where(pick)), table)
+    landing.land_trips(landing.tag_for_landing(y.where(pick), g.where(pick)), table, month)
     return landing.read_landed(spark, table)
 
 
@@ -481,14 +479,6 @@ def stream_zone_tipping(spark: SparkSession, data_dir: str) -> DataFrame:
         streams.latest_versions(spark, f"{run}/updates", reports.DROPOFF_KEYS))
 
 
-def stream_late_trip_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream hourly pickup counts per zone with a one-hour watermark; read them back."""
-    run = new_run_dir(spark, "stream_late_drop")
-    counts = streams.hourly_counts_with_watermark(_prepared_stream(spark, data_dir))
-    streams.run_to_end(streams.append_to_table(counts, f"{run}/hourly", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/hourly")
-
-
 # --- graph and models ----------------------------------------------------------------
 
 def zone_flow_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

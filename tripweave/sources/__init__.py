@@ -3,7 +3,6 @@
 from tripweave.sources.trips import (
     SchemaDriftError,
     read_green_trips,
-    read_trip_groups,
     read_trips,
     read_yellow_trips,
 )
@@ -12,7 +11,6 @@ from tripweave.sources.zones import read_zone_lookup
 __all__ = [
     "SchemaDriftError",
     "read_green_trips",
-    "read_trip_groups",
     "read_trips",
     "read_yellow_trips",
     "read_zone_lookup",

@@ -1,9 +1,9 @@
 """Landing raw trips in one table partitioned by fleet, year and month of the delivering file.
 
 The landed table lets one month be reloaded or read alone.  Writes use
-dynamic partition overwrite, so landing a month replaces exactly the
-partitions present in the new rows and leaves every other month's files
-untouched; rerunning a landing is therefore idempotent.  Reads of one month
+dynamic partition overwrite, and a month that is landed again is replaced as a
+whole, also where a fleet has no rows left in it. Every other month's files
+stay untouched; rerunning a landing is therefore idempotent.  Reads of one month
 filter on the partition columns, which Spark turns into partition pruning:
 only that month's folders are listed and scanned.
 
@@ -14,6 +14,9 @@ hot month never funnels into one task.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,14 +53,49 @@ def tag_for_landing(yellow_raw: DataFrame, green_raw: DataFrame) -> DataFrame:
     return both.select(*LANDED_COLUMNS)
 
 
-def land_trips(rows: DataFrame, table_path: str) -> None:
-    """Write landed rows, replacing only the (fleet, year, month) partitions they contain."""
+def data_files(spark: SparkSession, folder: str) -> set[str]:
+    """The data files of a table's folder; none if the folder does not exist yet."""
+    try:
+        return set(spark.read.schema("unread int").parquet(folder).inputFiles())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+
+
+def replace_partitions(rows: DataFrame, table_path: str, partition_by: list[str],
+                       whole: str | None = None) -> None:
+    """Write ``rows``, replacing the partitions they fall in and leaving other partitions' files alone.
+
+    ``whole`` names partitions that the rows replace as a whole, as a piece of
+    their folders' path such as ``year=2022/month=6``: those that get no row end
+    up empty.  They are the ones whose files outlive the write, so a run that was
+    stopped in between is mended by running it again.
+    """
+    def held() -> set[str]:
+        return {f for f in data_files(spark, table_path) if f"/{whole}/" in f} if whole else set()
+
+    spark = rows.sparkSession
+    before = held()
     (rows.write
      .mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-     .partitionBy(*PARTITION_COLUMNS)
+     .partitionBy(*partition_by)
      .parquet(table_path))
+    nothing = spark.createDataFrame([], rows.drop(*partition_by).schema)
+    for folder in sorted({unquote(f.rsplit("/", 1)[0]) for f in before & held()}):
+        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+
+def land_trips(rows: DataFrame, table_path: str, month: str | None = None) -> None:
+    """Write landed rows, replacing the (fleet, year, month) partitions they contain.
+
+    With ``month`` (``'YYYY-MM'``) the rows are all there is of that delivering
+    month: a fleet without rows in it loses the ones it had.
+    """
+    whole = "year={}/month={}".format(*parse_month(month)) if month else None
+    replace_partitions(rows, table_path, PARTITION_COLUMNS, whole)
 
 
 def read_landed(spark: SparkSession, table_path: str) -> DataFrame:

@@ -3,18 +3,22 @@
 Monthly trip files are not always written with the same physical types: an id
 stored as 32-bit in one month and 64-bit in the next, or a passenger count
 stored as an integer in some months and a double in others.  Spark's Parquet
-reader widens 32-bit to 64-bit integers under a declared schema, but refuses
-an integer column read as a double, and ``mergeSchema`` refuses the mix too.
-So files are read in groups of one physical layout each, every group is cast
-to the declared types, and the groups are unioned.  Casts are allowed only
-where no value can change; anything else fails before any row is read.
+reader refuses an integer column read as a double, and reads a column that a
+file lacks as NULL.  So the footers are compared with the declared schema
+before any row is read: files of one physical layout are read together, cast
+to the declared types where no value can change, and the groups are unioned.
+Anything else fails.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,84 +26,81 @@ from tripweave.schemas import GREEN_SCHEMA, YELLOW_SCHEMA
 
 
 class SchemaDriftError(ValueError):
-    """A file group has a column that cannot be read losslessly as its declared type."""
+    """A file has a column that cannot be read losslessly as its declared type, or lacks one."""
 
 
-_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-
 # File names read from a trip folder.
 PARQUET_FILES = "*.parquet"
 
+# Types whose every value the declared type holds exactly; 64-bit integers are checked as they are read.
+_WIDENS = {T.IntegerType: (T.ByteType, T.ShortType),
+           T.LongType: (T.ByteType, T.ShortType, T.IntegerType),
+           T.DoubleType: (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType)}
+_LARGEST_EXACT = 2**53
 
-def _widens(physical: T.DataType, declared: T.DataType) -> bool:
-    if physical == declared:
-        return True
-    if isinstance(declared, T.LongType):
-        return isinstance(physical, (T.ByteType, T.ShortType, T.IntegerType))
-    if isinstance(declared, T.DoubleType):
-        # Integers are whole numbers; 64-bit ones are exact up to 2**53, which
-        # covers counts and ids.  Floats widen exactly.
-        return isinstance(physical, (*_INTEGRAL, T.FloatType))
-    if isinstance(declared, T.IntegerType):
-        return isinstance(physical, (T.ByteType, T.ShortType))
-    return False
+# Part files of one Spark write carry its id and share one layout.
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})")
+_FOOTER_THREADS = 16
 
 
 def _paths(paths: str | Iterable[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def _files_by_layout(spark: SparkSession, uris: Iterable[str]) -> dict[T.StructType, list[str]]:
+    """Files grouped by the schema in their footers; one footer is opened per file or Spark write."""
+    writes: dict[str, list[str]] = {}
+    for uri in uris:
+        found = _WRITE_ID.search(uri)
+        writes.setdefault(found[1] if found else uri, []).append(unquote(uri))
+    with ThreadPoolExecutor(_FOOTER_THREADS) as pool:
+        layouts = pool.map(lambda files: spark.read.parquet(files[0]).schema, writes.values())
+        groups: dict[T.StructType, list[str]] = {}
+        for layout, files in zip(layouts, writes.values(), strict=True):
+            groups.setdefault(layout, []).extend(files)
+    return groups
+
+
+def _as_declared(field: T.StructField, layout: T.StructType, example: str) -> Column:
+    """The column of ``layout`` that holds ``field``, cast to its declared type."""
+    found = next((f for f in layout.fields if f.name.lower() == field.name.lower()), None)
+    if found is None:
+        raise SchemaDriftError(f"column {field.name} missing from {example}")
+    column, stored, declared = F.col(f"`{found.name}`"), found.dataType, field.dataType
+    if stored == declared:
+        return column.alias(field.name)
+    if not isinstance(stored, _WIDENS.get(type(declared), ())):
+        raise SchemaDriftError(f"column {field.name} is stored as {stored.simpleString()} in {example} "
+                               f"and cannot be read as {declared.simpleString()}")
+    cast = column.cast(declared)
+    if isinstance(stored, T.LongType):
+        too_large = F.raise_error(F.lit(f"column {field.name} has a value too large for a double"))
+        cast = F.when(~column.between(-_LARGEST_EXACT, _LARGEST_EXACT), too_large).otherwise(cast)
+    return cast.alias(field.name)
+
+
 def read_trips(spark: SparkSession, paths: str | Iterable[str], schema: T.StructType,
                recursive: bool = False) -> DataFrame:
-    """Read Parquet trip files of one physical layout with a declared schema.
+    """Read Parquet trip files as one table of declared types, whatever types each file stores.
 
     ``paths`` are files or directories; in a directory only ``*.parquet`` files
     are read (other files, such as notes or checksums, are ignored), and
     ``recursive=True`` also descends into sub-folders such as ``<fleet>/<year>/``.
-    A column whose stored type the reader cannot convert fails the read loudly.
-    """
-    reader = spark.read.schema(schema).option("pathGlobFilter", PARQUET_FILES)
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    return reader.parquet(*_paths(paths))
-
-
-def read_trip_groups(spark: SparkSession, groups: Sequence[str | Iterable[str]],
-                     schema: T.StructType, recursive: bool = False) -> DataFrame:
-    """Read several file groups whose physical types differ as one table of declared types.
-
-    Each group's layout comes from its own Parquet footer.  Every declared
-    column must be present in every group and widen losslessly to its declared
-    type, otherwise ``SchemaDriftError`` is raised before any data is read.
-    Columns a group has beyond the declared ones are ignored.
+    A declared column that a file lacks or that does not widen losslessly raises
+    ``SchemaDriftError`` before any row is read.  Further columns are ignored.
     """
-    if not groups:
-        raise ValueError("no file groups given")
-    frames = []
-    for group in groups:
-        reader = spark.read.option("pathGlobFilter", PARQUET_FILES)
-        if recursive:
-            reader = reader.option("recursiveFileLookup", "true")
-        raw = reader.parquet(*_paths(group))
-        physical = {f.name.lower(): f for f in raw.schema.fields}
-        cols = []
-        for field in schema.fields:
-            found = physical.get(field.name.lower())
-            if found is None:
-                raise SchemaDriftError(f"column {field.name} missing from files {group!r}")
-            if not _widens(found.dataType, field.dataType):
-                raise SchemaDriftError(
-                    f"column {field.name} is stored as {found.dataType.simpleString()} in "
-                    f"{group!r} and cannot be read as {field.dataType.simpleString()}")
-            c = F.col(found.name)
-            if found.dataType != field.dataType:
-                c = c.cast(field.dataType)
-            cols.append(c.alias(field.name))
-        frames.append(raw.select(cols))
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    def reader() -> DataFrameReader:
+        return (spark.read.option("pathGlobFilter", PARQUET_FILES)
+                .option("recursiveFileLookup", str(recursive).lower()))
+
+    declared = reader().schema(schema).parquet(*_paths(paths))
+    groups = [(files, layout, [_as_declared(field, layout, files[0]) for field in schema.fields])
+              for layout, files in _files_by_layout(spark, declared.inputFiles()).items()]
+    types = {field.name: field.dataType for field in schema.fields}
+    if all(types.items() <= {f.name: f.dataType for f in layout.fields}.items() for _, layout, _ in groups):
+        return declared
+    return reduce(DataFrame.unionByName,
+                  (spark.read.schema(layout).parquet(*files).select(columns) for files, layout, columns in groups))
 
 
 def read_yellow_trips(spark: SparkSession, paths: str | Iterable[str],
