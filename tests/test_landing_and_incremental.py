@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+import tempfile
 from collections import Counter
 
 import pyarrow as pa
@@ -43,6 +44,13 @@ def _land(spark, tables, table):
     landing.land_trips(landing.tag_for_landing(y, g), table)
 
 
+@pytest.fixture(scope="module")
+def landed(spark, tables):
+    table = f"{tempfile.mkdtemp(prefix='tripweave-test-')}/landed"
+    _land(spark, tables, table)
+    return table
+
+
 def test_landing_keeps_every_raw_row(spark, tables, scratch):
     table = f"{scratch}/landed"
     _land(spark, tables, table)
@@ -89,24 +97,29 @@ def test_reloading_a_month_removes_a_fleet_that_no_longer_delivers(spark, tables
 
 
 def test_a_corrected_delivery_empties_pickup_months_it_no_longer_fills(spark, tables, scratch):
-    table = f"{scratch}/by_pickup"
-    incremental.merge_delivery(spark, tables, "2022-03", table)
+    table, raw = f"{scratch}/by_pickup", f"{scratch}/landed"
+    _land(spark, tables, raw)
+    incremental.merge_delivery(spark, raw, tables.zones, "2022-03", table)
     assert incremental.read_by_pickup_month(spark, table).where("pickup_month = '2022-02'").count() > 0
     # A made-up correction: the delivery without its late rows.
     y, g, _ = cleanup.read_sources(spark, tables)
-    y.where("tpep_pickup_datetime >= '2022-03-01'").write.parquet(f"{scratch}/yellow")
-    g.where("lpep_pickup_datetime >= '2022-03-01'").write.parquet(f"{scratch}/green")
-    corrected = TripTables(f"{scratch}/yellow", f"{scratch}/green", tables.zones)
-    incremental.merge_delivery(spark, corrected, "2022-03", table)
+    corrected = landing.tag_for_landing(
+        y.where("file_month = '2022-03' and tpep_pickup_datetime >= '2022-03-01'"),
+        g.where("file_month = '2022-03' and lpep_pickup_datetime >= '2022-03-01'"))
+    landing.land_trips(corrected, raw, "2022-03")
+    incremental.merge_delivery(spark, raw, tables.zones, "2022-03", table)
     merged = incremental.read_by_pickup_month(spark, table)
     assert merged.where("pickup_month < '2022-03'").count() == 0
-    assert merged.count() == incremental.clean_month(spark, corrected, "2022-03").count() > 0
+    assert merged.count() == incremental.clean_month(spark, raw, tables.zones, "2022-03").count() > 0
 
 
-def test_reading_one_month_prunes_partitions(spark, tables, scratch):
-    table = f"{scratch}/landed"
-    _land(spark, tables, table)
-    march = landing.read_landed_month(spark, table, 2022, 3)
+def test_reading_and_cleaning_one_month_prune_partitions(spark, tables, landed):
+    march = landing.read_landed_month(spark, landed, 2022, 3)
+    cleaned = io.StringIO()
+    with contextlib.redirect_stdout(cleaned):
+        incremental.clean_month(spark, landed, tables.zones, "2022-03").explain("formatted")
+    scans = [line for line in cleaned.getvalue().splitlines() if line.startswith("PartitionFilters")]
+    assert len(scans) == 2 and all("= 2022)" in s and "= 3)" in s and "taxi_type" in s for s in scans)
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         march.explain("formatted")
@@ -125,33 +138,33 @@ def test_month_labels_are_validated():
             landing.parse_month(bad)
 
 
-def test_incremental_run_restarts_where_it_stopped(spark, tables, scratch):
+def test_incremental_run_restarts_where_it_stopped(spark, tables, landed, scratch):
     table = f"{scratch}/prepared"
-    first = incremental.incremental_cleanup_by_month(spark, tables, table, months=["2022-01", "2022-02"])
+    first = incremental.incremental_cleanup_by_month(spark, landed, tables.zones, table, months=["2022-01", "2022-02"])
     assert first == ["2022-01", "2022-02"]
     # A stop in the middle of March: some of its rows are written, the month is not recorded.
-    partial = incremental.clean_month(spark, tables, "2022-03").limit(5)
+    partial = incremental.clean_month(spark, landed, tables.zones, "2022-03").limit(5)
     (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("taxi_type", "file_month").parquet(table))
-    rest = incremental.incremental_cleanup_by_month(spark, tables, table)
+    rest = incremental.incremental_cleanup_by_month(spark, landed, tables.zones, table)
     assert rest[0] == "2022-03" and "2022-01" not in rest
     result = incremental.read_prepared_partitioned(spark, table)
     assert _multiset(result) == _multiset(cleanup.prepared_trips(spark, tables))
     ledger = spark.read.parquet(f"{table}_finished_months").collect()
     assert len(ledger) == len({r[0] for r in ledger})
-    assert incremental.incremental_cleanup_by_month(spark, tables, table) == []
+    assert incremental.incremental_cleanup_by_month(spark, landed, tables.zones, table) == []
 
 
-def test_late_rows_merge_into_their_pickup_month(spark, tables, scratch):
+def test_late_rows_merge_into_their_pickup_month(spark, tables, landed, scratch):
     table = f"{scratch}/by_pickup"
-    incremental.merge_late_trips_by_pickup_month(spark, tables, table)
+    incremental.merge_late_trips_by_pickup_month(spark, landed, tables.zones, table)
     merged = incremental.read_by_pickup_month(spark, table)
     assert merged.where(F.col("pickup_month") != month_label(F.col("pickup_datetime"))).count() == 0
     late = merged.where(F.col("pickup_month") != F.col("file_month")).count()
     assert late > 0
     expected = _multiset(cleanup.prepared_trips(spark, tables))
     assert _multiset(incremental.read_prepared_partitioned(spark, table, ("pickup_month",))) == expected
-    incremental.merge_delivery(spark, tables, "2022-02", table)
+    incremental.merge_delivery(spark, landed, tables.zones, "2022-02", table)
     assert _multiset(incremental.read_prepared_partitioned(spark, table, ("pickup_month",))) == expected
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same_rows, duck_columns, duck_rows, spark_rows
 from tripweave.operators import reports
-from tripweave.plans import analysis, cleanup, runs
+from tripweave.plans import analysis, cleanup, editions, runs
 from tripweave.sources import landing
 from tripweave.streaming import jobs as stream_jobs
 
@@ -15,6 +15,7 @@ CASES = {
     "read_landed_month": (runs.read_landed_month, landing.LANDED_MARCH_SQL),
     "incremental_cleanup_by_month": (runs.incremental_cleanup_by_month, cleanup.PREPARED_TRIPS_SQL),
     "merge_late_trips_by_pickup_month": (runs.merge_late_trips_by_pickup_month, cleanup.PREPARED_TRIPS_SQL),
+    "year_to_date_reports": (runs.year_to_date_reports, editions.YEAR_TO_DATE_REPORTS_SQL),
     "stream_trip_cleanup": (runs.stream_trip_cleanup, cleanup.PREPARED_TRIPS_SQL),
     "stream_dedupe_raw_trips": (runs.stream_dedupe_raw_trips, "SELECT DISTINCT * FROM yellow_trips"),
     "stream_zone_demand_windows": (runs.stream_zone_demand_windows,

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows, duck_columns, duck_rows, spark_rows
-from tripweave.operators import approx, audit_sql, demand, models, routes, summaries
+from tripweave.operators import approx, audit_sql, demand, models, monitoring, routes, summaries
 from tripweave.plans import cleanup, runs
 
 P = cleanup.over_prepared
@@ -45,6 +45,14 @@ CASES = {
     "approx_top_routes": (runs.approx_top_routes, P(approx.TOP_ROUTE_COUNTS_SQL)),
     "zone_demand_forecast": (runs.zone_demand_forecast, P(models.ZONE_DEMAND_FORECAST_SQL)),
     "demand_forecast_backtest": (runs.demand_forecast_backtest, P(models.DEMAND_FORECAST_BACKTEST_SQL)),
+    "raw_feed_profile": (runs.raw_feed_profile, monitoring.RAW_FEED_PROFILE_SQL),
+    "congestion_surcharge_coverage": (runs.congestion_surcharge_coverage,
+                                      P(monitoring.CONGESTION_SURCHARGE_COVERAGE_SQL,
+                                        cleanup.TRIPS_WITH_MISSING_CHARGES_SQL)),
+    "trip_time_by_weekday_and_hour": (runs.trip_time_by_weekday_and_hour,
+                                      P(monitoring.TRIP_TIME_BY_WEEKDAY_AND_HOUR_SQL)),
+    "shared_ride_potential": (runs.shared_ride_potential,
+                              P(monitoring.SHARED_RIDE_POTENTIAL_SQL, cleanup.CLEAN_TRIPS_SQL)),
     "rejected_trips_quarantine": (runs.rejected_trips_quarantine, audit_sql.REJECTED_TRIPS_SQL),
     "rejection_summary": (runs.rejection_summary, audit_sql.REJECTION_SUMMARY_SQL),
     "vendor_quality_by_month": (runs.vendor_quality_by_month, audit_sql.VENDOR_QUALITY_BY_MONTH_SQL),

@@ -28,8 +28,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripweave", description=__doc__.splitlines()[0])
     jobs = parser.add_subparsers(dest="job", required=True)
     clean = jobs.add_parser("cleanup", help="write the prepared trip table")
-    clean.add_argument("--yellow", required=True, help="street-hail fleet trip files or folder")
-    clean.add_argument("--green", required=True, help="outer-area fleet trip files or folder")
+    clean.add_argument("--yellow", required=True, nargs="+", help="street-hail fleet trip files or folders")
+    clean.add_argument("--green", required=True, nargs="+", help="outer-area fleet trip files or folders")
+    clean.add_argument("--nested", action="store_true", help="also read trip files in sub-folders, such as one per year")
     clean.add_argument("--zones", required=True, help="zone lookup (.csv or Parquet)")
     clean.add_argument("--start", default=DEFAULT_START, help="first day of the window, YYYY-MM-DD")
     clean.add_argument("--end", default=DEFAULT_END, help="last day of the window, YYYY-MM-DD")
@@ -45,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName(f"tripweave-{args.job}").getOrCreate()
     if args.job == "cleanup":
-        counts = trip_cleanup_job(spark, TripTables(args.yellow, args.green, args.zones),
+        counts = trip_cleanup_job(spark, TripTables(args.yellow, args.green, args.zones, args.nested),
                                   args.output, args.start, args.end)
         print(json.dumps(counts.__dict__))
     else:

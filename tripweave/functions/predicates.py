@@ -91,8 +91,8 @@ def times_in_window(df: DataFrame, window: DayWindow,
     return cond
 
 
-def charges_valid(df: DataFrame, charges: list[str]) -> Column:
-    """True when every listed charge the frame has is non-NULL and ``>= 0``.
+def charges_valid(df: DataFrame, charges: list[str], missing_ok: bool = False) -> Column:
+    """True when every listed charge the frame has is non-NULL (unless ``missing_ok``) and ``>= 0``.
 
     Names are matched case-insensitively, as Spark resolves them, so a column
     spelled ``Airport_fee`` is checked rather than silently skipped.  Listed
@@ -105,5 +105,6 @@ def charges_valid(df: DataFrame, charges: list[str]) -> Column:
         actual = present.get(name.lower())
         if actual is not None:
             c = F.col(actual)
-            cond = cond & c.isNotNull() & (c >= F.lit(0.0))
+            valid = c >= F.lit(0.0)
+            cond = cond & (c.isNull() | valid if missing_ok else c.isNotNull() & valid)
     return cond

@@ -25,9 +25,13 @@ def filter_time_window(trips: DataFrame, window: DayWindow) -> DataFrame:
     return trips.filter(times_in_window(trips, window))
 
 
-def clean(trips: DataFrame, window: DayWindow, charges: list[str] = CHECKED_CHARGES) -> DataFrame:
-    """Both rules as one filter, which Catalyst pushes into the Parquet scan."""
-    return trips.filter(charges_valid(trips, charges) & times_in_window(trips, window))
+def clean(trips: DataFrame, window: DayWindow, charges: list[str] = CHECKED_CHARGES,
+          missing_ok: bool = False) -> DataFrame:
+    """Both rules as one filter, which Catalyst pushes into the Parquet scan.
+
+    With ``missing_ok`` a NULL charge does not drop a trip.
+    """
+    return trips.filter(charges_valid(trips, charges, missing_ok) & times_in_window(trips, window))
 
 
 def first_failed_rule(trips: DataFrame, window: DayWindow, pickup_known: Column,

@@ -58,6 +58,27 @@ def report_groups(prepared: DataFrame) -> DataFrame:
                  F.grouping_id().alias("set_id")))
 
 
+# Columns that the reports average.
+_AVERAGED = {"avg_tip": "tip_amount", "avg_fare": "total_amount", "avg_distance": "trip_distance"}
+
+
+def report_sums(prepared: DataFrame) -> DataFrame:
+    """The groups of ``report_groups`` with sums and counts, which add up over months."""
+    cols = [*DROPOFF_KEYS, "pickup_zone"]
+    sums = [part for name, column in _AVERAGED.items()
+            for part in (F.sum(column).alias(f"{name}_sum"), F.count(column).alias(f"{name}_n"))]
+    return (prepared.groupingSets([DROPOFF_KEYS, ROUTE_NAME_KEYS], *cols)
+            .agg(F.count_if(tipped()).alias("total_tippers"), F.count(F.lit(1)).alias("num_rows"), *sums,
+                 F.grouping_id().alias("set_id")))
+
+
+def groups_from_sums(sums: DataFrame) -> DataFrame:
+    """``report_groups`` over all trips behind the sums of several months."""
+    averages = [F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_n")).alias(name) for name in _AVERAGED]
+    return (sums.groupBy("set_id", *DROPOFF_KEYS, "pickup_zone")
+            .agg(F.sum("total_tippers").alias("total_tippers"), F.sum("num_rows").alias("num_rows"), *averages))
+
+
 def dropoff_stats_from_groups(groups: DataFrame) -> DataFrame:
     return (groups.where(F.col("set_id") == DROPOFF_SET_ID)
             .select(*DROPOFF_KEYS, "avg_tip", "total_tippers", "num_rows", "avg_fare"))

@@ -58,33 +58,38 @@ def route_fare_outliers(prepared: DataFrame, min_trips: int = 30, limit: float =
 
 
 def route_duration_stats(prepared: DataFrame) -> DataFrame:
-    """Trip count, mean and exact median duration in minutes per route, over positive durations.
+    """Trip count, mean and exact median duration in minutes per route."""
+    return duration_stats(prepared, ROUTE_KEYS)
+
+
+def duration_stats(trips: DataFrame, keys: list[str]) -> DataFrame:
+    """Trip count, mean and exact median duration in minutes per group, over positive durations.
 
     The median of an even count is the mean of the two middle durations.  It
-    is read off a per-route histogram (distinct duration and its count, built
+    is read off a per-group histogram (distinct duration and its count, built
     with partial aggregation) whose running counts come from a window.  Spark's
     exact ``median`` would also aggregate value counts, but it keeps a group's
     distinct values in one in-memory buffer; the window sorts them with Spark's
-    external sorter, which spills to disk when a hot route has many of them.
+    external sorter, which spills to disk when a hot group has many of them.
     """
     micros = duration_micros(F.col("pickup_datetime"), F.col("dropoff_datetime"))
-    histogram = (prepared.select(*ROUTE_KEYS, micros.alias("d"))
+    histogram = (trips.select(*keys, micros.alias("d"))
                  .where(F.col("d") > 0)
-                 .groupBy(*ROUTE_KEYS, "d")
+                 .groupBy(*keys, "d")
                  .agg(F.count(F.lit(1)).alias("c")))
-    route = Window.partitionBy(*ROUTE_KEYS)
-    upto = route.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (histogram.withColumn("cum", F.sum("c").over(upto))
-              .withColumn("n", F.sum("c").over(route)))
+              .withColumn("n", F.sum("c").over(group)))
     lo_pos = F.floor((F.col("n") + 1) / 2)
     hi_pos = F.floor(F.col("n") / 2) + 1
     minute = F.lit(float(MICROS_PER_MINUTE))
-    return (ranked.groupBy(*ROUTE_KEYS)
+    return (ranked.groupBy(*keys)
             .agg(F.sum("c").alias("num_trips"),
                  F.sum(F.col("d").cast("double") * F.col("c")).alias("_total"),
                  F.min(F.when(F.col("cum") >= lo_pos, F.col("d"))).alias("_lo"),
                  F.min(F.when(F.col("cum") >= hi_pos, F.col("d"))).alias("_hi"))
-            .select(*ROUTE_KEYS, "num_trips",
+            .select(*keys, "num_trips",
                     (F.col("_total") / F.col("num_trips") / minute).alias("avg_minutes"),
                     ((F.col("_lo") + F.col("_hi")) / 2 / minute).alias("median_minutes")))
 

@@ -79,8 +79,13 @@ def trip_analysis_job(spark: SparkSession, prepared_path: str, out: ReportPaths)
 
 def read_reports(spark: SparkSession, out: ReportPaths) -> DataFrame:
     """The three written reports stacked with a ``report`` column; absent measures are NULL."""
-    parts = [spark.read.parquet(path).withColumn("report", F.lit(name))
-             for name, path in (("tips", out.tips), ("fares", out.fares), ("routes", out.routes))]
+    return stacked_reports(*(spark.read.parquet(path) for path in (out.tips, out.fares, out.routes)))
+
+
+def stacked_reports(tips: DataFrame, fares: DataFrame, routes: DataFrame) -> DataFrame:
+    """The three reports as one table with a ``report`` column."""
+    parts = [frame.withColumn("report", F.lit(name))
+             for name, frame in (("tips", tips), ("fares", fares), ("routes", routes))]
     stacked = parts[0].unionByName(parts[1], allowMissingColumns=True) \
                       .unionByName(parts[2], allowMissingColumns=True)
     return stacked.select(*REPORT_COLUMNS)

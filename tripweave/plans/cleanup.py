@@ -11,6 +11,7 @@ frame being written instead of running the pipeline a second time.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -45,21 +46,22 @@ def default_window() -> DayWindow:
     return parse_day_window(DEFAULT_START, DEFAULT_END)
 
 
-def clean_fleet(raw: DataFrame, spec: FleetSpec, window: DayWindow) -> DataFrame:
+def clean_fleet(raw: DataFrame, spec: FleetSpec, window: DayWindow, missing_ok: bool = False) -> DataFrame:
     """Conform one fleet, then keep rows with valid charges and times inside ``window``."""
-    return clean(conform(raw, spec), window)
+    return clean(conform(raw, spec), window, missing_ok=missing_ok)
 
 
 def prepare_trips(yellow_raw: DataFrame, green_raw: DataFrame, zones: DataFrame,
                   window: DayWindow, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-                  keep: tuple[str, ...] = ()) -> DataFrame:
+                  keep: tuple[str, ...] = (), missing_ok: bool = False) -> DataFrame:
     """Prepared trips: both fleets cleaned, unioned by name, with pickup and dropoff zones.
 
     ``keep`` names raw columns that the cleanup usually drops, to have them last.
+    ``missing_ok`` also keeps trips with a NULL charge.
     """
     yellow, green = (replace(spec, drops=tuple(c for c in spec.drops if c not in keep)) for spec in (YELLOW, GREEN))
-    combined = union_fleets(clean_fleet(yellow_raw, yellow, window),
-                            clean_fleet(green_raw, green, window))
+    combined = union_fleets(clean_fleet(yellow_raw, yellow, window, missing_ok),
+                            clean_fleet(green_raw, green, window, missing_ok))
     enriched = attach_zones(combined, zones, max_broadcast_rows=max_broadcast_rows)
     extra = [c for c in enriched.columns if c not in PREPARED_COLUMNS]
     return enriched.select(*PREPARED_COLUMNS, *extra)
@@ -89,16 +91,17 @@ def delivered_months_of(yellow_raw: DataFrame, green_raw: DataFrame) -> list[str
 
 
 def read_sources(spark: SparkSession, tables: TripTables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (read_yellow_trips(spark, tables.yellow),
-            read_green_trips(spark, tables.green),
+    return (read_yellow_trips(spark, tables.yellow, tables.nested),
+            read_green_trips(spark, tables.green, tables.nested),
             read_zone_lookup(spark, tables.zones))
 
 
 def prepared_trips(spark: SparkSession, tables: TripTables,
-                   start: str = DEFAULT_START, end: str = DEFAULT_END, keep: tuple[str, ...] = ()) -> DataFrame:
+                   start: str = DEFAULT_START, end: str = DEFAULT_END, keep: tuple[str, ...] = (),
+                   missing_ok: bool = False) -> DataFrame:
     """The prepared-trip plan over raw files, without writing it."""
     window = parse_day_window(start, end)
-    return prepare_trips(*read_sources(spark, tables), window, keep=keep)
+    return prepare_trips(*read_sources(spark, tables), window, keep=keep, missing_ok=missing_ok)
 
 
 @dataclass(frozen=True)
@@ -118,7 +121,8 @@ def count_rows(**frames: DataFrame) -> dict[str, int]:
 
 
 def trip_cleanup_job(spark: SparkSession, tables: TripTables, output_path: str,
-                     start: str = DEFAULT_START, end: str = DEFAULT_END) -> CleanupCounts:
+                     start: str = DEFAULT_START, end: str = DEFAULT_END,
+                     partition_by: Iterable[str] = ()) -> CleanupCounts:
     """Write the prepared trip table to ``output_path``, replacing earlier output.
 
     The window is validated before anything is read or written.  A rerun
@@ -131,7 +135,7 @@ def trip_cleanup_job(spark: SparkSession, tables: TripTables, output_path: str,
     prepared = prepare_trips(yellow, green, zones, window)
     observed = Observation("prepared_rows")
     (prepared.observe(observed, F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").parquet(output_path))
+     .write.mode("overwrite").partitionBy(*partition_by).parquet(output_path))
     raw = count_rows(yellow=yellow, green=green)
     counts = CleanupCounts(raw_yellow=raw["yellow"], raw_green=raw["green"],
                            prepared=int(observed.get["rows"]))
@@ -223,13 +227,16 @@ SELECT c.*, p.Borough AS pickup_borough, p.Zone AS pickup_zone, p.service_zone A
 FROM c JOIN zk p ON p.zone_key = c.PULocationID JOIN zk d ON d.zone_key = c.DOLocationID
 """
 
+# The same with trips that lack a charge.
+TRIPS_WITH_MISSING_CHARGES_SQL = PREPARED_TRIPS_SQL.replace(">= 0, false)", ">= 0, true)")
 
-def over_prepared(body_sql: str) -> str:
+
+def over_prepared(body_sql: str, prepared_sql: str = PREPARED_TRIPS_SQL) -> str:
     """Wrap a statement reading a relation named ``prepared`` so it runs over raw tables."""
     body = body_sql.strip()
     if body[:5].upper() == "WITH ":
-        return f"WITH prepared AS ({PREPARED_TRIPS_SQL}), {body[5:]}"
-    return f"WITH prepared AS ({PREPARED_TRIPS_SQL}) {body}"
+        return f"WITH prepared AS ({prepared_sql}), {body[5:]}"
+    return f"WITH prepared AS ({prepared_sql}) {body}"
 
 
 STAGE_ROW_COUNTS_SQL = f"""

@@ -1,5 +1,7 @@
 """Month-by-month runs of the cleanup that survive stops and late-arriving rows.
 
+Months are read from the landed table, one partition each.
+
 ``incremental_cleanup_by_month`` processes each delivered month on its own
 and records it in a ledger only after its rows are committed.  Output is
 partitioned by fleet and delivering month and written with dynamic partition
@@ -24,14 +26,12 @@ from tripweave.functions.time import month_label
 from tripweave.plans.cleanup import (
     DEFAULT_END,
     DEFAULT_START,
-    delivered_months_of,
     parse_day_window,
     prepare_trips,
-    read_sources,
 )
 from tripweave.schemas import GREEN_SCHEMA, PREPARED_COLUMNS, YELLOW_SCHEMA, ZONE_SCHEMA
-from tripweave.sources.landing import data_files, replace_partitions
-from tripweave.sources.layout import TripTables
+from tripweave.sources.landing import data_files, landed_months, parse_month, read_landed_month, replace_partitions
+from tripweave.sources.zones import read_zone_lookup
 
 log = logging.getLogger(__name__)
 
@@ -48,11 +48,8 @@ def prepared_schema() -> T.StructType:
     return T.StructType([T.StructField(c, fields[c], True) for c in PREPARED_COLUMNS])
 
 
-def delivered_months(yellow_raw: DataFrame, green_raw: DataFrame) -> list[str]:
-    """Delivering months present in either feed, in order (one short label per month)."""
-    return delivered_months_of(yellow_raw, green_raw)
-
-
+# Partitions of a prepared table whose months can be replaced.
+MONTH_PARTITIONS = ["taxi_type", "file_month"]
 LEDGER_SCHEMA = "file_month string"
 
 
@@ -76,19 +73,20 @@ def _record_finished(spark: SparkSession, table_path: str, month: str) -> None:
      .write.mode("append").parquet(_ledger_path(table_path)))
 
 
-def clean_month(spark: SparkSession, tables: TripTables, month: str,
+def clean_month(spark: SparkSession, landed_path: str, zones_path: str, month: str,
                 start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
-    """Prepared rows of one delivering month; the month filter is pushed into both scans."""
+    """Prepared rows of one delivering month; reads only that month's partitions of the landed table."""
     window = parse_day_window(start, end)
-    yellow, green, zones = read_sources(spark, tables)
-    pick = F.col("file_month") == F.lit(month)
-    return prepare_trips(yellow.where(pick), green.where(pick), zones, window)
+    landed = read_landed_month(spark, landed_path, *parse_month(month))
+    yellow, green = (landed.where(F.col("taxi_type") == tag).select(*schema.names)
+                     for tag, schema in (("yellow", YELLOW_SCHEMA), ("green", GREEN_SCHEMA)))
+    return prepare_trips(yellow, green, read_zone_lookup(spark, zones_path), window)
 
 
-def incremental_cleanup_by_month(spark: SparkSession, tables: TripTables, table_path: str,
+def incremental_cleanup_by_month(spark: SparkSession, landed_path: str, zones_path: str, table_path: str,
                                  months: list[str] | None = None,
                                  start: str = DEFAULT_START, end: str = DEFAULT_END) -> list[str]:
-    """Clean every delivered month not yet finished into ``table_path``; returns the months run.
+    """Clean every landed month not yet finished into ``table_path``; returns the months run.
 
     The table is partitioned by ``taxi_type`` and ``file_month``.  A month is
     marked finished only after its write commits, so a stop at any point
@@ -96,15 +94,13 @@ def incremental_cleanup_by_month(spark: SparkSession, tables: TripTables, table_
     scratch, replacing its partitions.
     """
     parse_day_window(start, end)
-    yellow, green, _ = read_sources(spark, tables)
-    todo = months if months is not None else delivered_months(yellow, green)
     done = finished_months(spark, table_path)
     ran = []
-    for month in todo:
+    for month in months if months is not None else landed_months(spark, landed_path):
         if month in done:
             continue
-        rows = clean_month(spark, tables, month, start, end)
-        replace_partitions(rows, table_path, ["taxi_type", "file_month"], f"file_month={month}")
+        rows = clean_month(spark, landed_path, zones_path, month, start, end)
+        replace_partitions(rows, table_path, MONTH_PARTITIONS, f"file_month={month}")
         _record_finished(spark, table_path, month)
         log.info("finished month %s", month)
         ran.append(month)
@@ -120,28 +116,27 @@ def read_prepared_partitioned(spark: SparkSession, table_path: str,
     return spark.read.schema(schema).parquet(table_path).select(*PREPARED_COLUMNS)
 
 
-def merge_delivery(spark: SparkSession, tables: TripTables, month: str, table_path: str,
+def merge_delivery(spark: SparkSession, landed_path: str, zones_path: str, month: str, table_path: str,
                    start: str = DEFAULT_START, end: str = DEFAULT_END) -> None:
-    """Clean one delivered month and merge its rows under their own pickup months.
+    """Clean one landed month and merge its rows under their own pickup months.
 
     The table is partitioned by ``taxi_type``, ``pickup_month`` and then the
     delivering ``file_month``.  All sub-partitions of this delivery are
     replaced, also those that a corrected delivery no longer fills; other
     deliveries' files stay untouched.
     """
-    rows = clean_month(spark, tables, month, start, end)
+    rows = clean_month(spark, landed_path, zones_path, month, start, end)
     replace_partitions(rows.withColumn("pickup_month", month_label(F.col("pickup_datetime"))), table_path,
                        ["taxi_type", "pickup_month", "file_month"], f"file_month={month}")
 
 
-def merge_late_trips_by_pickup_month(spark: SparkSession, tables: TripTables, table_path: str,
+def merge_late_trips_by_pickup_month(spark: SparkSession, landed_path: str, zones_path: str, table_path: str,
                                      months: list[str] | None = None,
                                      start: str = DEFAULT_START, end: str = DEFAULT_END) -> None:
-    """Merge each delivered month, in order, into the table partitioned by pickup month."""
+    """Merge each landed month, in order, into the table partitioned by pickup month."""
     parse_day_window(start, end)
-    yellow, green, _ = read_sources(spark, tables)
-    for month in (months if months is not None else delivered_months(yellow, green)):
-        merge_delivery(spark, tables, month, table_path, start, end)
+    for month in months if months is not None else landed_months(spark, landed_path):
+        merge_delivery(spark, landed_path, zones_path, month, table_path, start, end)
 
 
 def read_by_pickup_month(spark: SparkSession, table_path: str) -> DataFrame:

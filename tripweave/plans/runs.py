@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.operators import approx, audit, demand, graph, models, reports, routes, summaries
+from tripweave.operators import approx, audit, demand, graph, models, monitoring, reports, routes, summaries
 from tripweave.operators.conform import GREEN, YELLOW, conform, union_fleets as _union
 from tripweave.operators.enrich import attach_zones
 from tripweave.operators.quality import filter_non_negative as _non_negative
 from tripweave.operators.quality import filter_time_window as _time_window
-from tripweave.plans import analysis, cleanup, incremental
+from tripweave.plans import analysis, cleanup, editions, incremental
 from tripweave.schemas import TRIP_COLUMNS
 from tripweave.sources import landing
 from tripweave.sources.layout import TripTables
@@ -303,6 +303,30 @@ def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.stratified_trip_sample(_prepared(spark, data_dir))
 
 
+# --- monitoring ----------------------------------------------------------------
+
+def raw_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs, range and mean of every raw column per fleet and delivering month."""
+    y, g, _ = _raw(spark, data_dir)
+    return monitoring.raw_feed_profile(y, g)
+
+
+def congestion_surcharge_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of trips per fleet, month and dropoff borough that carry a congestion surcharge."""
+    return monitoring.congestion_surcharge_coverage(
+        cleanup.prepared_trips(spark, _tables(data_dir), missing_ok=True))
+
+
+def trip_time_by_weekday_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median trip minutes per pickup borough, weekday and hour."""
+    return monitoring.trip_time_by_weekday_and_hour(_prepared(spark, data_dir))
+
+
+def shared_ride_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides each route would save if trips starting within five minutes were shared two by two."""
+    return monitoring.shared_ride_potential(_cleaned_both(spark, data_dir))
+
+
 # --- audits --------------------------------------------------------------------
 
 def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -425,17 +449,26 @@ def read_landed_month(spark: SparkSession, data_dir: str, month: str = "2022-03"
 def incremental_cleanup_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleanup month by month with a ledger of finished months; read back."""
     table = f"{new_run_dir(spark, 'incremental')}/prepared"
-    incremental.incremental_cleanup_by_month(spark, _tables(data_dir), table)
+    incremental.incremental_cleanup_by_month(spark, _land_all(spark, data_dir), _tables(data_dir).zones, table)
     return incremental.read_prepared_partitioned(spark, table)
 
 
 def merge_late_trips_by_pickup_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each delivered month into a table partitioned by pickup month; read back."""
     table = f"{new_run_dir(spark, 'by_pickup_month')}/prepared"
-    incremental.merge_late_trips_by_pickup_month(spark, _tables(data_dir), table)
+    incremental.merge_late_trips_by_pickup_month(spark, _land_all(spark, data_dir), _tables(data_dir).zones, table)
     return incremental.read_prepared_partitioned(spark, table, ("pickup_month",))
 
 
+def year_to_date_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issue the three reports over everything delivered so far, month by month; read all editions back."""
+    folder = new_run_dir(spark, "editions")
+    landed, zones = _land_all(spark, data_dir), _tables(data_dir).zones
+    for month in landing.landed_months(spark, landed):
+        editions.issue_edition(incremental.clean_month(spark, landed, zones, month), month, folder)
+    return editions.read_editions(spark, folder)
+
+
 # --- streaming ---------------------------------------------------------------------
 
 def _prepared_stream(spark: SparkSession, data_dir: str) -> DataFrame:

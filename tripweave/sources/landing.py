@@ -14,6 +14,7 @@ hot month never funnels into one task.
 
 from __future__ import annotations
 
+import re
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -109,6 +110,12 @@ def read_landed_month(spark: SparkSession, table_path: str, year: int, month: in
             .where((F.col("year") == F.lit(year)) & (F.col("month") == F.lit(month))))
 
 
+def landed_months(spark: SparkSession, table_path: str) -> list[str]:
+    """Delivering months in the landed table, oldest first, told from the names of its folders."""
+    found = (re.search(r"/year=(\d+)/month=(\d+)/", file) for file in data_files(spark, table_path))
+    return sorted({f"{int(m[1]):04d}-{int(m[2]):02d}" for m in found if m})
+
+
 def parse_month(label: str) -> tuple[int, int]:
     """``'YYYY-MM'`` as (year, month), rejecting anything else."""
     text = label.strip()

@@ -7,11 +7,15 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class TripTables:
-    """Paths of the raw yellow feed, the raw green feed and the zone lookup."""
+    """Paths of the raw yellow feed, the raw green feed and the zone lookup.
 
-    yellow: str
-    green: str
+    A feed can be several paths; ``nested`` also takes the files in their sub-folders.
+    """
+
+    yellow: str | list[str]
+    green: str | list[str]
     zones: str
+    nested: bool = False
 
     @classmethod
     def in_folder(cls, folder: str) -> "TripTables":
