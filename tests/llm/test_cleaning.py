@@ -80,6 +80,18 @@ def test_repeated_lines_match_a_plain_scan(spark):
     assert without_repeats(frame.limit(0)).count() == 0
 
 
+def test_passages_inside_long_lines_are_found(spark):
+    # Made-up texts: one passage of four sentences, each time inside a line or across lines that break elsewhere.
+    own = [prose(seed, 20) for seed in range(8)]
+    passage = [f"{prose(100 + k, 8)[:-1]}, {prose(200 + k, 8)}" for k in range(4)]
+    texts = [(1, " ".join([own[0], *passage, own[1]])),
+             (2, " ".join([own[2], *passage, own[3]])),
+             (3, f"{own[4]} {passage[0]} {passage[1]}\n\n{passage[2]} {passage[3]} {own[5]}"),
+             (4, f"{own[6]} Yes, well, so. {own[7]}"), (5, f"{own[7][:30]}. Yes, well, so.")]
+    got = {r.doc_id: r.text for r in without_repeats(docs(spark, texts)).collect()}
+    assert got == {1: texts[0][1], 2: f"{own[2]} {own[3]}", 3: f"{own[4]}\n\n{own[5]}", 4: texts[3][1], 5: texts[4][1]}
+
+
 def plain_groups(texts, percent=75):
     def shingles(text):
         words = (text or "").lower().split()

@@ -1,10 +1,16 @@
-"""Passages that repeat across a corpus, found as windows of three consecutive lines.
+"""Passages that repeat across a corpus, found as windows of lines and of clauses.
 
-Every run of three non-blank lines is hashed. A window that occurs more than
-once anywhere keeps its first occurrence (by document id, then position); each
-later one marks its three lines, overlapping marks merge, and marked lines are
-removed. A line goes only if the same passage stands earlier, so the first copy
-of any passage always survives whole or in an earlier copy of its parts.
+A text's parts are its lines, cut after punctuation. Two kinds of windows are
+hashed: three non-blank lines in a row, and from every part on, the shortest run
+of three parts or more that has at least ``LEAST_CHARS`` characters. The second
+kind finds passages inside long lines, wherever they begin and end; its length
+keeps phrases that many texts share by chance.
+
+A window that occurs more than once anywhere keeps its first occurrence (by
+document id, then position); each later one marks its parts, overlapping marks
+merge, and marked parts are removed. A part goes only if the same passage stands
+earlier, so the first copy of any passage always survives whole or in an earlier
+copy of its parts.
 
 Only hashes and positions are shuffled to find repeats. Occurrences of a window
 are first reduced to one row per window inside each task, and a passage shared
@@ -14,84 +20,167 @@ execution can split.
 
 from __future__ import annotations
 
+import re
+from array import array
+from collections.abc import Iterator
+from itertools import accumulate
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql import types as T
 
 from tripweave.llm.tables import free_name
 
 WINDOW = 3
-
-
-def _windows(lines: Column) -> Column:
-    """(window hashes, positions of its lines) for each run of three non-blank lines.
-
-    Two hashes with different seeds stand for a window: 128 bits, as a large
-    corpus has enough windows for 64-bit hashes to collide.
+#: Characters of a window of clauses at least: about a dozen words.
+LEAST_CHARS = 80
+#: Windows that are handed on at once.
+BATCH_WINDOWS = 100_000
+
+#: Clauses end before the space after a mark; marks of scripts without spaces end them by themselves.
+_CLAUSE_END = re.compile(r"(?<=[.!?;:,])(?=[ \t])|(?<=[。！？；：，、])(?=.)")
+#: 96 bits of hash, as a large corpus has enough windows for 64 to collide.
+_HASH = np.dtype([("h1", "<i8"), ("h2", "<i4"), ("rest", "<i4")])
+
+
+def _windows(text: str) -> tuple[list[int], list[str]]:
+    """The span and the passage of every window; a span is first part * 2**32 + last part."""
+    parts, places, heads, at = [], [], [], 0
+    for line in text.split("\n"):
+        head = len(parts)
+        for part in _CLAUSE_END.split(line):
+            if filled := part.strip(" "):
+                parts.append(filled)
+                places.append(at)
+            at += 1
+        if len(parts) > head:
+            heads.append(head)
+    joined, n = "\n".join([*parts, ""]), len(parts)
+    starts = list(accumulate((len(part) + 1 for part in parts), initial=0))
+    found = set(zip(heads, [*heads, n][WINDOW:]))
+    end = WINDOW
+    for first in range(n - WINDOW + 1):
+        least = starts[first] + LEAST_CHARS
+        end = max(end, first + WINDOW)
+        while end < n and starts[end] <= least:
+            end += 1
+        if starts[end] <= least:
+            break
+        found.add((first, end))
+    runs = sorted(found)
+    return [places[a] << 32 | places[b - 1] for a, b in runs], [joined[starts[a]:starts[b]] for a, b in runs]
+
+
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per window of each (id, text); ``again`` if its document has had the same one before."""
+    docs, spans, again, digests = array("q"), array("q"), array("b"), []
+
+    def flush() -> pa.RecordBatch:
+        hashes = np.frombuffer(b"".join(digests), _HASH)
+        columns = [hashes["h1"].copy(), hashes["h2"].copy(), np.array(docs), np.array(spans), np.array(again, bool)]
+        for held in (docs, spans, again, digests):
+            del held[:]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["h1", "h2", "doc_id", "span", "again"])
+
+    for batch in batches:
+        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            own, passages = _windows(text.as_py() or "")
+            hashes, seen = [xxhash.xxh3_128_digest(passage) for passage in passages], set()
+            docs.extend([doc] * len(own))
+            spans.extend(own)
+            digests.extend(hashes)
+            if len(set(hashes)) == len(hashes):
+                again.extend(bytes(len(hashes)))
+            else:
+                for digest in hashes:
+                    again.append(digest in seen)
+                    seen.add(digest)
+            if len(docs) >= BATCH_WINDOWS:
+                yield flush()
+    if docs:
+        yield flush()
+
+
+def _without(text: str, spans: list[int]) -> tuple[str, list[int]]:
+    """The text without the parts of the spans, and the positions of these parts.
+
+    A line goes with its last filled part; blank lines stay.
     """
-    filled = F.filter(F.transform(lines, lambda line, at: F.struct(F.trim(line).alias("line"), at.alias("at"))),
-                      lambda x: x["line"] != "")
-    shifted = [F.slice(filled, 1 + k, F.greatest(F.size(filled) - (WINDOW - 1), F.lit(0))).alias(f"l{k}")
-               for k in range(WINDOW)]
-
-    def window(run: Column) -> Column:
-        words = [run[f"l{k}"]["line"] for k in range(WINDOW)]
-        places = [run[f"l{k}"]["at"] for k in range(WINDOW)]
-        return F.struct(F.xxhash64(*words).alias("h1"), F.xxhash64(F.lit(1), *words).alias("h2"),
-                        places[0].alias("at"), F.array(*places).alias("covers"))
-
-    return F.transform(F.arrays_zip(*shifted), window)
-
-
-@F.arrow_udf(StringType())
-def _without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:
-    """Texts without the lines at the given positions; NULL where either is NULL."""
-    rest = []
-    for text, places in zip(texts.to_pylist(), removed.to_pylist(), strict=True):
-        gone = None if text is None or places is None else set(places)
-        rest.append(None if gone is None else
-                    "\n".join(line for at, line in enumerate(text.split("\n")) if at not in gone))
-    return pa.array(rest, pa.string())
+    covered = {at for span in spans for at in range(span >> 32, (span & 0xFFFFFFFF) + 1)}
+    lines, gone, at = [], [], 0
+    for line in text.split("\n"):
+        rest, before = [], len(gone)
+        for part in _CLAUSE_END.split(line):
+            if at in covered and part.strip(" "):
+                gone.append(at)
+            else:
+                rest.append(part)
+            at += 1
+        left = line if len(gone) == before else "".join(rest).strip(" ")
+        if left or len(gone) == before:
+            lines.append(left)
+    return "\n".join(lines), gone
+
+
+_REST = T.StructType([T.StructField("text", T.StringType()), T.StructField("removed", T.ArrayType(T.IntegerType()))])
+
+
+@F.arrow_udf(_REST)
+def _rest(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """What ``_without`` gives for each text; NULL where either is NULL."""
+    rows = []
+    for text, found in zip(texts, spans, strict=True):
+        both = text.is_valid and found.is_valid
+        rows.append(dict(zip(("text", "removed"), _without(text.as_py(), found.as_py()), strict=True)) if both else None)
+    return pa.array(rows, pa.struct([("text", pa.string()), ("removed", pa.list_(pa.int32()))]))
+
+
+def _later_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id`` and the ``spans`` of its windows that stand earlier in the corpus too."""
+    found = (docs.filter(F.col(f"`{id_col}`").isNotNull())
+             .select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
+             .mapInArrow(_hashed, "h1 long, h2 int, doc_id long, span long, again boolean"))
+    owner = (found.groupBy("h1", "h2").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n"))
+             .filter("n > 1").select("h1", "h2", "owner"))
+    return (found.join(owner, ["h1", "h2"]).filter("again OR doc_id > owner")
+            .groupBy("doc_id").agg(F.collect_list("span").alias("spans")))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``removed``: the positions (from 0) of lines in later copies of a passage.
+    """``doc_id`` and ``removed``: the positions (from 0) of parts in later copies of a passage.
 
-    Only documents with such lines are returned. Texts that are NULL, empty or
-    shorter than three non-blank lines have no windows. Rows with a NULL id are
-    left alone. Rows that repeat an id and text count as one document.
+    A line without punctuation inside is one part, a blank line too. Only
+    documents with such parts are returned. Texts that are NULL, empty or shorter
+    than a window have none. Rows with a NULL id are left alone. Rows that repeat
+    an id and text count as one document.
     """
-    lines = F.split(F.col(f"`{text_col}`").cast("string"), "\n", -1)
-    found = (docs.filter(F.col(f"`{id_col}`").isNotNull())
-             .select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.explode(_windows(lines)).alias("w"))
-             .select("doc_id", "w.*"))
-    first = (found.groupBy("h1", "h2")
-             .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
-             .filter("n > 1").select("h1", "h2", "first"))
-    return (found.join(first, ["h1", "h2"])
-            .filter(F.struct("doc_id", "at") > F.col("first"))
-            .groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("covers")))).alias("removed")))
+    removed = free_name(docs, "removed")
+    return (without_repeats(docs, id_col, text_col, removed).filter(F.col(removed).isNotNull())
+            .select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(removed).alias("removed")).distinct())
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     removed_col: str | None = None) -> DataFrame:
-    """``docs`` without the lines of later copies; rows and columns stay the same.
+    """``docs`` without the parts of later copies; rows and columns stay the same.
 
     A document made of repeats alone keeps an empty text, for a later filter to
     judge. ``removed_col`` names an extra column for the removed positions.
     """
-    removed, key = removed_col or free_name(docs, "removed"), free_name(docs, "repeats_of")
-    marks = repeated_lines(docs, id_col, text_col).select(F.col("doc_id").alias(key), F.col("removed").alias(removed))
+    spans, key, rest = (free_name(docs, name) for name in ("spans", "repeats_of", "rest"))
+    marks = _later_copies(docs, id_col, text_col).select(F.col("doc_id").alias(key), F.col("spans").alias(spans))
     text = F.col(f"`{text_col}`").cast("string")
-    rest = _without_lines(F.when(F.col(removed).isNotNull(), text), F.col(removed))
-    return (docs.join(marks, F.col(f"`{id_col}`") == F.col(key), "left")
-            .withColumn(text_col, F.coalesce(rest, text))
-            .select(*(F.col(f"`{c}`") for c in docs.columns), *([removed_col] if removed_col else [])))
+    joined = (docs.join(marks, F.col(f"`{id_col}`") == F.col(key), "left")
+              .withColumn(rest, _rest(F.when(F.col(spans).isNotNull(), text), F.col(spans))))
+    return joined.select(
+        *(F.coalesce(F.col(rest)["text"], text).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns),
+        *([F.col(rest)["removed"].alias(removed_col)] if removed_col else []))
 
 
 def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of a folder with the positions of its repeated lines and the text left."""
+    """Every document of a folder with the positions of its repeated parts and the text left."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     return without_repeats(docs, removed_col="removed").select(
         "doc_id", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"), "removed",
