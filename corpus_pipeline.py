@@ -16,7 +16,7 @@ from tripweave.llm.mixing import mix_documents
 from tripweave.llm.near_copies import without_near_copies
 from tripweave.llm.packing import packed
 from tripweave.llm.repeated_passages import without_repeats
-from tripweave.llm.tables import saved
+from tripweave.llm.tables import in_written_order, saved
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove later copies of passages of three lines and more."""
+    """Remove later copies of passages."""
     return _measured(without_repeats(docs))
 
 
@@ -45,8 +45,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut and place the tokenised documents in sequences of 4096 tokens."""
-    return packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    """Cut and place the tokenised documents, in training order, in sequences of 4096 tokens."""
+    return packed(in_written_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
 
 
 STAGES = [

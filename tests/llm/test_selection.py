@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tripweave.llm import grader, language_model, licenses, mixing, packing, sketches, token_totals
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -65,6 +66,15 @@ def test_packed_pieces_restore_every_document(spark):
     assert pieces.sequence_id.nunique() == -(-pieces.length.sum() // 4096)
 
 
+def test_packing_gets_documents_in_training_order(spark, scratch, monkeypatch):
+    rng = random.Random(2)
+    rows = [(i, "".join(rng.choices("abcdefgh ", k=20 + 300 * (i // 50 * 3 % 8)))) for i in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{scratch}/mixed")
+    monkeypatch.setattr(corpus_pipeline, "packed", lambda docs, *_, **__: docs)
+    out = corpus_pipeline.packing(spark, spark.read.parquet(f"{scratch}/mixed"), scratch)
+    assert [r.doc_id for r in out.collect()] == list(range(400))
+
+
 def test_sketches_merge_and_estimate_containment(spark):
     words = [f"w{i}" for i in range(4000)]
     rows = [(0, " ".join(words)), (1, " ".join(words[:800])), (2, " ".join(words[800:])), (3, "a b"), (4, " "), (5, None)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripweave.workspace import new_run_dir
 
@@ -19,6 +20,19 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def in_written_order(frame: DataFrame) -> DataFrame:
+    """``frame``, as read from files, with its rows in the order in which Spark wrote them.
+
+    A plain read takes the largest files first. Rows are dealt to partitions by
+    range of their place, so partitions follow that order too.
+    """
+    place, file = free_name(frame, "place"), frame.metadataColumn("_metadata")
+    part = F.regexp_extract(file["file_name"], r"^part-(\d+)", 1).try_cast("long")
+    return (frame.withColumn(place, F.struct(part.alias("part"), file["file_name"].alias("file"),
+                                             file["row_index"].alias("row")))
+            .repartitionByRange(place).sortWithinPartitions(place).drop(place))
+
+
 def free_name(frame: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``frame`` has it, whatever its case."""
     taken = {c.lower() for c in frame.columns}
