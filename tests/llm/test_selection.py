@@ -124,6 +124,18 @@ def test_grades_hold_on_unseen_documents(spark):
     assert np.mean(right) > 0.95 and not got[None].kept
 
 
+def test_few_ratings_teach_a_marker_stem(spark):
+    # Made-up texts: one in eight has a word of one stem, with an ending of its own.
+    rng = random.Random(4)
+    rows = [(i, " ".join([f"w{rng.randrange(300)}" for _ in range(30)] + [f"vilest{rng.randrange(10**6)}"] * (i % 8 == 0)),
+             2 - (i % 8 == 0)) for i in range(800)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, grade int")
+    model = grader.fit_grades(frame.drop("grade"), frame.filter("doc_id < 400").select("doc_id", "grade"), 3)
+    kept = {r.doc_id: r.kept for r in grader.graded(frame.filter("doc_id >= 400"), model, 2).collect()}
+    assert not any(kept[i] for i in range(400, 800, 8))
+    assert np.mean([kept[i] for i in range(400, 800) if i % 8]) > 0.95
+
+
 def test_token_totals_follow_changes_and_count_a_batch_once(spark, scratch):
     rows = [(1, "one two", "a", "en"), (2, "three", "a", "en"), (3, None, None, "en")]
     ranks = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")

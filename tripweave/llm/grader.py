@@ -5,8 +5,9 @@ grades, and ordered thresholds between grades. From a document's score it gives
 the chance of each grade, so documents can be chosen by expected grade or by the
 chance of reaching a grade.
 
-Features are the presence of words, of word shapes (letters, digits and marks,
-runs shortened) and of many immediate repeats, hashed into a fixed number of slots. The model is fitted on at
+Features are the presence of words, of word starts (which words of one stem
+share), of word shapes (letters, digits and marks, runs shortened) and of many
+immediate repeats, hashed into a fixed number of slots. The model is fitted on at
 most ``max_rows`` rated documents, picked by a hash of their ids; every document
 is then scored in full.
 """
@@ -31,6 +32,11 @@ STUTTER = 0.2
 #: Rated documents that the model is fitted on at most.
 MAX_ROWS = 10_000
 
+#: Lengths of the word starts that are features.
+STARTS = (5, 7)
+#: Standard errors from which a feature may get a weight; held-out ratings choose among them.
+CUTS = (8.0, 6.5, 5.0, 4.0)
+
 _SHAPES = bytes(65 if 65 <= c <= 90 else 97 if 97 <= c <= 122 or c > 127 else 48 if 48 <= c <= 57 else c
                 for c in range(256))
 _RUNS = re.compile(rb"(.)\1+")
@@ -47,7 +53,9 @@ def features(text: str | None) -> np.ndarray:
     words = _slots(data.lower().split(), 0)
     shapes = _slots(_RUNS.sub(rb"\1", data.translate(_SHAPES)).split(), 1)
     stutters = np.zeros(int((words[1:] == words[:-1]).mean() >= STUTTER if len(words) > 1 else 0), np.int32)
-    return np.unique(np.concatenate([words, shapes, stutters]))
+    starts = {word[:n] for word in set((text or "").lower().split()) for n in STARTS if len(word) >= n}
+    starts = _slots([start.encode("utf-8", "surrogatepass") for start in starts], 2)
+    return np.unique(np.concatenate([words, starts, shapes, stutters]))
 
 
 @dataclass(frozen=True)
@@ -62,7 +70,7 @@ class GradeModel:
         return _sigmoid(self.weights[slots].sum() - self.thresholds)
 
 
-def telling_slots(owner: np.ndarray, slots: np.ndarray, grades: np.ndarray, least: float = 8.0) -> np.ndarray:
+def telling_slots(owner: np.ndarray, slots: np.ndarray, grades: np.ndarray, least: float) -> np.ndarray:
     """Which slots go with better or worse grades than chance explains, by ``least`` standard errors."""
     size = 1 << SLOT_BITS
     n = np.bincount(slots, minlength=size)
@@ -74,17 +82,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1.0 + np.tanh(0.5 * x))
 
 
-def fit(rows: list[np.ndarray], grades: np.ndarray, n_grades: int,
+def fit(rows: list[np.ndarray], grades: np.ndarray, n_grades: int, least: float,
         steps: int = 300, rate: float = 1.0, decay: float = 1e-5) -> GradeModel:
     """The model that makes the grades most likely, by gradient steps scaled per weight (Adam).
 
     Only telling slots get a weight, so that chance words of the sample have none.
     Thresholds are a first one and the logarithms of the gaps, so they stay in order.
     """
-    size = 1 << SLOT_BITS
     owner, slots = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows)
-    telling = telling_slots(owner, slots, grades)[slots]
-    owner, slots = owner[telling], slots[telling]
+    telling = telling_slots(owner, slots, grades, least)[slots]
+    owner, (used, slots) = owner[telling], np.unique(slots[telling], return_inverse=True)
+    size = len(used)
     free = np.zeros(size + n_grades - 1)
     free[size] = -1.0
     mean, square = np.zeros_like(free), np.zeros_like(free)
@@ -104,7 +112,29 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, n_grades: int,
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         free -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8) / np.sqrt(step)
-    return GradeModel(free[:size].astype(np.float32), edges[1:-1])
+    weights = np.zeros(1 << SLOT_BITS, np.float32)
+    weights[used] = free[:size]
+    return GradeModel(weights, edges[1:-1])
+
+
+def best_fit(rows: list[np.ndarray], grades: np.ndarray, n_grades: int) -> GradeModel:
+    """The fit with the cut under which a fifth of the ratings, held out, is most likely.
+
+    How far a marker word stands out grows with the number of ratings, so no one
+    cut suits all.
+    """
+    held = np.array([int(slots.sum(dtype=np.int64)) % 5 == 0 for slots in rows])
+    if held.all() or not held.any():
+        return fit(rows, grades, n_grades, CUTS[-1])
+    known, unseen = np.flatnonzero(~held).tolist(), np.flatnonzero(held).tolist()
+
+    def surprise(least: float) -> float:
+        model = fit([rows[i] for i in known], grades[known], n_grades, least)
+        tails = np.array([[1.0, *model.tails(rows[i]), 0.0] for i in unseen])
+        at, grade = np.arange(len(unseen)), grades[unseen]
+        return -np.log(np.maximum(tails[at, grade] - tails[at, grade + 1], 1e-6)).sum()
+
+    return fit(rows, grades, n_grades, min(CUTS, key=surprise))
 
 
 def fit_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, max_rows: int = MAX_ROWS,
@@ -131,7 +161,7 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, max_rows: int
     if not sample.num_rows:
         return GradeModel(np.zeros(1 << SLOT_BITS, np.float32), np.zeros(n_grades - 1))
     rows = [s.values.to_numpy() for s in sample["slots"]]
-    return fit(rows, sample["grade"].to_numpy(), n_grades)
+    return best_fit(rows, sample["grade"].to_numpy(), n_grades)
 
 
 def graded(docs: DataFrame, model: GradeModel, min_grade: int, min_chance: float = 0.5,
