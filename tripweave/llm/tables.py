@@ -39,3 +39,17 @@ def free_name(frame: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+#: Keys that are sent whole to every executor at most: about 100 MB there.
+BROADCAST_KEYS = 4_000_000
+
+
+def among(frame: DataFrame, keys: DataFrame, most: int = BROADCAST_KEYS) -> DataFrame:
+    """The rows of ``frame`` whose value of the only column of ``keys``, a long, is in ``keys``.
+
+    ``keys`` should be a written table, as it is counted first: up to ``most``
+    keys are broadcast, which leaves ``frame`` where it is; more are joined by a shuffle.
+    """
+    few = keys.count() <= most
+    return frame.join(F.broadcast(keys) if few else keys, keys.columns, "left_semi")
