@@ -13,30 +13,65 @@ long as the frequent phrases are few enough to be sent to every executor.
 
 from __future__ import annotations
 
-import string
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripweave.llm.tables import among, saved
 from tripweave.workspace import new_run_dir
 
-#: The tasks that write occurrences deal their texts to so many buckets each, which evens these out.
-BUCKETS_OF_TASK = 4
+#: Words of one part of a task's texts; a part goes to one bucket.
+WORDS_OF_PART = 2_000_000
+#: Words that are handed on at once.
+BATCH_WORDS = 100_000
 _PLACE = ["part", "doc", "at"]
 
+#: Stands for the end of a piece, as no text in UTF-8 holds this byte.
+_END = b"\xff"
+_PIECES = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", _END * 10)
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``lang``, ``phrase`` and place of every word of (lang, text) rows.
+
+    Places of words in one piece follow each other; between pieces at least one is left out.
+    """
+    task, done, doc, held, n = TaskContext.get().partitionId() << 32, 0, 0, [], 0
+
+    def flush() -> pa.RecordBatch:
+        langs, docs, parts, tokens = zip(*held, strict=True)
+        sizes = [len(t) for t in tokens]
+        at = np.concatenate([np.arange(size, dtype=np.int32) for size in sizes])
+        words = pa.array([word for of_doc in tokens for word in of_doc], pa.binary())
+        columns = {"lang": pa.array(langs, pa.string()).take(pa.array(np.repeat(np.arange(len(sizes)), sizes))),
+                   "part": pa.array(np.repeat(np.array(parts, np.int64), sizes)),
+                   "doc": pa.array(np.repeat(np.array(docs, np.int64), sizes)), "at": pa.array(at), "phrase": words}
+        kept = pa.RecordBatch.from_pydict(columns).filter(pc.not_equal(words, _END))
+        return kept.set_column(4, "phrase", kept.column(4).cast(pa.string()))
+
+    for batch in batches:
+        for lang, text in zip(*batch.columns, strict=True):
+            data = text.as_buffer().to_pybytes() if text.is_valid else b""
+            tokens = data.lower().translate(_PIECES).replace(_END, b" \xff ").split()
+            held.append((lang.as_py(), doc, task + done // WORDS_OF_PART, tokens))
+            doc, done, n = doc + 1, done + len(tokens), n + len(tokens)
+            if n >= BATCH_WORDS:
+                yield flush()
+                held, n = [], 0
+    if n:
+        yield flush()
+
 
 def _words(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
-    """``lang``, ``phrase`` and place of every word; between words of different pieces one place is free."""
-    text = F.translate(F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")),
-                       string.ascii_uppercase, string.ascii_lowercase)
-    tokens = F.split(F.regexp_replace(text, "[.,;:!?\n-\r]", " \n "), "[ \t]+")
     return (docs.select(F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("und")).alias("lang"),
-                        tokens.alias("tokens"), F.monotonically_increasing_id().alias("doc"))
-            .select("lang", "doc", (F.spark_partition_id() * BUCKETS_OF_TASK + F.col("doc") % BUCKETS_OF_TASK).alias("part"),
-                    F.posexplode("tokens").alias("at", "phrase"))
-            .filter("phrase not in ('', '\n')"))
+                        F.col(f"`{text_col}`").cast("string").alias("text"))
+            .mapInArrow(_split, "lang string, part long, doc long, at int, phrase string"))
 
 
 def _id() -> Column:
@@ -63,14 +98,18 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, text_col:
     Holds every word, and the longer phrases that occur ``least`` times or more.
     """
     spark, tables = docs.sparkSession, []
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # In this session, tables bucketed by part may be joined by place as they lie.
+    joining = spark.newSession()
+    joining.conf.set("spark.sql.shuffle.partitions", buckets)
+    joining.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
 
     def written(held: DataFrame, name: str) -> DataFrame:
-        tables.append(f"{name}_{uuid.uuid4().hex}")
+        tables.append(f"{spark.catalog.currentDatabase()}.{name}_{uuid.uuid4().hex}")
         (held.write.bucketBy(buckets, "part").sortBy(*_PLACE).option("compression", "zstd")
          .option("path", new_run_dir(spark, name)).saveAsTable(tables[-1]))
-        return spark.table(tables[-1])
+        return joining.table(tables[-1])
 
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     held = written(_words(docs, text_col, lang_col), "words")
     found = []
     for words in range(1, longest + 1):
