@@ -1,11 +1,15 @@
 """Collocations: phrases whose words stand together more often than their parts would suggest.
 
-Phrases are mined as relations. The occurrences of all words are written once, in
-order and bucketed, so that occurrences of one text meet without a shuffle. Each
-length then follows from the one before: occurrences of frequent phrases are
-merge-joined with those that start one word later, the longer phrases are
-counted, and only occurrences of the frequent ones are kept for the next length.
-A phrase can't be more frequent than its parts, so none is lost on the way.
+Phrases are mined as relations. The occurrences of all words are written once,
+bucketed by text and sorted by place. Each length then follows from the one
+before: occurrences of frequent phrases are merged with those that start one word
+later, the longer phrases are counted, and only occurrences of the frequent ones
+are kept for the next length. A phrase can't be more frequent than its parts, so
+none is lost on the way.
+
+An occurrence and the one that it is merged with are neighbours in the written
+order, so one window pass over the files brings them together, without a shuffle or
+a sort; a join of the relation with itself would sort it twice.
 
 What crosses the network are counts per phrase and task, never occurrences, as
 long as the frequent phrases are few enough to be sent to every executor.
@@ -19,18 +23,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripweave.llm.tables import among, saved
 from tripweave.workspace import new_run_dir
 
-#: Words of one part of a task's texts; a part goes to one bucket.
-WORDS_OF_PART = 2_000_000
 #: Words that are handed on at once.
 BATCH_WORDS = 100_000
-_PLACE = ["part", "doc", "at"]
+_PLACE = ["doc", "at"]
 
 #: Stands for the end of a piece, as no text in UTF-8 holds this byte.
 _END = b"\xff"
@@ -38,29 +39,28 @@ _PIECES = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", _END * 10)
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``lang``, ``phrase`` and place of every word of (lang, text) rows.
+    """``lang``, ``phrase`` and place of every word of (doc, lang, text) rows.
 
     Places of words in one piece follow each other; between pieces at least one is left out.
     """
-    task, done, doc, held, n = TaskContext.get().partitionId() << 32, 0, 0, [], 0
+    held, n = [], 0
 
     def flush() -> pa.RecordBatch:
-        langs, docs, parts, tokens = zip(*held, strict=True)
+        docs, langs, tokens = zip(*held, strict=True)
         sizes = [len(t) for t in tokens]
         at = np.concatenate([np.arange(size, dtype=np.int32) for size in sizes])
         words = pa.array([word for of_doc in tokens for word in of_doc], pa.binary())
         columns = {"lang": pa.array(langs, pa.string()).take(pa.array(np.repeat(np.arange(len(sizes)), sizes))),
-                   "part": pa.array(np.repeat(np.array(parts, np.int64), sizes)),
                    "doc": pa.array(np.repeat(np.array(docs, np.int64), sizes)), "at": pa.array(at), "phrase": words}
         kept = pa.RecordBatch.from_pydict(columns).filter(pc.not_equal(words, _END))
-        return kept.set_column(4, "phrase", kept.column(4).cast(pa.string()))
+        return kept.set_column(3, "phrase", kept.column(3).cast(pa.string()))
 
     for batch in batches:
-        for lang, text in zip(*batch.columns, strict=True):
+        for doc, lang, text in zip(*batch.columns, strict=True):
             data = text.as_buffer().to_pybytes() if text.is_valid else b""
             tokens = data.lower().translate(_PIECES).replace(_END, b" \xff ").split()
-            held.append((lang.as_py(), doc, task + done // WORDS_OF_PART, tokens))
-            doc, done, n = doc + 1, done + len(tokens), n + len(tokens)
+            held.append((doc.as_py(), lang.as_py(), tokens))
+            n += len(tokens)
             if n >= BATCH_WORDS:
                 yield flush()
                 held, n = [], 0
@@ -68,27 +68,30 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
-def _words(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
-    return (docs.select(F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("und")).alias("lang"),
+def _words(docs: DataFrame, text_col: str, lang_col: str, buckets: int) -> DataFrame:
+    """``lang``, ``phrase``, ``doc`` and ``at`` of every word, a bucket of texts in each partition."""
+    return (docs.select(F.monotonically_increasing_id().alias("doc"),
+                        F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("und")).alias("lang"),
                         F.col(f"`{text_col}`").cast("string").alias("text"))
-            .mapInArrow(_split, "lang string, part long, doc long, at int, phrase string"))
+            .repartition(buckets, "doc").sortWithinPartitions("doc")
+            .mapInArrow(_split, "lang string, doc long, at int, phrase string"))
 
 
 def _id() -> Column:
     return F.xxhash64("lang", "phrase").alias("phrase_id")
 
 
-def _frequent(held: DataFrame, counts: DataFrame, least: int) -> DataFrame:
-    """The occurrences of phrases with ``least`` occurrences or more; equal hashes may let in others."""
-    ids = saved(counts.filter(F.col("f") >= least).select(_id()).distinct(), "frequent-phrases")
-    return among(held.withColumn("phrase_id", _id()), ids).drop("phrase_id")
+def _of(held: DataFrame, ids: DataFrame) -> DataFrame:
+    """The occurrences of phrases whose hash is in ``ids``; hashes that collide let in others, which are counted later."""
+    return among(held.withColumn("phrase_id", _id()), saved(ids, "frequent-phrases")).drop("phrase_id")
 
 
 def _longer(held: DataFrame) -> DataFrame:
     """Phrases that are one word longer, from occurrences that start at adjacent places."""
-    then = held.select("part", "doc", (F.col("at") - 1).alias("at"), F.substring_index("phrase", " ", -1).alias("last"))
-    return (held.hint("merge").join(then, _PLACE)
-            .select(*_PLACE, "lang", F.concat_ws(" ", "phrase", "last").alias("phrase")))
+    text = Window.partitionBy("doc").orderBy("at")
+    return (held.withColumns({"then": F.lead("at").over(text), "last": F.lead("phrase").over(text)})
+            .filter("then = at + 1")
+            .select(*_PLACE, "lang", F.concat_ws(" ", "phrase", F.substring_index("last", " ", -1)).alias("phrase")))
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, text_col: str = "text",
@@ -99,33 +102,31 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, text_col:
     """
     spark, tables = docs.sparkSession, []
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # In this session, tables bucketed by part may be joined by place as they lie.
-    joining = spark.newSession()
-    joining.conf.set("spark.sql.shuffle.partitions", buckets)
-    joining.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+    sorted_reads = spark.newSession()  # where a bucket written as one file is known to be sorted
+    sorted_reads.conf.set("spark.sql.shuffle.partitions", buckets)
+    sorted_reads.conf.set("spark.sql.legacy.bucketedTableScan.outputOrdering", "true")
 
     def written(held: DataFrame, name: str) -> DataFrame:
         tables.append(f"{spark.catalog.currentDatabase()}.{name}_{uuid.uuid4().hex}")
-        (held.write.bucketBy(buckets, "part").sortBy(*_PLACE).option("compression", "zstd")
+        (held.write.bucketBy(buckets, "doc").sortBy(*_PLACE).option("compression", "zstd")
          .option("path", new_run_dir(spark, name)).saveAsTable(tables[-1]))
-        return joining.table(tables[-1])
+        return sorted_reads.table(tables[-1])
 
-    held = written(_words(docs, text_col, lang_col), "words")
-    found = []
-    for words in range(1, longest + 1):
-        if words > 1:
-            held = _longer(held)
+    def counted(held: DataFrame, words: int) -> DataFrame:
         counts = held.groupBy("lang", "phrase").agg(F.count("*").alias("f"))
-        found.append(saved(counts if words == 1 else counts.filter(F.col("f") >= least), "phrase-counts")
-                     .withColumn("words", F.lit(words)))
+        return saved(counts if words == 1 else counts.filter(F.col("f") >= least), "phrase-counts").withColumn("words", F.lit(words))
+
+    held = written(_words(docs, text_col, lang_col, buckets), "words")
+    every = counted(held, 1)
+    held = _of(held, every.filter(F.col("f") >= least).select(_id()).distinct())
+    for words in range(2, longest + 1):
+        held = _longer(held)
         if words < longest:
-            held = _frequent(held, found[-1], least)
-            held = held if words == 1 else written(held, "phrases")
+            ids = held.groupBy(_id()).agg(F.count("*").alias("f")).filter(F.col("f") >= least).select("phrase_id")
+            held = written(_of(held, ids), "phrases")
+        every = every.unionByName(counted(held, words))
     for table in tables:
         spark.sql(f"DROP TABLE {table}")
-    every = found[0]
-    for counts in found[1:]:
-        every = every.unionByName(counts)
     return every
 
 
