@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows, duck_columns, duck_rows, spark_rows
-from tripweave.operators import approx, audit_sql, demand, models, monitoring, routes, summaries
+from tripweave.operators import approx, audit_sql, demand, fleet_use, models, monitoring, routes, summaries
 from tripweave.plans import cleanup, runs
 
 P = cleanup.over_prepared
@@ -53,6 +53,7 @@ CASES = {
                                       P(monitoring.TRIP_TIME_BY_WEEKDAY_AND_HOUR_SQL)),
     "shared_ride_potential": (runs.shared_ride_potential,
                               P(monitoring.SHARED_RIDE_POTENTIAL_SQL, cleanup.CLEAN_TRIPS_SQL)),
+    "trips_in_progress": (runs.trips_in_progress, P(fleet_use.TRIPS_IN_PROGRESS_SQL, cleanup.CLEAN_TRIPS_SQL)),
     "rejected_trips_quarantine": (runs.rejected_trips_quarantine, audit_sql.REJECTED_TRIPS_SQL),
     "rejection_summary": (runs.rejection_summary, audit_sql.REJECTION_SUMMARY_SQL),
     "vendor_quality_by_month": (runs.vendor_quality_by_month, audit_sql.VENDOR_QUALITY_BY_MONTH_SQL),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.operators import approx, audit, demand, graph, models, monitoring, reports, routes, summaries
+from tripweave.operators import approx, audit, demand, fleet_use, graph, models, monitoring, reports, routes, summaries
 from tripweave.operators.conform import GREEN, YELLOW, conform, union_fleets as _union
 from tripweave.operators.enrich import attach_zones
 from tripweave.operators.quality import filter_non_negative as _non_negative
@@ -327,6 +327,16 @@ def shared_ride_potential(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.shared_ride_potential(_cleaned_both(spark, data_dir))
 
 
+def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips under way at one moment, per fleet and day, and when that was."""
+    return fleet_use.trips_in_progress(_cleaned_both(spark, data_dir))
+
+
+def vehicles_needed_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest vehicles that could have served each fleet's trips of a day."""
+    return fleet_use.vehicles_needed_per_day(_cleaned_both(spark, data_dir))
+
+
 # --- audits --------------------------------------------------------------------
 
 def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
