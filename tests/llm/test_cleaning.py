@@ -1,6 +1,7 @@
 """Line rules, repeated passages and near-copies on small made-up texts and against brute force."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -92,6 +93,45 @@ def test_passages_inside_long_lines_are_found(spark):
     assert got == {1: texts[0][1], 2: f"{own[2]} {own[3]}", 3: f"{own[4]}\n\n{own[5]}", 4: texts[3][1], 5: texts[4][1]}
 
 
+def plain_passages(texts):
+    """The texts' parts that lie in a later copy of three lines, or of the shortest run of 3 parts and 80 characters."""
+    seen, gone = {}, {}
+    for doc, text in sorted(texts, key=lambda row: row[0]):
+        parts, heads = [], []
+        for line in text.split("\n"):
+            clauses = re.split(r"(?<=[.,])(?= )", line)
+            filled = [(at, c.strip(" ")) for at, c in enumerate(clauses, parts[-1][0] + 1 if parts else 0) if c.strip(" ")]
+            if filled:
+                heads.append(len([p for p in parts if p[1]]))
+            parts += [(at, c.strip(" ")) for at, c in enumerate(clauses, parts[-1][0] + 1 if parts else 0)]
+        parts = [p for p in parts if p[1]]
+        ends = [*heads, len(parts)]
+        runs = {(ends[i], ends[i + 3]) for i in range(len(heads) - 2)}
+        for a in range(len(parts)):
+            runs.update([(a, b) for b in range(a + 3, len(parts) + 1) if sum(len(t) + 1 for _, t in parts[a:b]) > 80][:1])
+        for a, b in sorted(runs):
+            passage = tuple(t for _, t in parts[a:b])
+            if seen.setdefault(passage, (doc, a)) != (doc, a):
+                gone.setdefault(doc, set()).update(at for at, _ in parts[a:b])
+    return {doc: sorted(places) for doc, places in gone.items()}
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_clause_windows_match_a_plain_scan(spark, parts):
+    rng = random.Random(parts)
+    clauses = [prose(seed, rng.randrange(1, 6))[:-1] + rng.choice([".", ",", ""]) for seed in range(9)]
+    texts = [(i, "".join(rng.choice(clauses) + rng.choice([" ", " ", " ", "\n", " \n\n"]) for _ in range(rng.randrange(14))))
+             for i in range(80)]
+    got = repeated_lines(docs(spark, texts + texts[:5]).repartition(parts))
+    assert {r.doc_id: r.removed for r in got.collect()} == plain_passages(texts)
+
+
+def test_texts_under_one_id_keep_what_is_their_own(spark):
+    shared, own = "\n".join(prose(seed, 9) for seed in range(4)), "\n".join(prose(seed, 9) for seed in range(10, 14))
+    out = without_repeats(docs(spark, [(1, shared), (2, shared), (2, own), (2, f"{own}\nand more.")]))
+    assert sorted(r.text for r in out.collect()) == sorted([shared, "", own, f"{own}\nand more."])
+
+
 def plain_groups(texts, percent=75):
     def shingles(text):
         words = (text or "").lower().split()

@@ -12,10 +12,11 @@ merge, and marked parts are removed. A part goes only if the same passage stands
 earlier, so the first copy of any passage always survives whole or in an earlier
 copy of its parts.
 
-Only hashes and positions are shuffled to find repeats. Occurrences of a window
-are first reduced to one row per window inside each task, and a passage shared
-by a large part of the corpus meets that one row in a join that adaptive
-execution can split.
+Texts are hashed once, and only hashes and positions are shuffled to find repeats.
+Of equal windows that one task reads, all but the earliest are known to be later
+copies. These need no comparison and travel as merged runs; only the earliest is
+compared with those of other tasks, so a passage shared by a large part of the
+corpus sends one row per task, not one per copy.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,7 +39,7 @@ WINDOW = 3
 #: Characters of a window of clauses at least: about a dozen words.
 LEAST_CHARS = 80
 #: Windows that are handed on at once.
-BATCH_WINDOWS = 100_000
+BATCH_WINDOWS = 400_000
 
 #: Clauses end before the space after a mark; marks of scripts without spaces end them by themselves.
 _CLAUSE_END = re.compile(r"(?<=[.!?;:,])(?=[ \t])|(?<=[。！？；：，、])(?=.)")
@@ -74,22 +75,51 @@ def _windows(text: str) -> tuple[list[int], list[str]]:
     return [places[a] << 32 | places[b - 1] for a, b in runs], [joined[starts[a]:starts[b]] for a, b in runs]
 
 
+def _settled(h1: np.ndarray, h2: np.ndarray, docs: np.ndarray, keys: np.ndarray, spans: np.ndarray,
+             again: np.ndarray) -> pa.RecordBatch:
+    """The earliest of equal windows, and the parts that all others cover, as runs without ``h2``."""
+    order = np.lexsort((docs, h2, h1))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(h1[order]) != 0) | (np.diff(h2[order]) != 0)
+    later = again.copy()
+    later[order] |= docs[order] > docs[order][new][np.cumsum(new) - 1]
+    runs = np.flatnonzero(later)
+    runs = runs[np.lexsort((spans[runs], keys[runs], docs[runs]))]
+    doc, key, first, last = docs[runs], keys[runs], spans[runs] >> 32, spans[runs] & 0xFFFFFFFF
+    text = np.zeros(len(runs), np.int64)
+    text[1:] = np.cumsum((np.diff(doc) != 0) | (np.diff(key) != 0))
+    reach = np.maximum.accumulate(text << 32 | last)
+    start = np.ones(len(runs), bool)
+    start[1:] = (text[1:] << 32 | first[1:]) > reach[:-1]
+    end = np.append(start[1:], True)[:len(runs)]
+    known, mine = start.sum(), ~later
+    doc, key, run = doc[start], key[start], first[start] << 32 | (reach[end] & 0xFFFFFFFF)
+    spread = (doc + 1) * -0x61C8864680B583EB  # deals runs to tasks by document
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.append(h1[mine], spread)),
+         pa.array(np.append(h2[mine], np.zeros(known, np.int32)), mask=np.arange(mine.sum() + known) >= mine.sum()),
+         pa.array(np.append(docs[mine], doc)), pa.array(np.append(keys[mine], key)), pa.array(np.append(spans[mine], run))],
+        names=["h1", "h2", "doc_id", "key", "span"])
+
+
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per window of each (id, text); ``again`` if its document has had the same one before."""
-    docs, spans, again, digests = array("q"), array("q"), array("b"), []
+    """Windows of (id, text, key) rows, as ``_settled`` leaves them."""
+    docs, keys, spans, again, digests = array("q"), array("i"), array("q"), array("b"), []
 
     def flush() -> pa.RecordBatch:
         hashes = np.frombuffer(b"".join(digests), _HASH)
-        columns = [hashes["h1"].copy(), hashes["h2"].copy(), np.array(docs), np.array(spans), np.array(again, bool)]
-        for held in (docs, spans, again, digests):
+        found = _settled(hashes["h1"].copy(), hashes["h2"].copy(), np.array(docs), np.array(keys), np.array(spans),
+                         np.array(again, bool))
+        for held in (docs, keys, spans, again, digests):
             del held[:]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["h1", "h2", "doc_id", "span", "again"])
+        return found
 
     for batch in batches:
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+        for doc, text, key in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
             own, passages = _windows(text.as_py() or "")
             hashes, seen = [xxhash.xxh3_128_digest(passage) for passage in passages], set()
             docs.extend([doc] * len(own))
+            keys.extend([key] * len(own))
             spans.extend(own)
             digests.extend(hashes)
             if len(set(hashes)) == len(hashes):
@@ -139,14 +169,14 @@ def _rest(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _later_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id`` and the ``spans`` of its windows that stand earlier in the corpus too."""
+    """``doc_id``, ``key`` (hash of the text) and the ``spans`` of its parts that stand earlier in the corpus too."""
+    text = F.col(f"`{text_col}`").cast("string")
     found = (docs.filter(F.col(f"`{id_col}`").isNotNull())
-             .select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-             .mapInArrow(_hashed, "h1 long, h2 int, doc_id long, span long, again boolean"))
-    owner = (found.groupBy("h1", "h2").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n"))
-             .filter("n > 1").select("h1", "h2", "owner"))
-    return (found.join(owner, ["h1", "h2"]).filter("again OR doc_id > owner")
-            .groupBy("doc_id").agg(F.collect_list("span").alias("spans")))
+             .select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), text.alias("text"), F.hash(text).alias("key"))
+             .mapInArrow(_hashed, "h1 long, h2 int, doc_id long, key int, span long"))
+    first = F.min("doc_id").over(Window.partitionBy("h1", "h2"))
+    return (found.withColumn("first", first).filter("h2 is null or doc_id > first")
+            .groupBy("doc_id", "key").agg(F.collect_list("span").alias("spans")))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -155,7 +185,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A line without punctuation inside is one part, a blank line too. Only
     documents with such parts are returned. Texts that are NULL, empty or shorter
     than a window have none. Rows with a NULL id are left alone. Rows that repeat
-    an id and text count as one document.
+    an id and text count as one document; different texts under one id lose nothing to each other.
     """
     removed = free_name(docs, "removed")
     return (without_repeats(docs, id_col, text_col, removed).filter(F.col(removed).isNotNull())
@@ -169,10 +199,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A document made of repeats alone keeps an empty text, for a later filter to
     judge. ``removed_col`` names an extra column for the removed positions.
     """
-    spans, key, rest = (free_name(docs, name) for name in ("spans", "repeats_of", "rest"))
-    marks = _later_copies(docs, id_col, text_col).select(F.col("doc_id").alias(key), F.col("spans").alias(spans))
+    spans, owner, key, rest = (free_name(docs, name) for name in ("spans", "repeats_of", "repeats_key", "rest"))
+    marks = _later_copies(docs, id_col, text_col).select(
+        F.col("doc_id").alias(owner), F.col("key").alias(key), F.col("spans").alias(spans))
     text = F.col(f"`{text_col}`").cast("string")
-    joined = (docs.join(marks, F.col(f"`{id_col}`") == F.col(key), "left")
+    joined = (docs.join(marks, (F.col(f"`{id_col}`").cast("long") == F.col(owner)) & (F.hash(text) == F.col(key)), "left")
               .withColumn(rest, _rest(F.when(F.col(spans).isNotNull(), text), F.col(spans))))
     return joined.select(
         *(F.coalesce(F.col(rest)["text"], text).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns),
