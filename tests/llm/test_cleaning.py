@@ -9,7 +9,7 @@ import pytest
 from tripweave.llm.components import connected_components
 from tripweave.llm.line_rules import assess, failed_rule, keep_good
 from tripweave.llm.near_copies import near_copy_groups, without_near_copies
-from tripweave.llm.repeated_passages import repeated_lines, without_repeats
+from tripweave.llm.repeated_passages import own_texts, repeated_lines, without_repeats
 
 DOC = "doc_id long, text string, source string, removed string, verdict string"
 
@@ -132,6 +132,14 @@ def test_texts_under_one_id_keep_what_is_their_own(spark):
     assert sorted(r.text for r in out.collect()) == sorted([shared, "", own, f"{own}\nand more."])
 
 
+def test_documents_made_of_repeats_go(spark):
+    shared, own = "\n".join(prose(seed, 9) for seed in range(8)), prose(50, 50)
+    frame = docs(spark, [(1, shared), (2, f"{shared}\na stub."), (3, f"{shared}\n{own}"), (4, "short"), (5, None), (None, shared)])
+    out = own_texts(frame)
+    assert out.columns == frame.columns
+    assert {r.doc_id: r.text for r in out.collect()} == {1: shared, 3: own, 4: "short", 5: None, None: shared}
+
+
 def plain_groups(texts, percent=75):
     def shingles(text):
         words = (text or "").lower().split()

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -101,6 +102,13 @@ def test_licence_expressions(expression, names, allowed):
     assert licenses.resolve(expression) == (names, allowed)
 
 
+def test_many_licence_tags_are_read_once():
+    text = "\n".join(f"// SPDX-License-Identifier: {name}" for name in ["MIT", "Apache-2.0"] * 10_000)
+    began = time.process_time()
+    assert licenses.scan(text)[5:] == ("apache-2.0,mit", 1.0, True)
+    assert time.process_time() - began < 2
+
+
 def test_licence_scan_counts_and_locates_phrases():
     text = "Under the\nMIT-License, or CC BY CC BY-NC.\n// SPDX-License-Identifier: Apache-2.0"
     assert licenses.scan(text) == (16, 3, 2, 7, "cc-by,mit", "apache-2.0,cc-by,cc-by-nc,mit", 1.0, True)
@@ -142,8 +150,12 @@ def test_token_totals_follow_changes_and_count_a_batch_once(spark, scratch):
     counts = token_totals.counted(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"), ranks, "v1")
     folder = f"{scratch}/totals"
     load = token_totals.changes(come=counts)
-    token_totals.commit(load, folder, "1")
-    token_totals.commit(load, folder, "1")
+    assert token_totals.totals(spark, folder).count() == 0
+    token_totals.commit(load.limit(0), folder, "0")
+    token_totals.commit(load, folder, "0")
+    for more in (0, 99, 7, 1000):
+        token_totals.commit(load.withColumn("tokens", F.col("tokens") + more), folder, "1")
+    assert token_totals.totals(spark, folder, ["0", "1"]).agg(F.sum("tokens")).first()[0] == 3
     revised = counts.filter("doc_id = 1")
     token_totals.commit(token_totals.changes(come=revised.withColumn("tokens", F.lit(10).cast("long")), go=revised), folder, "2")
     token_totals.commit(token_totals.changes(go=counts.filter("doc_id = 2")), folder, "3")
@@ -166,3 +178,24 @@ def test_scores_match_a_plain_backoff(spark, monkeypatch):
             seen = pairs[x[at - 1], w] - own_pairs[x[at - 1], w] if at else 0
             total += math.log(seen / (words[x[at - 1]] - own[x[at - 1]]) if seen else (0.4 if at else 1) * alone)
         assert (got[doc].n_words, got[doc].log_score) == (len(x), pytest.approx(total, abs=1e-6))
+
+
+def test_totals_after_each_batch_equal_a_plain_count(spark, scratch):
+    rows = [(1, "One  two", "a", "en"), (2, "three\tfour", "a", "de"), (3, None, None, "en"), (4, "it's 12", "a", "en"), (5, "", "b", "en")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(4, 1), (1, 1), (2, 0), (9, 1)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    encode = token_totals._encoding(os.path.join(FOLDER, "byte_bpe_50k.tiktoken")).encode_ordinary
+
+    def plain(rows):
+        found = {}
+        for _, text, source, lang in rows:
+            n, tokens = found.get((source, lang), (0, 0))
+            found[source, lang] = n + 1, tokens + len(encode(text or ""))
+        return found
+
+    revised = [(i, t and " ".join(t.split()), s, x) for i, t, s, x in rows]
+    want = {"load": plain(rows), "revision": plain(revised), "takedown": plain([r for r in revised if r[0] not in (1, 4)])}
+    got = {}
+    for r in token_totals.token_totals(spark, scratch).collect():
+        got.setdefault(r.after, {})[r.source, r.lang] = r.documents, r.tokens
+    assert got == want

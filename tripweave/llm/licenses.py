@@ -126,18 +126,14 @@ def scan(text: str | None) -> tuple:
     words = (text or "").encode("utf-8", "replace").translate(_TO_WORDS).split()
     line = f" {b' '.join(words).decode('latin-1')} "
     starts, base, labels, score, allowed, granted = [], set(), set(), 0.0, None, -1
-    at, counted = 0, 0
+    at, counted, tagged = 0, 0, False
     for end, (kind, label, length) in _automaton().iter(line):
         counted += line.count(" ", at, end)
         at = end
         if kind == "grant":
             granted = counted
         elif kind == "tag":
-            for expression in _EXPRESSION.findall(text):
-                names, free = resolve(expression)
-                labels |= names
-                score = max(score, TAG_SCORE if names else 0.0)
-                allowed = free if allowed is None else allowed and free
+            tagged = True
         else:
             labels.add(label)
             close = granted >= 0 and counted - length - granted <= 3
@@ -145,6 +141,11 @@ def scan(text: str | None) -> tuple:
             if kind == "base":
                 base.add(label)
                 starts.append(counted - length)
+    for expression in set(_EXPRESSION.findall(text)) if tagged else ():
+        names, free = resolve(expression)
+        labels |= names
+        score = max(score, TAG_SCORE if names else 0.0)
+        allowed = free if allowed is None else allowed and free
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None),
             ",".join(sorted(base)), ",".join(sorted(base | labels)), score, allowed)
 

@@ -34,11 +34,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripweave.llm.tables import free_name
+from tripweave.llm.words import WORD_PATTERN
 
 WINDOW = 3
 #: Characters of a window of clauses at least: about a dozen words.
 LEAST_CHARS = 80
-#: Windows that are handed on at once.
+#: Words that a document keeps at least when parts of it go.
+LEAST_WORDS = 50
+#: Windows that are settled at once.
 BATCH_WINDOWS = 400_000
 
 #: Clauses end before the space after a mark; marks of scripts without spaces end them by themselves.
@@ -210,6 +213,17 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         *([F.col(rest)["removed"].alias(removed_col)] if removed_col else []))
 
 
+def own_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` without repeats, less the documents that lost so much that fewer than ``least_words`` words are left.
+
+    Short documents that lose nothing stay.
+    """
+    removed = free_name(docs, "removed")
+    left = without_repeats(docs, id_col, text_col, removed)
+    whole = F.coalesce(F.size(removed), F.lit(0)) == 0
+    return left.filter(whole | (F.regexp_count(f"`{text_col}`", F.lit(WORD_PATTERN)) >= least_words)).drop(removed)
+
+
 def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of a folder with the positions of its repeated parts and the text left."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")

@@ -3,17 +3,19 @@
 A change is a set of token counts with a sign: plus for documents that come, minus
 for documents that go, and both for revised ones. Changes are summed per group
 and committed as a batch; the totals are the sums over all batches. A batch that
-is committed again, after a failure or by mistake, counts once.
+is committed again, after a failure or by mistake, changes nothing, even with other counts.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import time
 import uuid
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -22,6 +24,9 @@ from tripweave.llm.tables import saved
 from tripweave.workspace import new_run_dir
 
 GROUP = ["source", "lang", "tokenizer"]
+_COMMITS = "source string, lang string, tokenizer string, documents long, tokens long, batch string, attempt string"
+#: White space that isn't a single space.
+_LOOSE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -53,19 +58,37 @@ def changes(come: DataFrame | None = None, go: DataFrame | None = None) -> DataF
     return every.groupBy(GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
 
 
-def commit(change: DataFrame, folder: str, batch: str) -> None:
-    """Add a batch's change to the totals in ``folder``. Committing a batch id again changes nothing.
+def _committed(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows committed to ``folder``; none if nothing was."""
+    try:
+        return spark.read.schema(_COMMITS).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _COMMITS)
 
-    A commit is one small file with one row per group, so it is there whole or
-    not at all. Each attempt writes a file of its own; readers use one per batch.
-    """
-    (change.repartition(1).withColumns({"batch": F.lit(batch), "attempt": F.lit(uuid.uuid4().hex)})
-     .write.mode("append").parquet(folder))
 
+def commit(change: DataFrame, folder: str, batch: str) -> None:
+    """Add a batch's change to the totals in ``folder``, unless a batch with its id is there.
 
-def totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents and tokens of every group over all committed batches."""
-    rows = spark.read.parquet(folder)
+    A commit is one small file with a row per group and one that marks the batch, so it is
+    there whole or not at all. If several attempts at a batch run at once, each may
+    write its file; the attempt that began first counts.
+    """
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    spark = change.sparkSession
+    if _committed(spark, folder).filter(F.col("batch") == batch).isEmpty():
+        mark = spark.range(1).select(*(F.lit(None).cast("string").alias(c) for c in GROUP),
+                                     *(F.lit(0).cast("long").alias(c) for c in ("documents", "tokens")))
+        (change.unionByName(mark).repartition(1).withColumns({"batch": F.lit(batch), "attempt": F.lit(attempt)})
+         .write.mode("append").parquet(folder))
+
+
+def totals(spark: SparkSession, folder: str, batches: list[str] | None = None) -> DataFrame:
+    """Documents and tokens of every group over all committed batches, or over those named."""
+    rows = _committed(spark, folder)
+    if batches is not None:
+        rows = rows.filter(F.col("batch").isin(batches))
     used = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
     return (rows.join(used, ["batch", "attempt"], "left_semi").groupBy(GROUP)
             .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
@@ -73,17 +96,25 @@ def totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Token totals of a folder's documents after its toxic ones were taken down.
+    """Token totals of a folder's documents ``after`` each of three batches.
 
-    Counts every document once and commits the counts as a first batch; a second
-    one takes out the documents that ``labels`` marks as toxic, by their recorded
-    counts.
+    ``load`` counts every document. ``revision`` replaces the counts of documents that
+    change when runs of white space become one space. ``takedown`` takes out the
+    documents that ``labels`` marks as toxic, by their counts at that time.
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    counts = saved(counted(docs, ranks, "byte_bpe_50k"), "token-counts")
+    loose = docs.filter(F.col("text").rlike(_LOOSE)).withColumn("text", F.regexp_replace("text", _LOOSE, " "))
+    first = saved(counted(docs, ranks, "byte_bpe_50k"), "token-counts")
+    revised = saved(counted(loose, ranks, "byte_bpe_50k"), "token-counts")
     toxic = spark.read.parquet(f"{folder}/labels.parquet").filter("toxic = 1")
-    rollup = new_run_dir(spark, "token-totals")
-    commit(changes(come=counts), rollup, "load")
-    commit(changes(go=counts.join(toxic, "doc_id", "left_semi")), rollup, "takedown")
-    return totals(spark, rollup)
+    now = first.join(revised, "doc_id", "left_anti").unionByName(revised)
+
+    rollup, done, found = new_run_dir(spark, "token-totals"), [], []
+    for batch, change in (("load", changes(come=first)),
+                          ("revision", changes(come=revised, go=first.join(revised, "doc_id", "left_semi"))),
+                          ("takedown", changes(go=now.join(toxic, "doc_id", "left_semi")))):
+        commit(change, rollup, batch)
+        done.append(batch)
+        found.append(totals(spark, rollup, list(done)).select(F.lit(batch).alias("after"), "*"))
+    return reduce(DataFrame.unionByName, found)
