@@ -15,7 +15,7 @@ from tripweave.llm.line_rules import keep_good
 from tripweave.llm.mixing import mix_documents
 from tripweave.llm.near_copies import without_near_copies
 from tripweave.llm.packing import packed
-from tripweave.llm.repeated_passages import without_repeats
+from tripweave.llm.repeated_passages import own_texts
 from tripweave.llm.tables import in_written_order, saved
 
 
@@ -30,8 +30,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove later copies of passages."""
-    return _measured(without_repeats(docs))
+    """Remove later copies of passages, and documents of which little is left then."""
+    return _measured(own_texts(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
