@@ -54,7 +54,7 @@ class WordTokenizer:
     _CLOSING = r"(\p{L})([!-&(-/:;=?@\[-`{-~]+)(\s)"
     _MARKS = frozenset("!#$%&()*+,-./:;=?@[]^_{}~")
 
-    def __init__(self, path: str, cached_words: int = 800_000):
+    def __init__(self, path: str, cached_words: int = 250_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
