@@ -147,28 +147,6 @@ def test_records_older_than_the_watermark_are_dropped(spark, scratch):
     assert got[10] == 1 and got[12] == 1 and got[15] == 2
 
 
-def test_compacted_update_log_reads_the_same(spark, data_root, scratch, feeds):
-    y, g, zones, deliver_rest = feeds
-    window = cleanup.default_window()
-
-    def run():
-        prepared = jobs.prepared_stream(spark, y, g, zones, window, max_files_per_trigger=3)
-        jobs.run_to_end(jobs.emit_updates(jobs.tipping_state(prepared), f"{scratch}/tips", f"{scratch}/ck"))
-
-    run()
-    before = _multiset(jobs.latest_versions(spark, f"{scratch}/tips", reports.DROPOFF_KEYS))
-    upto = jobs.compact_updates(spark, f"{scratch}/tips", reports.DROPOFF_KEYS)
-    assert upto is not None
-    assert _multiset(jobs.latest_versions(spark, f"{scratch}/tips", reports.DROPOFF_KEYS)) == before
-    deliver_rest()
-    run()
-    compacted = jobs.latest_versions(spark, f"{scratch}/tips", reports.DROPOFF_KEYS)
-    batch = cleanup.prepared_trips(spark, TripTables.in_folder(f"{data_root}/sf0.001"))
-    want = {tuple(r[:3]): r["num_rows"] for r in reports.dropoff_zone_stats(batch).collect()}
-    got = {tuple(r[:3]): r["num_rows"] for r in compacted.collect()}
-    assert got == want
-
-
 def test_stream_dedupe_remembers_records_across_a_restart(spark, data_root, scratch):
     folder = f"{scratch}/yellow"
     source = f"{data_root}/sf0.001/yellow_trips.parquet"

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -120,6 +120,12 @@ def count_rows(**frames: DataFrame) -> dict[str, int]:
     return {r["name"]: r["n"] for r in reduce(DataFrame.unionAll, parts).collect()}
 
 
+def record_row_counts(spark: SparkSession, counts: CleanupCounts, prepared_path: str) -> None:
+    """Write ``counts`` beside the prepared table, in place of earlier ones."""
+    (spark.createDataFrame(list(asdict(counts).items()), "stage string, num_rows bigint")
+     .coalesce(1).write.mode("overwrite").parquet(f"{prepared_path}/_row_counts"))
+
+
 def trip_cleanup_job(spark: SparkSession, tables: TripTables, output_path: str,
                      start: str = DEFAULT_START, end: str = DEFAULT_END,
                      partition_by: Iterable[str] = ()) -> CleanupCounts:
@@ -140,11 +146,7 @@ def trip_cleanup_job(spark: SparkSession, tables: TripTables, output_path: str,
     counts = CleanupCounts(raw_yellow=raw["yellow"], raw_green=raw["green"],
                            prepared=int(observed.get["rows"]))
     log.info("cleanup row counts: %s", counts)
-    spark.createDataFrame(
-        [("raw_yellow", counts.raw_yellow), ("raw_green", counts.raw_green),
-         ("prepared", counts.prepared)],
-        "stage string, num_rows bigint",
-    ).coalesce(1).write.mode("overwrite").parquet(f"{output_path}/_row_counts")
+    record_row_counts(spark, counts, output_path)
     return counts
 
 

@@ -72,59 +72,11 @@ def emit_updates(aggregated: DataFrame, output_path: str, checkpoint_path: str,
     return writer.start()
 
 
-SNAPSHOT_LOG_SCHEMA = "upto bigint"
-
-
-def _snapshot_log(output_path: str) -> str:
-    return f"{output_path.rstrip('/')}_snapshots/log"
-
-
-def _latest_snapshot(spark: SparkSession, output_path: str) -> int | None:
-    log = _snapshot_log(output_path)
-    spark.createDataFrame([], SNAPSHOT_LOG_SCHEMA).write.mode("append").parquet(log)
-    return spark.read.schema(SNAPSHOT_LOG_SCHEMA).parquet(log).agg(F.max("upto")).first()[0]
-
-
 def latest_versions(spark: SparkSession, output_path: str, keys: list[str]) -> DataFrame:
-    """Each group's most recent emitted row (a partially aggregated ``max_by`` over batch ids).
-
-    Reads the newest snapshot written by ``compact_updates``, if any, plus
-    only the batch folders after it: the filter on the ``batch`` folder column
-    prunes older batches without reading them.
-    """
-    return latest_versions_with_batch(spark, output_path, keys).drop("batch_id")
-
-
-def compact_updates(spark: SparkSession, output_path: str, keys: list[str]) -> int | None:
-    """Fold all emitted batches into one snapshot of each group's latest row; returns its last batch id.
-
-    The snapshot goes to a new folder named for that batch and its id is
-    appended to a small log, so nothing is deleted and a later read starts
-    from the snapshot instead of every batch ever emitted.  Run it between
-    micro-batches or from a scheduler while the stream keeps writing.
-    """
-    current = latest_versions_with_batch(spark, output_path, keys)
-    last = current.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    current.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}_snapshots/upto={last}")
-    (spark.createDataFrame([(int(last),)], SNAPSHOT_LOG_SCHEMA).coalesce(1)
-     .write.mode("append").parquet(_snapshot_log(output_path)))
-    return int(last)
-
-
-def latest_versions_with_batch(spark: SparkSession, output_path: str, keys: list[str]) -> DataFrame:
-    """Like ``latest_versions``, keeping the ``batch_id`` each group's row came from."""
-    upto = _latest_snapshot(spark, output_path)
-    emitted = spark.read.option("basePath", output_path).parquet(f"{output_path}/batch=*")
-    if upto is not None:
-        emitted = emitted.where(F.col("batch") > F.lit(upto))
-    emitted = emitted.drop("batch")
-    if upto is not None:
-        emitted = spark.read.parquet(f"{output_path.rstrip('/')}_snapshots/upto={upto}").unionByName(emitted)
-    values = [c for c in emitted.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*values, F.col("batch_id")), F.col("batch_id"))
-    return emitted.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
+    """Each group's most recent emitted row (a partially aggregated ``max_by`` over batch ids)."""
+    emitted = spark.read.parquet(f"{output_path}/batch=*")
+    values = F.struct(*(c for c in emitted.columns if c not in keys and c != "batch_id"))
+    return emitted.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("_v")).select(*keys, "_v.*")
 
 
 # --- the jobs ------------------------------------------------------------------------
