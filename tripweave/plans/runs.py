@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.operators import approx, audit, demand, fleet_use, graph, models, monitoring, reports, routes, summaries
+from tripweave.operators import (
+    approx, audit, daily_sketches, demand, fleet_use, graph, models, monitoring, reports, routes, summaries, transfers)
 from tripweave.operators.conform import GREEN, YELLOW, conform, union_fleets as _union
 from tripweave.operators.enrich import attach_zones
 from tripweave.operators.quality import filter_non_negative as _non_negative
@@ -298,6 +299,13 @@ def approx_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_routes(_prepared(spark, data_dir))
 
 
+def stored_daily_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save one summary per day; answer the last 7 and 28 days up to each date from the saved rows."""
+    saved = f"{new_run_dir(spark, 'daily_sketches')}/days"
+    daily_sketches.daily_sketches(_prepared(spark, data_dir)).write.parquet(saved)
+    return daily_sketches.trailing_range_summary(spark.read.parquet(saved), cleanup.DEFAULT_END)
+
+
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible one-percent sample of prepared trips within each fleet."""
     return approx.stratified_trip_sample(_prepared(spark, data_dir))
@@ -337,6 +345,11 @@ def vehicles_needed_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet_use.vehicles_needed_per_day(_cleaned_both(spark, data_dir))
 
 
+def faster_by_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct routes that typically take longer than going by way of other zones."""
+    return transfers.faster_by_transfer(_cleaned_both(spark, data_dir))
+
+
 # --- audits --------------------------------------------------------------------
 
 def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
