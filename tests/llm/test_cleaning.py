@@ -45,6 +45,18 @@ def test_base_counts_match_a_plain_count():
     assert assess(None)[:7] == (0, 0, 0, 0, 0, True, False) == assess("")[:7]
 
 
+@pytest.mark.parametrize("own, repeated, failed", [
+    (49, 0, True), (50, 0, False),
+    (30, 30, False),  # half of the words lie in repeated windows: still allowed
+    (29, 30, True), (60, 60, False), (59, 60, True),
+])
+def test_limits_of_the_base_rules(own, repeated, failed):
+    phrase = [f"r{k}" for k in range(repeated // 2)]
+    text = " ".join([*phrase, *(f"w{k}" for k in range(own)), *phrase])
+    got = assess(text)
+    assert (got[0], got[4], got[5]) == (own + repeated, repeated, failed)
+
+
 def test_keep_good_drops_lines_then_documents(spark):
     good, menu = prose(1), "Home | News | Sport | Weather"
     frame = docs(spark, [(1, f"{good}\n{menu}"), (2, "\n".join([menu] * 30)), (3, None), (4, ""), (1, f"{good}\n{menu}")])

@@ -46,6 +46,25 @@ def test_mix_reaches_targets_and_keeps_columns(spark):
     assert mixing.mix_documents(frame.limit(0)).count() == 0
 
 
+def test_documents_come_when_their_source_is_asked_for(spark):
+    # Weights in the order of names: 1 fades out over training, 2 stays level, 3 rises.
+    schedules = {"a": (1.5, 0.5), "b": (1.0, 1.0), "c": (0.5, 1.5)}
+    frame = spark.createDataFrame([(i, t, "abc"[i % 3]) for i, t in made_up(300)], "doc_id long, text string, source string")
+    parts, name = mixing.with_parts(frame)
+    reads = [(read.moment, r.doc_id, r.source, read.words, r[name].target)
+             for r in parts.collect() for read in r[name].reads]
+    for source, (first, last) in schedules.items():
+        given = 0
+        for moment, _, _, words, target in sorted(r for r in reads if r[2] == source):
+            demanded = first * moment + (last - first) * moment**2 / 2
+            assert demanded * int(target + 0.5) == pytest.approx(given, abs=0.01)
+            given += words
+    order = [r.doc_id for r in mixing.mix_documents(frame).collect()]
+    expected = [doc for _, doc, *_ in sorted(reads)]
+    # The three sources' first documents share the first moment.
+    assert sorted(order[:3]) == sorted(expected[:3]) and order[3:] == expected[3:]
+
+
 def test_packed_pieces_restore_every_document(spark):
     from tokenizers import Tokenizer
 
@@ -132,6 +151,29 @@ def test_grades_hold_on_unseen_documents(spark):
     assert np.mean(right) > 0.95 and not got[None].kept
 
 
+def test_fit_is_as_likely_as_a_plain_search_finds():
+    rng = np.random.default_rng(3)
+    rows = [np.flatnonzero(rng.random(4) < 0.5) for _ in range(400)]
+    pull = np.array([2.0, -1.0, 0.5, 0.0])
+    grades = np.digitize([pull[r].sum() + rng.logistic() for r in rows], [-0.5, 1.0])
+
+    def surprise(free):
+        score = np.array([free[r].sum() for r in rows])
+        tails = [np.ones(len(rows)), *(1 / (1 + np.exp(edge - score)) for edge in free[4:]), np.zeros(len(rows))]
+        chance = np.choose(grades, [a - b for a, b in zip(tails, tails[1:])])
+        return -np.log(np.maximum(chance, 1e-12)).mean()
+
+    plain, step = np.array([0.0, 0, 0, 0, -1, 1]), 1.0
+    while step > 1e-4:
+        tries = [plain + sign * step * way for way in np.eye(6) for sign in (1, -1)]
+        best = min(tries, key=surprise)
+        plain, step = (best, step) if surprise(best) < surprise(plain) else (plain, step / 2)
+    model = grader.fit(rows, grades, 3, least=0.0)
+    found = np.concatenate([model.weights[:4], model.thresholds])
+    assert surprise(found) < surprise(plain) + 1e-3
+    assert found == pytest.approx(plain, abs=0.1)
+
+
 def test_few_ratings_teach_a_marker_stem(spark):
     # Made-up texts: one in eight has a word of one stem, with an ending of its own.
     rng = random.Random(4)

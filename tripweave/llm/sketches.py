@@ -84,7 +84,7 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     The new half is the opening of the next document by falling id, so the
     likeness to the edited text should be near one half and that to the next
     document near zero. Shows what the fingerprint notices. Ids are expected to
-    be unique; rows that repeat one give one row.
+    be unique; rows that repeat one give one row, and rows without an id give none.
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet").select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"))
