@@ -43,18 +43,18 @@ class _Slice:
         self.words = np.split(where[:total], np.cumsum(self.sizes)[:-1])
         self.pairs = np.split(where[total:], np.cumsum(np.maximum(self.sizes - 1, 0))[:-1])
 
-    def cuts(self, parts: int) -> np.ndarray:
-        """Where the sorted hashes pass from one part of the tables to the next."""
-        edges = np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)
-        return np.concatenate([[0], np.searchsorted(self.grams, edges), [len(self.grams)]])
+    def spans(self, parts: int) -> list[tuple[int, int, int]]:
+        """(part, start, end) of the sorted n-grams in each part of the tables that holds any of them."""
+        part = (self.grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        held, starts = np.unique(part, return_index=True)
+        return list(zip(held.tolist(), starts.tolist(), [*starts[1:].tolist(), len(part)]))
 
 
 def _ask(parts: int):
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
         held = _Slice(rows["text"])
-        cuts = held.cuts(parts)
         asked = [(int(rows["slice"].iloc[0]), part, held.grams[a:b].tobytes(), held.counts[a:b].astype("<i4").tobytes())
-                 for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+                 for part, a, b in held.spans(parts)]
         return pd.DataFrame(asked, columns=["slice", "part", "grams", "counts"])
     return ask
 
