@@ -6,10 +6,13 @@ aggregates whose size is bounded by the calendar and the lookup, not by trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripweave.functions.rows import equal_rows_together
 from tripweave.functions.time import MICROS_PER_MINUTE, duration_micros, month_label
 from tripweave.operators.routes import ROUTE_KEYS, duration_stats
 from tripweave.schemas import GREEN_SCHEMA, YELLOW_SCHEMA
@@ -43,20 +46,43 @@ def _profile(raw: DataFrame, tag: str) -> DataFrame:
                     "min_value", "max_value", "mean_value", "first_time", "last_time"))
 
 
-def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+def table_changes(before: DataFrame, after: DataFrame, parts: tuple[str, ...] = ()) -> DataFrame:
     """Distinct rows whose number of copies differs between two versions of a table.
 
     ``copies_before`` and ``copies_after`` count them, 0 if absent; NULL equals
     NULL.  A changed value shows as one row gone and another come.
+
+    ``parts`` names columns with few values, such as those a table is partitioned
+    by.  Parts whose rows have the same number and the same 128-bit checksum in both
+    versions are equal; only rows of the others are shuffled and compared.
     """
     sides = [frame.select(*before.columns, F.lit(old).cast("long").alias("copies_before"),
                           F.lit(1 - old).cast("long").alias("copies_after"))
              for frame, old in ((before, 1), (after, 0))]
-    return (sides[0].unionByName(sides[1]).groupBy(*before.columns)
+    both = sides[0].unionByName(sides[1])
+    if parts:
+        both = _rows_of_changed_parts(both, before.columns, parts)
+    return (equal_rows_together(both).groupBy(*before.columns)
             .agg(F.sum("copies_before").alias("copies_before"), F.sum("copies_after").alias("copies_after"))
             .where("copies_before <> copies_after"))
 
 
+def _rows_of_changed_parts(both: DataFrame, columns: list[str], parts: tuple[str, ...]) -> DataFrame:
+    """Rows of the parts in which the two versions' checksums differ."""
+    sign = F.col("copies_after") - F.col("copies_before")
+    # The hash passes over NULLs, so where they stand is hashed too.
+    values = [*(F.col(c).isNull() for c in columns), *(F.col(c) for c in columns)]
+    hashes = [F.xxhash64(F.lit(seed), *values) for seed in (1, 2)]
+    # Sums of half hashes can't overflow.
+    halves = [half for h in hashes for half in (F.shiftright(h, 32), h.bitwiseAND(F.lit(0xFFFFFFFF)))]
+    sums = {f"_sum{i}": F.sum(sign * number) for i, number in enumerate([F.lit(1), *halves])}
+    changed = (both.groupBy(*parts).agg(*(total.alias(name) for name, total in sums.items()))
+               .where(" OR ".join(f"{name} <> 0" for name in sums))
+               .select(*(F.col(c).alias(f"_changed_{c}") for c in parts)))
+    same_part = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_changed_{c}")) for c in parts))
+    return both.join(F.broadcast(changed), same_part, "left_semi")
+
+
 def congestion_surcharge_coverage(trips: DataFrame) -> DataFrame:
     """Share of trips per fleet, pickup month and dropoff borough that carry a congestion surcharge.
 
