@@ -9,12 +9,15 @@ only that month's folders are listed and scanned.
 
 Rows are written by the tasks that read them, without a repartition: input
 splits come from monthly files, so each task writes to few partitions, and a
-hot month never funnels into one task.
+hot month never funnels into one task.  A task keeps a file open per partition
+instead of sorting its rows by partition, so it needs no memory for them.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -29,6 +32,9 @@ PARTITION_COLUMNS = ["taxi_type", "year", "month"]
 # Upper bound on rows per written file, so a large month becomes several files.
 MAX_RECORDS_PER_FILE = 5_000_000
 
+# Partitions that a task writes at the same time: five years of both fleets. It sorts only rows of further ones.
+OPEN_PARTITIONS = 120
+
 
 def landed_schema() -> T.StructType:
     fields = {f.name: f for f in list(YELLOW_SCHEMA.fields) + list(GREEN_SCHEMA.fields)}
@@ -64,6 +70,18 @@ def data_files(spark: SparkSession, folder: str) -> set[str]:
         return set()
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Inside, tasks write each row to its partition as it comes, instead of sorting all their rows first."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(OPEN_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def replace_partitions(rows: DataFrame, table_path: str, partition_by: list[str],
                        whole: str | None = None) -> None:
     """Write ``rows``, replacing the partitions they fall in and leaving other partitions' files alone.
@@ -78,12 +96,13 @@ def replace_partitions(rows: DataFrame, table_path: str, partition_by: list[str]
 
     spark = rows.sparkSession
     before = held()
-    (rows.write
-     .mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-     .partitionBy(*partition_by)
-     .parquet(table_path))
+    with unsorted_writes(spark):
+        (rows.write
+         .mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+         .partitionBy(*partition_by)
+         .parquet(table_path))
     nothing = spark.createDataFrame([], rows.drop(*partition_by).schema)
     for folder in sorted({unquote(f.rsplit("/", 1)[0]) for f in before & held()}):
         nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
