@@ -116,6 +116,17 @@ def test_tip_model_learns_from_early_trips_and_scores_unseen_values(spark):
     assert models.tip_model_evaluation(scored).first()["auc"] > 0.95
 
 
+def test_tip_model_takes_more_tasks_for_more_trips(spark, monkeypatch):
+    # Made-up trips, of which riders tip on every third.
+    rows = spark.range(900).selectExpr(
+        "'yellow' AS taxi_type", "timestamp_ntz'2022-11-25 00:00:00' + make_dt_interval(0, 0, 20 * int(id)) AS pickup_datetime",
+        "id % 7 AS PULocationID", "id % 5 AS DOLocationID", "double(id % 11) AS trip_distance",
+        "double(id % 13) AS fare_amount", "id % 3 AS payment_type", "double(id % 3 = 0) AS tip_amount")
+    monkeypatch.setattr(models, "TRIPS_PER_TASK", 200)
+    scored = models.tip_likelihood_model(rows)
+    assert scored.rdd.getNumPartitions() == 5
+
+
 def test_forecast_uses_the_whole_year(spark):
     # Made-up history: zone 1 only ever had pickups eleven months before the last one of zone 2.
     rows = [(1, dt.datetime(2022, 1, 31, 8)), (2, dt.datetime(2022, 12, 30, 9))]

@@ -10,6 +10,7 @@ forecast is a seasonal average computed with aggregations only.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,6 +50,8 @@ TIP_CATEGORIES = ["hour", "weekday", "PULocationID", "DOLocationID", "payment_ty
 TIP_AMOUNTS = ["trip_distance", "fare_amount"]
 # Trips picked up from this day on are held out by default.
 TIP_HELD_OUT_FROM = dt.date(2022, 12, 1)
+# Trips that one task holds in each training pass.
+TRIPS_PER_TASK = 500_000
 
 
 def tip_likelihood_model(prepared: DataFrame, held_out_from: dt.date = TIP_HELD_OUT_FROM,
@@ -71,9 +74,11 @@ def tip_likelihood_model(prepared: DataFrame, held_out_from: dt.date = TIP_HELD_
     texts = {f"{c}_text": F.coalesce(values.get(c, F.col(c)).cast("string"), F.lit("none")) for c in TIP_CATEGORIES}
     logs = {f"{c}_log": F.coalesce(F.log1p(F.greatest(F.col(c), F.lit(0.0))), F.lit(0.0)) for c in TIP_AMOUNTS}
     rows = prepared.select("taxi_type", "pickup_datetime", "PULocationID", "DOLocationID", *TIP_AMOUNTS,
-                           "payment_type", tipped().cast("int").alias("tipped")).withColumns(texts | logs)
+                           "payment_type", tipped().cast("int").alias("tipped"))
     checkpoint_root(prepared.sparkSession)
-    rows = rows.checkpoint(eager=True)
+    # Every pass reads a partition whole, so there are more of them when there are more trips.
+    tasks = max(1, math.ceil(rows.count() / TRIPS_PER_TASK))
+    rows = rows.repartition(tasks, "pickup_datetime").withColumns(texts | logs).checkpoint(eager=True)
 
     places, vectors = [f"{c}_place" for c in TIP_CATEGORIES], [f"{c}_vector" for c in TIP_CATEGORIES]
     # The last place is that of unseen values; the encoder gives it no weight.
