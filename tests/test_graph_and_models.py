@@ -122,9 +122,11 @@ def test_tip_model_takes_more_tasks_for_more_trips(spark, monkeypatch):
         "'yellow' AS taxi_type", "timestamp_ntz'2022-11-25 00:00:00' + make_dt_interval(0, 0, 20 * int(id)) AS pickup_datetime",
         "id % 7 AS PULocationID", "id % 5 AS DOLocationID", "double(id % 11) AS trip_distance",
         "double(id % 13) AS fare_amount", "id % 3 AS payment_type", "double(id % 3 = 0) AS tip_amount")
+    whole = models.tip_model_evaluation(models.tip_likelihood_model(rows)).first()
     monkeypatch.setattr(models, "TRIPS_PER_TASK", 200)
     scored = models.tip_likelihood_model(rows)
     assert scored.rdd.getNumPartitions() == 5
+    assert list(models.tip_model_evaluation(scored).first())[1:] == pytest.approx(list(whole)[1:], abs=1e-4)
 
 
 def test_forecast_uses_the_whole_year(spark):
