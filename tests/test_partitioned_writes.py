@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tripweave.plans import runs
+from tripweave.plans import cleanup, incremental, runs
+from tripweave.sources.layout import TripTables
 
 SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 YEAR_OF_BOTH_FLEETS = 24
@@ -33,3 +34,9 @@ def open_partitions(spark, monkeypatch):
 def test_tasks_write_partitions_side_by_side(spark, data_root, open_partitions, query):
     getattr(runs, query)(spark, f"{data_root}/sf0.001")
     assert open_partitions and min(open_partitions) >= YEAR_OF_BOTH_FLEETS
+
+
+def test_cleanup_writes_partitions_side_by_side(spark, data_root, open_partitions, scratch):
+    cleanup.trip_cleanup_job(spark, TripTables.in_folder(f"{data_root}/sf0.001"), f"{scratch}/prepared",
+                             partition_by=incremental.MONTH_PARTITIONS)
+    assert open_partitions and min(open_partitions) >= YEAR_OF_BOTH_FLEETS

@@ -31,6 +31,7 @@ from tripweave.operators.enrich import (
 )
 from tripweave.operators.quality import clean
 from tripweave.schemas import PREPARED_COLUMNS
+from tripweave.sources.landing import unsorted_writes
 from tripweave.sources.layout import TripTables
 from tripweave.sources.trips import read_green_trips, read_yellow_trips
 from tripweave.sources.zones import read_zone_lookup
@@ -77,8 +78,8 @@ def distinct_prepared_trips(yellow_raw: DataFrame, green_raw: DataFrame, zones:
     the zone joins stay map-side.
     """
     combined = union_fleets(clean_fleet(yellow_raw, YELLOW, window),
-                            clean_fleet(green_raw, GREEN, window)).distinct()
-    enriched = attach_zones(combined, zones, distinct_lookup=True)
+                            clean_fleet(green_raw, GREEN, window))
+    enriched = attach_zones(combined.distinct(), zones, distinct_lookup=True)
     extra = [c for c in enriched.columns if c not in PREPARED_COLUMNS]
     return enriched.select(*PREPARED_COLUMNS, *extra)
 
@@ -140,8 +141,9 @@ def trip_cleanup_job(spark: SparkSession, tables: TripTables, output_path: str,
     yellow, green, zones = read_sources(spark, tables)
     prepared = prepare_trips(yellow, green, zones, window)
     observed = Observation("prepared_rows")
-    (prepared.observe(observed, F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").partitionBy(*partition_by).parquet(output_path))
+    with unsorted_writes(spark):
+        (prepared.observe(observed, F.count(F.lit(1)).alias("rows"))
+         .write.mode("overwrite").partitionBy(*partition_by).parquet(output_path))
     raw = count_rows(yellow=yellow, green=green)
     counts = CleanupCounts(raw_yellow=raw["yellow"], raw_green=raw["green"],
                            prepared=int(observed.get["rows"]))
