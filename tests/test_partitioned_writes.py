@@ -31,6 +31,7 @@ def open_partitions(spark, monkeypatch):
     "read_landed_month",
     "reload_trip_month",
     "incremental_cleanup_by_month",
+    "merge_late_trips_by_pickup_month",
 ])
 def test_tasks_write_partitions_side_by_side(spark, data_root, open_partitions, query):
     getattr(runs, query)(spark, f"{data_root}/sf0.001")
