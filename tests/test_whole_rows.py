@@ -2,8 +2,15 @@
 
 import contextlib
 import io
+import re
 
-from tripweave.operators import monitoring
+import pytest
+from pyspark.sql import functions as F
+
+from tests.compare import spark_rows
+from tripweave.operators import approx, monitoring
+from tripweave.plans import cleanup
+from tripweave.sources.layout import TripTables
 
 
 def _plan(frame):
@@ -13,6 +20,11 @@ def _plan(frame):
     return out.getvalue()
 
 
+@pytest.fixture(scope="module")
+def sources(spark, data_root):
+    return cleanup.read_sources(spark, TripTables.in_folder(f"{data_root}/sf0.001"))
+
+
 def test_changes_are_found_by_part_as_in_the_whole_table(spark):
     # Made-up rows: in part x a value moves to the other column, in z a copy goes; y stays.
     schema = "part string, a double, b double"
@@ -23,3 +35,14 @@ def test_changes_are_found_by_part_as_in_the_whole_table(spark):
     assert {tuple(r) for r in by_part.collect()} == {
         ("x", None, 0.5, 1, 0), ("x", 0.5, None, 0, 1), ("z", 4.0, 4.0, 2, 1)}
     assert "LeftSemi" in _plan(by_part)
+
+
+def test_sample_of_counted_trips_is_that_of_all_rows(sources):
+    yellow, green, zones = sources
+    repeated = (yellow.union(yellow), green, zones.union(zones.where(F.col("LocationID").startswith("1"))))
+    counted = cleanup.counted_prepared_trips(*repeated, cleanup.default_window())
+    sample = approx.stratified_trip_sample(counted, 0.3, copies="copies")
+    plain = approx.stratified_trip_sample(cleanup.prepare_trips(*repeated, cleanup.default_window()), 0.3)
+    assert sample.columns == plain.columns
+    assert sorted(map(repr, spark_rows(sample))) == sorted(map(repr, spark_rows(plain)))
+    assert not re.search(r"HashAggregate\(keys=[^\n]*pickup_zone", _plan(sample))

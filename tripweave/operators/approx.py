@@ -80,16 +80,19 @@ def approx_top_routes(prepared: DataFrame, top: int = 20) -> DataFrame:
     return counts.orderBy(F.desc("est_trips"), "PULocationID", "DOLocationID").limit(top)
 
 
-def stratified_trip_sample(prepared: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+def stratified_trip_sample(prepared: DataFrame, fraction: float = 0.01, seed: int = 42,
+                           copies: str | None = None) -> DataFrame:
     """Keep each trip independently with probability ``fraction`` within every fleet.
 
     Repeated rows are drawn separately: copies are counted, and each draw hashes
     the row's values, the number of the copy and ``seed``.  The sample therefore
     depends on the rows and the seed alone, not on files, splits or order.
+
+    ``copies`` names a column that already counts them, for rows that are distinct.
     """
-    columns = [F.col(f"`{c}`") for c in prepared.columns]
-    copies = prepared.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    draws = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    columns = [F.col(f"`{c}`") for c in prepared.columns if c != copies]
+    counted = prepared if copies else prepared.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    draws = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(copies or "_copies"))))
     draw = F.pmod(F.xxhash64(F.lit(seed), "_copy", *columns), F.lit(1_000_000_000))
     return (draws.where(F.col("taxi_type").isin(*FLEETS) & (draw < F.lit(int(fraction * 1_000_000_000))))
             .select(*columns))

@@ -80,8 +80,9 @@ def join_statistics(trips: DataFrame, side: DataFrame, on: Sequence[str], broadc
 
 
 def _role_columns(dim: DataFrame, prefix: str) -> DataFrame:
+    matches = [F.col("matches").alias(f"_{prefix}_matches")] if "matches" in dim.columns else []
     return dim.select(F.col("zone_key").alias(f"_{prefix}_zone_key"),
-                      *[F.col(src).alias(f"{prefix}_{dst}") for src, dst in ZONE_ATTRIBUTES])
+                      *[F.col(src).alias(f"{prefix}_{dst}") for src, dst in ZONE_ATTRIBUTES], *matches)
 
 
 def attach_zone(trips: DataFrame, dim: DataFrame, foreign_key: str, prefix: str,
@@ -103,20 +104,25 @@ def attach_zone(trips: DataFrame, dim: DataFrame, foreign_key: str, prefix: str,
 def attach_zones(trips: DataFrame, zones: DataFrame,
                  roles: Sequence[tuple[str, str]] = ROLES,
                  max_broadcast_rows: int = MAX_BROADCAST_ROWS, salts: int = JOIN_SALTS,
-                 distinct_lookup: bool = False) -> DataFrame:
+                 distinct_lookup: bool = False, copies: str | None = None) -> DataFrame:
     """Attach ``<prefix>_borough``, ``<prefix>_zone`` and ``<prefix>_service_zone`` per role.
 
     ``distinct_lookup`` collapses lookup rows that are equal once the key is
     parsed (such as ``'045'`` and ``'45'`` with the same names), for callers
-    that want each distinct enriched row once.
+    that want each distinct enriched row once.  ``copies`` names a column that counts
+    the copies of each trip: equal lookup rows then multiply it instead of the rows.
     """
     dim = zone_dimension(zones)
     if distinct_lookup:
         dim = dim.distinct()
+    if copies:
+        dim = dim.groupBy(*dim.columns).agg(F.count(F.lit(1)).alias("matches"))
     small = fits_broadcast(dim, max_broadcast_rows)
     out = trips
     for foreign_key, prefix in roles:
         out = attach_zone(out, dim, foreign_key, prefix, small, salts)
+        if copies:
+            out = out.withColumn(copies, F.col(copies) * F.col(f"_{prefix}_matches")).drop(f"_{prefix}_matches")
     return out
 
 

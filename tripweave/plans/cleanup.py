@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.functions.predicates import DayWindow, parse_day_window
+from tripweave.functions.rows import equal_rows_together
 from tripweave.operators.audit import label_rejections, rejected_trips
 from tripweave.operators.conform import GREEN, YELLOW, FleetSpec, conform, union_fleets
 from tripweave.operators.enrich import (
@@ -84,6 +85,20 @@ def distinct_prepared_trips(yellow_raw: DataFrame, green_raw: DataFrame, zones:
     return enriched.select(*PREPARED_COLUMNS, *extra)
 
 
+def counted_prepared_trips(yellow_raw: DataFrame, green_raw: DataFrame, zones: DataFrame,
+                           window: DayWindow) -> DataFrame:
+    """Distinct prepared trips and, last, how many ``copies`` of each there are; counted before the joins.
+
+    As in ``distinct_prepared_trips``, the shuffle carries no zone names.
+    """
+    combined = union_fleets(clean_fleet(yellow_raw, YELLOW, window),
+                            clean_fleet(green_raw, GREEN, window))
+    counted = equal_rows_together(combined).groupBy(*combined.columns).agg(F.count(F.lit(1)).alias("copies"))
+    enriched = attach_zones(counted, zones, copies="copies")
+    extra = [c for c in enriched.columns if c not in (*PREPARED_COLUMNS, "copies")]
+    return enriched.select(*PREPARED_COLUMNS, *extra, "copies")
+
+
 def delivered_months_of(yellow_raw: DataFrame, green_raw: DataFrame) -> list[str]:
     """Delivering months present in either feed, oldest first; reads only ``file_month``."""
     months = (yellow_raw.select("file_month").union(green_raw.select("file_month"))

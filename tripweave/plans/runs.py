@@ -308,7 +308,8 @@ def stored_daily_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible one-percent sample of prepared trips within each fleet."""
-    return approx.stratified_trip_sample(_prepared(spark, data_dir))
+    counted = cleanup.counted_prepared_trips(*_raw(spark, data_dir), cleanup.default_window())
+    return approx.stratified_trip_sample(counted, copies="copies")
 
 
 # --- monitoring ----------------------------------------------------------------
