@@ -25,6 +25,18 @@ def sources(spark, data_root):
     return cleanup.read_sources(spark, TripTables.in_folder(f"{data_root}/sf0.001"))
 
 
+DISTINCT = {
+    "dedupe_prepared_trips": lambda s: cleanup.distinct_prepared_trips(*s, cleanup.default_window()),
+}
+
+
+@pytest.mark.parametrize("name", DISTINCT)
+def test_tasks_that_read_trips_hold_no_distinct_rows(sources, name):
+    plan = _plan(DISTINCT[name](sources))
+    assert re.search(r"Exchange hashpartitioning[^\n]*\n[^\n]*Union", plan)
+    assert not re.search(r"HashAggregate[^\n]*\n[^\n]*Union", plan)
+
+
 def test_changes_are_found_by_part_as_in_the_whole_table(spark):
     # Made-up rows: in part x a value moves to the other column, in z a copy goes; y stays.
     schema = "part string, a double, b double"

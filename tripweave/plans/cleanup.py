@@ -80,7 +80,7 @@ def distinct_prepared_trips(yellow_raw: DataFrame, green_raw: DataFrame, zones:
     """
     combined = union_fleets(clean_fleet(yellow_raw, YELLOW, window),
                             clean_fleet(green_raw, GREEN, window))
-    enriched = attach_zones(combined.distinct(), zones, distinct_lookup=True)
+    enriched = attach_zones(equal_rows_together(combined).distinct(), zones, distinct_lookup=True)
     extra = [c for c in enriched.columns if c not in PREPARED_COLUMNS]
     return enriched.select(*PREPARED_COLUMNS, *extra)
 
