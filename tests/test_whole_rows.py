@@ -25,8 +25,14 @@ def sources(spark, data_root):
     return cleanup.read_sources(spark, TripTables.in_folder(f"{data_root}/sf0.001"))
 
 
+def _cleaned(sources):
+    return cleanup.union_fleets(cleanup.clean_fleet(sources[0], cleanup.YELLOW, cleanup.default_window()),
+                                cleanup.clean_fleet(sources[1], cleanup.GREEN, cleanup.default_window()))
+
+
 DISTINCT = {
     "dedupe_prepared_trips": lambda s: cleanup.distinct_prepared_trips(*s, cleanup.default_window()),
+    "shared_ride_potential": lambda s: monitoring.shared_ride_potential(_cleaned(s)),
 }
 
 

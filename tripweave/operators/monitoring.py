@@ -116,7 +116,7 @@ def shared_ride_potential(trips: DataFrame, max_gap_minutes: int = 5) -> DataFra
     """
     limit = max_gap_minutes * MICROS_PER_MINUTE
     areas = F.col("PULocationID").between(FIRST_AREA, LAST_AREA) & F.col("DOLocationID").between(FIRST_AREA, LAST_AREA)
-    starts = (trips.where(areas).distinct()
+    starts = (equal_rows_together(trips.where(areas)).distinct()
               .groupBy(*ROUTE_KEYS, F.col("pickup_datetime").cast("date").alias("day"), F.col("pickup_datetime").alias("first"))
               .agg(F.count(F.lit(1)).alias("n")).withColumn("last", F.col("first")))
 
