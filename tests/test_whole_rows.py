@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
-from tripweave.operators import approx, monitoring
+from tripweave.operators import approx, monitoring, transfers
 from tripweave.plans import cleanup
 from tripweave.sources.layout import TripTables
 
@@ -33,6 +33,7 @@ def _cleaned(sources):
 DISTINCT = {
     "dedupe_prepared_trips": lambda s: cleanup.distinct_prepared_trips(*s, cleanup.default_window()),
     "shared_ride_potential": lambda s: monitoring.shared_ride_potential(_cleaned(s)),
+    "faster_by_transfer": lambda s: transfers.typical_legs(_cleaned(s)),
 }
 
 

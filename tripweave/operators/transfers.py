@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripweave.functions.rows import equal_rows_together
 from tripweave.functions.time import duration_micros
 from tripweave.workspace import checkpoint_root
 
@@ -24,10 +25,10 @@ def typical_legs(trips: DataFrame, min_trips: int = 10) -> DataFrame:
     Exact repeats of a trip count once; trips that don't end after they start don't count.
     """
     seconds = duration_micros(F.col("pickup_datetime"), F.col("dropoff_datetime")) / 1_000_000
-    return (trips.where(F.col("PULocationID").between(1, LAST_ZONE) & F.col("DOLocationID").between(1, LAST_ZONE)
-                        & (F.col("PULocationID") != F.col("DOLocationID"))
-                        & (F.col("dropoff_datetime") > F.col("pickup_datetime")))
-            .distinct().groupBy("PULocationID", "DOLocationID")
+    counted = trips.where(F.col("PULocationID").between(1, LAST_ZONE) & F.col("DOLocationID").between(1, LAST_ZONE)
+                          & (F.col("PULocationID") != F.col("DOLocationID"))
+                          & (F.col("dropoff_datetime") > F.col("pickup_datetime")))
+    return (equal_rows_together(counted).distinct().groupBy("PULocationID", "DOLocationID")
             .agg(F.median(seconds).alias("direct_seconds"), F.count(F.lit(1)).alias("n"))
             .where(F.col("n") >= min_trips).drop("n"))
 
